@@ -51,8 +51,11 @@ def payload_problems(events: DataFrame) -> DataFrame:
             checks.append(F.when((F.col("event_type") == etype) & ~F.map_contains_key(p, F.lit(f)),
                                  F.lit(f"missing:{f}")))
     lines = object_list(p["product_payments"])
+    def lacks_field(name):
+        return lambda m: ~F.map_contains_key(m, F.lit(name))
+
     for f in PAYMENT_LINE_FIELDS:
-        lacks = F.exists(lines, lambda m, f=f: ~F.map_contains_key(m, F.lit(f)))
+        lacks = F.exists(lines, lacks_field(f))
         checks.append(F.when((F.col("event_type") == "bonus_transaction") & F.coalesce(lacks, F.lit(False)),
                              F.lit(f"missing:product_payments.{f}")))
     problems = F.when(p.isNull(), F.array(F.lit("broken_json"))).otherwise(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.payloads import json_object
-from depotline.functions.times import parse_api_time
+from depotline.functions.times import api_time_unreadable, parse_api_time
 from depotline.operators.merge import append_rows, insert_if_absent, pick_per_key, upsert, upsert_columns
 
 
@@ -156,3 +156,38 @@ def latest_fetch(feed: DataFrame, keys, fetched: str = "fetched_at") -> DataFram
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
     return pick_per_key(keyed, keys, [fetched])
+
+
+def conform_deliveries(feed: DataFrame) -> DataFrame:
+    """Feed rows cast to staged types; ``bad_columns`` names the time columns
+    whose non-null text did not convert (a null text is not bad)."""
+    bad = F.filter(F.array(*[F.when(api_time_unreadable(F.col(c)), F.lit(c)) for c in ("order_ts", "delivery_ts")]),
+                   lambda x: x.isNotNull())
+    return feed.select("delivery_id", "order_id", "courier_id",
+                       parse_api_time(F.col("order_ts")).alias("order_ts"),
+                       parse_api_time(F.col("delivery_ts")).alias("delivery_ts"),
+                       "rate", "sum", "tip_sum", "fetched_at", bad.alias("bad_columns"))
+
+
+def delivery_window(feed: DataFrame, run_date, days: int = 7) -> DataFrame:
+    """Deliveries whose order time lies in [run_date - days, run_date), the
+    latest fetch per (order_id, delivery_id, courier_id)."""
+    end = F.lit(str(run_date)[:10]).cast("date").cast("timestamp_ntz")
+    start = end - F.make_dt_interval(F.lit(days))
+    rows = feed.select(*DELIVERY_KEY, parse_api_time(F.col("order_ts")).alias("order_ts"),
+                       parse_api_time(F.col("delivery_ts")).alias("delivery_ts"),
+                       "rate", "sum", "tip_sum", "fetched_at")
+    inside = rows.where((F.col("order_ts") >= start) & (F.col("order_ts") < end))
+    return latest_fetch(inside, DELIVERY_KEY).drop("fetched_at")
+
+
+def lookback_batch(docs: DataFrame, as_of, days: int = 8, limit: int = 10_000) -> DataFrame:
+    """One staging batch of a document collection as it stood at ``as_of``:
+    per id its latest version stored by then, changed within the look-back,
+    oldest first by (update_ts, _id), at most ``limit`` rows. The limit is
+    the batch size of the scheduled copy; later documents go to later runs."""
+    at = F.lit(str(as_of)).cast("timestamp_ntz")
+    seen = docs.where(F.col("update_ts") <= at)
+    current = pick_per_key(seen.where(F.col("_id").isNotNull()), ["_id"], ["update_ts"])
+    recent = current.where(F.col("update_ts") > at - F.make_dt_interval(F.lit(days)))
+    return recent.orderBy("update_ts", "_id").limit(limit)
