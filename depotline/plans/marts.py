@@ -232,3 +232,81 @@ def mart_violations(ledger: DataFrame, settlement: DataFrame) -> DataFrame:
                          settlement_rules(), [F.col("restaurant_id").alias("entity_id"), "period"])
     return (lv.select(F.lit("courier_ledger").alias("mart"), "entity_id", "period", "rule")
             .unionByName(sv.select(F.lit("restaurant_settlement").alias("mart"), "entity_id", "period", "rule")))
+
+
+# DuckDB statements of the marts, appended to the snowflake's common table
+# expressions (``depotline.plans.snowflake.SNOWFLAKE_SQL``).
+COURIER_MONTHS_SQL = r""",
+courier_facts AS (
+  SELECT d.*, year(o.order_ts) AS y, month(o.order_ts) AS m FROM fct_deliveries d
+  JOIN dm_orders o ON o.order_key = d.order_key),
+courier_month_rates AS (
+  SELECT courier_id, y, m, CAST(sum(rate) AS BIGINT) AS rs, count(rate) AS rc FROM courier_facts GROUP BY ALL),
+courier_bands AS (
+  SELECT *, CASE WHEN rs * 10 >= rc * 49 THEN 0.10 WHEN rs * 2 >= rc * 9 THEN 0.08
+                 WHEN rs >= rc * 4 THEN 0.07 ELSE 0.05 END AS share,
+            CASE WHEN rs * 10 >= rc * 49 THEN 200 WHEN rs * 2 >= rc * 9 THEN 175
+                 WHEN rs >= rc * 4 THEN 150 ELSE 100 END AS minimum
+  FROM courier_month_rates),
+courier_month_sums AS (
+  SELECT f.courier_id, f.y, f.m, count(DISTINCT f.order_key) AS orders_count, sum(f.order_sum) AS total,
+         sum(f.tip_sum) AS tips, any_value(b.rs) AS rs, any_value(b.rc) AS rc, any_value(b.share) AS share,
+         any_value(b.minimum) AS minimum,
+         sum(greatest(f.order_sum * b.share, b.minimum)) AS spec_pay
+  FROM courier_facts f JOIN courier_bands b USING (courier_id, y, m) GROUP BY ALL),
+current_names AS (
+  SELECT courier_id, courier_name FROM dm_couriers WHERE active_to = TIMESTAMP '2099-12-31 00:00:00')
+"""
+
+COURIER_LEDGER_SQL = r"""
+SELECT s.courier_id, n.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST(m AS INTEGER) AS settlement_month,
+       CAST(orders_count AS INTEGER) AS orders_count, CAST(total AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(CAST(rs AS DECIMAL(38,20)) / rc AS DECIMAL(14,5)) AS rate_avg,
+       CAST(total * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(greatest(total * share, CASE WHEN share = 0.05 THEN 100 ELSE 0 END) AS DECIMAL(14,2))
+         AS courier_order_sum,
+       CAST(tips AS DECIMAL(14,2)) AS courier_tips_sum, CAST(tips * 0.95 AS DECIMAL(14,2)) AS courier_reward_sum
+FROM courier_month_sums s JOIN current_names n USING (courier_id)
+"""
+
+COURIER_LEDGER_SPEC_SQL = r"""
+SELECT s.courier_id, n.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST(m AS INTEGER) AS settlement_month,
+       CAST(orders_count AS INTEGER) AS orders_count, CAST(total AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(CAST(rs AS DECIMAL(38,20)) / rc AS DECIMAL(14,5)) AS rate_avg,
+       CAST(total * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(spec_pay AS DECIMAL(14,2)) AS courier_order_sum,
+       CAST(tips AS DECIMAL(14,2)) AS courier_tips_sum, CAST(spec_pay + tips * 0.95 AS DECIMAL(14,2)) AS courier_reward_sum
+FROM courier_month_sums s JOIN current_names n USING (courier_id)
+"""
+
+SETTLEMENT_SQL = r""",
+closed_sales AS (
+  SELECT s.*, o.restaurant_id, o.order_ts FROM fct_product_sales s JOIN dm_orders o USING (order_key)
+  WHERE o.order_status = 'CLOSED'),
+restaurant_names AS (
+  SELECT restaurant_id, restaurant_name FROM dm_restaurants WHERE active_to = TIMESTAMP '2099-12-31 00:00:00')
+"""
+
+RESTAURANT_SETTLEMENT_SQL = r"""
+SELECT restaurant_id, n.restaurant_name, CAST(order_ts AS DATE) AS settlement_date,
+       CAST(sum(count) AS INTEGER) AS orders_count, CAST(sum(total_sum) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(sum(bonus_payment) AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(sum(bonus_grant) AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(sum(total_sum) * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(sum(total_sum) - sum(total_sum) * 0.25 - sum(bonus_payment) AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM closed_sales JOIN restaurant_names n USING (restaurant_id)
+GROUP BY restaurant_id, n.restaurant_name, CAST(order_ts AS DATE)
+"""
+
+RESTAURANT_SETTLEMENT_SPEC_SQL = r"""
+SELECT restaurant_id, n.restaurant_name, CAST(year(order_ts) AS INTEGER) AS settlement_year,
+       CAST(month(order_ts) AS INTEGER) AS settlement_month,
+       CAST(count(DISTINCT order_key) AS INTEGER) AS orders_count,
+       CAST(sum(total_sum) AS DECIMAL(14,2)) AS orders_total_sum,
+       CAST(sum(bonus_payment) AS DECIMAL(14,2)) AS orders_bonus_payment_sum,
+       CAST(sum(bonus_grant) AS DECIMAL(14,2)) AS orders_bonus_granted_sum,
+       CAST(sum(total_sum) * 0.25 AS DECIMAL(14,2)) AS order_processing_fee,
+       CAST(sum(total_sum) - sum(total_sum) * 0.25 - sum(bonus_payment) AS DECIMAL(14,2)) AS restaurant_reward_sum
+FROM closed_sales JOIN restaurant_names n USING (restaurant_id)
+GROUP BY ALL
+"""

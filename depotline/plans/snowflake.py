@@ -72,3 +72,114 @@ class Snowflake:
 
     def restaurant_settlement_spec(self) -> DataFrame:
         return marts.restaurant_settlement_spec(self.product_sales.rows, self.orders.rows, self.restaurants.rows)
+
+
+# The same snowflake stated in DuckDB SQL over the raw tables, as common table
+# expressions; the mart statements below append their final SELECT to it.
+SNOWFLAKE_SQL = r"""
+WITH
+dm_users AS (
+  SELECT user_id, user_name, user_login FROM (
+    SELECT _id AS user_id, name AS user_name, login AS user_login,
+           row_number() OVER (PARTITION BY _id ORDER BY update_ts) AS rn
+    FROM order_users WHERE _id IS NOT NULL AND name IS NOT NULL AND login IS NOT NULL) WHERE rn = 1),
+restaurant_records AS (
+  SELECT DISTINCT _id, name, fetched_at FROM restaurant_feed WHERE _id IS NOT NULL AND name IS NOT NULL),
+dm_restaurants AS (
+  SELECT _id AS restaurant_id, name AS restaurant_name, fetched_at AS active_from,
+         coalesce(lead(fetched_at) OVER (PARTITION BY _id ORDER BY fetched_at),
+                  TIMESTAMP '2099-12-31 00:00:00') AS active_to
+  FROM restaurant_records),
+courier_records AS (
+  SELECT DISTINCT _id, name, fetched_at FROM courier_feed WHERE _id IS NOT NULL AND name IS NOT NULL),
+dm_couriers AS (
+  SELECT _id AS courier_id, name AS courier_name, fetched_at AS active_from,
+         coalesce(lead(fetched_at) OVER (PARTITION BY _id ORDER BY fetched_at),
+                  TIMESTAMP '2099-12-31 00:00:00') AS active_to
+  FROM courier_records),
+order_latest AS (
+  SELECT * FROM (
+    SELECT _id, final_status, restaurant.id AS restaurant_id, "user".id AS user_id, date,
+           row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn,
+           min(update_ts) OVER (PARTITION BY _id) AS first_update_ts
+    FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1),
+order_flags AS (
+  SELECT o.*,
+         (o.user_id IN (SELECT user_id FROM dm_users) AND
+          o.restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) AND o.date IS NOT NULL) AS resolved
+  FROM order_latest o),
+order_gap AS (
+  SELECT first_update_ts AS gap_ts, _id AS gap_id FROM order_flags
+  WHERE NOT coalesce(resolved, false) ORDER BY first_update_ts, _id LIMIT 1),
+dm_orders AS (
+  SELECT _id AS order_key, final_status AS order_status, restaurant_id, user_id,
+         date_trunc('second', date) AS order_ts, CAST(NULL AS VARCHAR) AS courier_id
+  FROM order_flags LEFT JOIN order_gap ON true
+  WHERE gap_id IS NULL OR first_update_ts < gap_ts OR (first_update_ts = gap_ts AND _id < gap_id)),
+readable_deliveries AS (
+  SELECT * FROM delivery_feed
+  WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL AND courier_id IS NOT NULL
+    AND regexp_full_match(order_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+    AND regexp_full_match(delivery_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+    AND try_cast(order_ts AS TIMESTAMP) IS NOT NULL AND try_cast(delivery_ts AS TIMESTAMP) IS NOT NULL),
+staged_deliveries AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, delivery_id, courier_id ORDER BY fetched_at DESC) AS rn
+    FROM readable_deliveries) WHERE rn = 1),
+fct_deliveries AS (
+  SELECT delivery_id, order_key, courier_id, delivery_ts, rate, tip_sum, order_sum FROM (
+    SELECT delivery_id, order_id AS order_key, courier_id,
+           date_trunc('second', CAST(delivery_ts AS TIMESTAMP)) AS delivery_ts, rate, tip_sum, sum AS order_sum,
+           row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC, order_id DESC, courier_id DESC) AS rn
+    FROM staged_deliveries
+    WHERE rate BETWEEN 1 AND 5 AND sum >= 0 AND tip_sum >= 0
+      AND order_id IN (SELECT order_key FROM dm_orders)
+      AND courier_id IN (SELECT courier_id FROM dm_couriers)) WHERE rn = 1),
+menu_items AS (
+  SELECT _id AS restaurant_id, update_ts, i AS position, menu[i + 1]._id AS product_id,
+         menu[i + 1].name AS product_name, menu[i + 1].price AS product_price
+  FROM (SELECT _id, update_ts, menu, unnest(range(CAST(len(menu) AS BIGINT))) AS i FROM order_restaurants
+        WHERE _id IS NOT NULL AND menu IS NOT NULL)),
+dm_products AS (
+  SELECT product_id, product_name, product_price, update_ts AS active_from,
+         TIMESTAMP '2099-12-31 00:00:00' AS active_to, restaurant_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY update_ts, restaurant_id, position) AS rn
+    FROM menu_items WHERE product_id IS NOT NULL)
+  WHERE rn = 1 AND restaurant_id IN (SELECT restaurant_id FROM dm_restaurants)),
+transactions AS (
+  SELECT id AS event_id, event_value AS ev FROM bonus_outbox
+  WHERE event_type = 'bonus_transaction' AND json_valid(event_value)
+    AND json_type(event_value) = 'OBJECT'),
+transaction_heads AS (
+  SELECT event_id, ev, json_extract_string(ev, '$.order_id') AS order_id,
+         list_contains(json_keys(ev), 'order_id') AS has_order,
+         coalesce(json_type(ev, '$.product_payments') = 'ARRAY', false) AS has_lines
+  FROM transactions),
+transaction_lines AS (
+  SELECT event_id, order_id, i AS position, json_extract(ev, '$.product_payments[' || i || ']') AS line
+  FROM (SELECT *, unnest(range(CAST(json_array_length(ev, '$.product_payments') AS BIGINT))) AS i
+        FROM transaction_heads WHERE has_order AND has_lines)),
+typed_lines AS (
+  SELECT event_id, order_id, position, json_extract_string(line, '$.product_id') AS product_id,
+         TRY_CAST(json_extract_string(line, '$.quantity') AS INTEGER) AS quantity,
+         TRY_CAST(json_extract_string(line, '$.price') AS DECIMAL(19,5)) AS price,
+         TRY_CAST(json_extract_string(line, '$.product_cost') AS DECIMAL(19,5)) AS product_cost,
+         TRY_CAST(json_extract_string(line, '$.bonus_payment') AS DECIMAL(19,5)) AS bonus_payment,
+         TRY_CAST(json_extract_string(line, '$.bonus_grant') AS DECIMAL(19,5)) AS bonus_grant,
+         list_has_all(json_keys(line), ['product_id', 'product_name', 'price', 'quantity', 'product_cost',
+                                        'bonus_payment', 'bonus_grant']) AS complete,
+         (order_id IN (SELECT order_key FROM dm_orders)) AS order_known,
+         (json_extract_string(line, '$.product_id') IN (SELECT product_id FROM dm_products)) AS product_known
+  FROM transaction_lines),
+loadable_events AS (
+  SELECT event_id FROM typed_lines GROUP BY event_id
+  HAVING bool_and(complete) AND bool_and(coalesce(order_known, false)) AND bool_and(coalesce(product_known, false))),
+fct_product_sales AS (
+  SELECT order_id AS order_key, product_id, quantity AS count, price, product_cost AS total_sum, bonus_payment,
+         bonus_grant FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY event_id DESC, position DESC) AS rn
+    FROM typed_lines
+    WHERE event_id IN (SELECT event_id FROM loadable_events)
+      AND quantity >= 0 AND price >= 0 AND product_cost >= 0 AND bonus_payment >= 0 AND bonus_grant >= 0)
+  WHERE rn = 1)
+"""
