@@ -68,3 +68,47 @@ def cohort_retention(order_docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
     sizes = counts.where(F.col("month_offset") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
     return counts.join(sizes, "cohort_month").select("cohort_month", "month_offset", "customers", "cohort_size")
+
+
+# DuckDB statements of the order reports over the raw ``order_docs`` table.
+LATEST_ORDERS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+                 FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1)
+"""
+
+CLOSED_ORDERS_SQL = LATEST_ORDERS_SQL + r"""
+SELECT _id AS order_key, restaurant.id AS restaurant_id, "user".id AS user_id, date AS order_ts,
+       update_ts AS closed_at, cost, payment, bonus_payment,
+       CAST(coalesce(list_sum([coalesce(x.quantity, 0) FOR x IN order_items]), 0) AS BIGINT) AS items
+FROM latest WHERE final_status = 'CLOSED'
+"""
+
+ORDER_STATUS_FUNNEL_SQL = LATEST_ORDERS_SQL + r"""
+SELECT restaurant.id AS restaurant_id, CAST(date_trunc('month', date) AS DATE) AS month_start,
+       count(*) AS placed, count(*) FILTER (WHERE final_status = 'CLOSED') AS closed,
+       count(*) FILTER (WHERE final_status = 'CANCELLED') AS cancelled,
+       count(*) FILTER (WHERE final_status IS NULL OR final_status NOT IN ('CLOSED', 'CANCELLED')) AS unfinished
+FROM latest GROUP BY ALL
+"""
+
+CUSTOMER_SUMMARY_SQL = LATEST_ORDERS_SQL + r"""
+, closed AS (SELECT * FROM latest WHERE final_status = 'CLOSED' AND "user".id IS NOT NULL)
+SELECT c."user".id AS user_id, count(*) AS orders, min(date) AS first_order_ts, max(date) AS last_order_ts,
+       CAST(sum(payment) AS DECIMAL(29,5)) AS total_payment,
+       CAST(sum(bonus_payment) AS DECIMAL(29,5)) AS total_bonus_payment,
+       (SELECT min(id) FROM bonus_users b WHERE b.order_user_id = c."user".id) AS bonus_account_id
+FROM closed c GROUP BY c."user".id
+"""
+
+COHORT_RETENTION_SQL = LATEST_ORDERS_SQL + r"""
+, active AS (SELECT DISTINCT "user".id AS u, CAST(date_trunc('month', date) AS DATE) AS m FROM latest
+             WHERE final_status = 'CLOSED' AND "user".id IS NOT NULL AND date IS NOT NULL),
+cohorts AS (SELECT u, min(m) AS c FROM active GROUP BY u),
+counts AS (SELECT c AS cohort_month, CAST(datediff('month', c, m) AS INTEGER) AS month_offset,
+                  count(*) AS customers FROM active JOIN cohorts USING (u) GROUP BY ALL)
+SELECT cohort_month, month_offset, customers,
+       (SELECT customers FROM counts z WHERE z.cohort_month = counts.cohort_month AND z.month_offset = 0)
+         AS cohort_size
+FROM counts
+"""

@@ -298,3 +298,87 @@ def courier_month_tips(delivery_feed: DataFrame) -> DataFrame:
                          "tip_sum").where(F.col("courier_id").isNotNull() & F.col("month_start").isNotNull())
     return rows.groupBy("courier_id", "month_start").agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("tip_sum").cast("decimal(24,5)").alias("tips"))
+
+
+# DuckDB statements of the reports over the raw tables.
+_API_TIME = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?'"
+
+LATEST_DELIVERY_SQL = r"""
+SELECT delivery_id, order_id, courier_id, address, order_ts, delivery_ts, rate, sum, tip_sum, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) AS rn
+  FROM delivery_feed WHERE delivery_id IS NOT NULL) WHERE rn = 1
+"""
+
+READABLE_DELIVERIES_SQL = r"""
+WITH latest AS (""" + LATEST_DELIVERY_SQL + r"""),
+timed AS (
+  SELECT delivery_id, order_id, courier_id,
+         CASE WHEN regexp_full_match(order_ts, """ + _API_TIME + r""") THEN try_cast(order_ts AS TIMESTAMP) END
+           AS o_ts,
+         CASE WHEN regexp_full_match(delivery_ts, """ + _API_TIME + r""") THEN try_cast(delivery_ts AS TIMESTAMP) END
+           AS d_ts
+  FROM latest)
+"""
+
+CROSS_MIDNIGHT_SQL = READABLE_DELIVERIES_SQL + r"""
+SELECT delivery_id, order_id, courier_id, o_ts AS order_ts, d_ts AS delivery_ts,
+       date_trunc('month', o_ts) <> date_trunc('month', d_ts) AS crosses_month
+FROM timed WHERE o_ts IS NOT NULL AND d_ts IS NOT NULL AND CAST(o_ts AS DATE) <> CAST(d_ts AS DATE)
+"""
+
+DELIVERY_DURATION_SQL = READABLE_DELIVERIES_SQL + r"""
+SELECT courier_id, CAST(date_trunc('month', o_ts) AS DATE) AS month_start, count(*) AS deliveries,
+       avg(epoch_us(d_ts) - epoch_us(o_ts)) / 60000000.0 AS mean_minutes,
+       max(epoch_us(d_ts) - epoch_us(o_ts)) / 60000000.0 AS max_minutes
+FROM timed WHERE o_ts IS NOT NULL AND d_ts IS NOT NULL GROUP BY ALL
+"""
+
+USER_BALANCE_LATEST_SQL = r"""
+SELECT user_id, balance, event_ts AS balance_ts, id AS event_id FROM (
+  SELECT id, event_ts, TRY_CAST(json_extract_string(event_value, '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract_string(event_value, '$.balance') AS DECIMAL(19,5)) AS balance
+  FROM bonus_outbox WHERE event_type = 'user_balance' AND json_valid(event_value)
+    AND json_type(event_value) = 'OBJECT')
+WHERE user_id IS NOT NULL AND balance IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, id DESC) = 1
+"""
+
+USER_RANK_HISTORY_SQL = r"""
+SELECT id AS event_id, user_id, rank_id, rank_name, rank_award, event_ts AS valid_from,
+       lead(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, id) AS valid_to FROM (
+  SELECT id, event_ts, TRY_CAST(json_extract_string(event_value, '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract_string(event_value, '$.rank_id') AS BIGINT) AS rank_id,
+         json_extract_string(event_value, '$.rank_name') AS rank_name,
+         TRY_CAST(json_extract_string(event_value, '$.rank_award') AS DECIMAL(19,5)) AS rank_award
+  FROM bonus_outbox WHERE event_type = 'user_rank' AND json_valid(event_value)
+    AND json_type(event_value) = 'OBJECT')
+WHERE user_id IS NOT NULL AND rank_id IS NOT NULL
+"""
+
+LATE_OUTBOX_EVENTS_SQL = r"""
+SELECT id, event_type, event_ts, epoch_us(high) - epoch_us(event_ts) AS lateness_us FROM (
+  SELECT *, max(event_ts) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM bonus_outbox) WHERE event_ts < high
+"""
+
+FEED_REPEAT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows"
+    for t in ["bonus_ranks", "bonus_users", "bonus_outbox", "order_users", "order_restaurants", "order_docs",
+              "courier_feed", "restaurant_feed", "delivery_feed"])
+
+DELIVERY_ORDER_GAPS_SQL = r"""
+WITH o AS (
+  SELECT _id AS order_id, final_status AS status FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn FROM order_docs
+    WHERE _id IS NOT NULL) WHERE rn = 1),
+d AS (""" + LATEST_DELIVERY_SQL + r""")
+SELECT order_id, CAST(NULL AS VARCHAR) AS delivery_id, 'closed_without_delivery' AS issue FROM o
+WHERE status = 'CLOSED' AND order_id NOT IN (SELECT order_id FROM d WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT d.order_id, d.delivery_id,
+       CASE WHEN o.order_id IS NULL THEN 'delivery_without_order' WHEN o.status = 'CANCELLED'
+            THEN 'delivery_of_cancelled' ELSE 'delivery_of_unfinished' END
+FROM d LEFT JOIN o ON d.order_id = o.order_id
+WHERE o.order_id IS NULL OR o.status IS DISTINCT FROM 'CLOSED'
+"""

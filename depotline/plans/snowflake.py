@@ -183,3 +183,29 @@ fct_product_sales AS (
       AND quantity >= 0 AND price >= 0 AND product_cost >= 0 AND bonus_payment >= 0 AND bonus_grant >= 0)
   WHERE rn = 1)
 """
+
+DM_USERS_SQL = SNOWFLAKE_SQL + "SELECT user_id, user_name, user_login FROM dm_users"
+DM_RESTAURANTS_SQL = SNOWFLAKE_SQL + "SELECT restaurant_id, restaurant_name, active_from, active_to FROM dm_restaurants"
+DM_COURIERS_SQL = SNOWFLAKE_SQL + "SELECT courier_id, courier_name, active_from, active_to FROM dm_couriers"
+CURRENT_COURIERS_SQL = SNOWFLAKE_SQL + (
+    "SELECT courier_id, courier_name, active_from FROM dm_couriers "
+    "WHERE active_to = TIMESTAMP '2099-12-31 00:00:00'")
+DM_PRODUCTS_SQL = SNOWFLAKE_SQL + (
+    "SELECT product_id, product_name, product_price, active_from, active_to, restaurant_id FROM dm_products")
+DM_ORDERS_SQL = SNOWFLAKE_SQL + (
+    "SELECT order_key, order_status, restaurant_id, user_id, order_ts, courier_id FROM dm_orders")
+FCT_DELIVERIES_SQL = SNOWFLAKE_SQL + (
+    "SELECT delivery_id, order_key, courier_id, delivery_ts, rate, tip_sum, order_sum FROM fct_deliveries")
+FCT_PRODUCT_SALES_SQL = SNOWFLAKE_SQL + (
+    "SELECT order_key, product_id, count, price, total_sum, bonus_payment, bonus_grant FROM fct_product_sales")
+DM_TIMESTAMPS_SQL = r"""
+WITH t AS (
+  SELECT date AS t FROM order_docs
+  UNION ALL SELECT try_cast(order_ts AS TIMESTAMP) FROM delivery_feed
+    WHERE regexp_full_match(order_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+  UNION ALL SELECT try_cast(delivery_ts AS TIMESTAMP) FROM delivery_feed
+    WHERE regexp_full_match(delivery_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')),
+s AS (SELECT DISTINCT date_trunc('second', t) AS ts FROM t WHERE t IS NOT NULL)
+SELECT ts, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       strftime(ts, '%H:%M:%S') AS time, CAST(ts AS DATE) AS date FROM s
+"""
