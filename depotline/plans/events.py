@@ -63,24 +63,32 @@ def payload_problems(events: DataFrame) -> DataFrame:
     return ev.select("id", "event_type", F.explode(problems).alias("problem"))
 
 
-def transaction_readable(payload) -> "F.Column":
+def transaction_readable(payload, lines) -> "F.Column":
     """A bonus transaction the fact load can read: an object holding order_id
     and a product_payments array whose every line has all line fields."""
-    lines = object_list(payload["product_payments"])
     ok = (payload.isNotNull() & F.map_contains_key(payload, F.lit("order_id")) & lines.isNotNull()
           & F.forall(lines, lambda m: has_fields(m, PAYMENT_LINE_FIELDS)))
     return F.coalesce(ok, F.lit(False))
 
 
+def parsed_transactions(events: DataFrame) -> DataFrame:
+    """Bonus transactions with ``payload`` and ``lines`` parsed once each.
+
+    Later steps must not filter on these columns before using them: a filter
+    pushed below this projection would parse the JSON again.
+    """
+    ev = with_payload(events_of_type(events, "bonus_transaction"))
+    return ev.select("id", "event_ts", "payload", object_list(F.col("payload")["product_payments"]).alias("lines"))
+
+
 def payment_lines(events: DataFrame) -> DataFrame:
-    """One typed row per product payment line of readable bonus transactions.
+    """One typed row per product payment line of bonus transactions whose
+    payload holds a product_payments array; an empty array gives no rows.
     ``_readable`` says whether the whole event can be loaded as facts."""
-    ev = with_payload(events_of_type(events, "bonus_transaction"))
-    p = F.col("payload")
-    lines = object_list(p["product_payments"])
-    ev = ev.where(lines.isNotNull()).select(
+    p, lines = F.col("payload"), F.col("lines")
+    ev = parsed_transactions(events).select(
         F.col("id").alias("event_id"),
-        transaction_readable(p).alias("_readable"),
+        transaction_readable(p, lines).alias("_readable"),
         long_field(p, "user_id").alias("user_id"),
         p["order_id"].alias("order_id"),
         parse_seconds_time(p["order_date"]).alias("order_date"),
@@ -98,8 +106,6 @@ def payment_lines(events: DataFrame) -> DataFrame:
         decimal_field(line, "product_cost").alias("product_cost"),
         decimal_field(line, "bonus_payment").alias("bonus_payment"),
         decimal_field(line, "bonus_grant").alias("bonus_grant"),
-        # A line is complete when it carries every field the fact load needs.
-        has_fields(line, PAYMENT_LINE_FIELDS).alias("_complete"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depotline.functions.times import truncate_to_second
 from depotline.operators.merge import pick_per_key, upsert
 from depotline.operators.resolve import Lookup, flag_references, is_resolved, resolve_all_or_nothing
-from depotline.plans.events import payment_lines, transaction_readable, with_payload
+from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable
 
 
 class FactLoad(NamedTuple):
@@ -25,8 +25,9 @@ LINE_VALUES = ["price", "quantity", "product_cost", "bonus_payment", "bonus_gran
 
 def unreadable_transactions(events: DataFrame) -> DataFrame:
     """Bonus transactions the fact load cannot read; they are reported and skipped."""
-    tx = with_payload(events.where(F.col("event_type") == "bonus_transaction"))
-    return tx.where(~transaction_readable(F.col("payload"))).select("id", "event_ts", "event_value")
+    tx = parsed_transactions(events).select(
+        "id", "event_ts", transaction_readable(F.col("payload"), F.col("lines")).alias("_readable"))
+    return tx.where(~F.col("_readable")).drop("_readable")
 
 
 def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,

@@ -33,6 +33,16 @@ ARRIVAL_COLUMN = {
 }
 
 
+# Keys that spread a table evenly: no value repeats more than a few times
+# (a document's versions, a delivery's fetches), so hashing on them is
+# free of skew.
+SPREAD_KEYS = {
+    "bonus_outbox": "id",
+    "order_docs": "_id",
+    "delivery_feed": "delivery_id",
+}
+
+
 def ts_literal(value) -> Column:
     """A timestamp without zone from text or a ``datetime``."""
     if isinstance(value, dt.datetime):
@@ -46,6 +56,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str | None) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has
+    cores, so parsing and aggregating it runs on every core. A large input
+    already has enough partitions and is left alone."""
+    if key is None:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 class RawSources:
     """Lazily opened source tables, optionally cut at ``as_of`` (inclusive)."""
 
@@ -61,7 +83,8 @@ class RawSources:
             column = ARRIVAL_COLUMN.get(name)
             if self.as_of is not None and column is not None:
                 df = df.where(F.col(column) <= ts_literal(self.as_of))
-            self._tables[name] = df
+            self._tables[name] = spread(df, SPREAD_KEYS.get(name))
+            
         return self._tables[name]
 
     def at(self, as_of) -> "RawSources":
