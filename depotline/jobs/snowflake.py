@@ -93,7 +93,7 @@ def load_fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write("product_sales_rejected", load.rejected.select("event_id", "position", "order_id", "product_id",
                                                                "reason"))
     store.write("product_sales_pending", facts.pending_event_reasons(load.pending))
-    return store.merge("fct_product_sales", load.rows, ["order_key", "product_id"])
+    return store.merge("fct_product_sales", facts.public(load.rows), ["order_key", "product_id"])
 
 
 def load_fct_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def load_fct_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     load = sf.deliveries
     store.write("deliveries_quarantine", load.rejected)
     store.write("deliveries_pending", facts.pending_delivery_reasons(load.pending))
-    return store.merge("fct_deliveries", load.rows, ["delivery_id"])
+    return store.merge("fct_deliveries", facts.public(load.rows), ["delivery_id"])
 
 
 def pending_orders(spark: SparkSession, source_dir: str, as_of: str = PENDING_AS_OF) -> DataFrame:

@@ -83,13 +83,25 @@ def menu_items(versions: DataFrame) -> DataFrame:
 def dm_products(versions: DataFrame, restaurants: DataFrame, target: DataFrame | None = None) -> Loaded:
     """Each menu item once, as first seen (earliest version, then first
     position); items of restaurants unknown to the restaurant dimension wait."""
-    items = menu_items(versions).where(F.col("product_id").isNotNull())
-    first = pick_per_key(items, ["product_id"], ["update_ts", "restaurant_id", "position"], last=False)
+    return dm_products_from_items(menu_items(versions), restaurants, target)
+
+
+def first_seen_items(items: DataFrame) -> DataFrame:
+    """The first sighting of every item: earliest version, then restaurant id,
+    then position."""
+    return pick_per_key(items.where(F.col("product_id").isNotNull()), ["product_id"],
+                        ["update_ts", "restaurant_id", "position"], last=False)
+
+
+def dm_products_from_items(items: DataFrame, restaurants: DataFrame, target: DataFrame | None = None) -> Loaded:
+    """Products from menu item rows; ``held`` are the first sightings of items
+    whose restaurant is not known yet, in the shape of ``items``."""
+    first = first_seen_items(items)
+    known = restaurants.select("restaurant_id").distinct()
+    held = first.join(known, "restaurant_id", "left_anti").select(*items.columns)
     first = first.select("product_id", "product_name", "product_price", F.col("update_ts").alias("active_from"),
                          F.lit("2099-12-31 00:00:00").cast("timestamp_ntz").alias("active_to"), "restaurant_id")
-    known = restaurants.select("restaurant_id").distinct()
     ready = first.join(known, "restaurant_id", "left_semi").select(*PRODUCT_COLUMNS)
-    held = first.join(known, "restaurant_id", "left_anti").select(*PRODUCT_COLUMNS)
     if target is not None:
         ready = insert_if_absent(target, ready, ["product_id"], order=["active_from"])
     return Loaded(ready, held)
@@ -126,10 +138,28 @@ def order_states(order_docs: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(F.col("final_status"), F.col("restaurant.id").alias("restaurant_id"),
                                F.col("user.id").alias("user_id"), F.col("date")), F.col("update_ts"))
     return order_docs.where(F.col("_id").isNotNull()).groupBy("_id").agg(
-        latest.alias("v"), F.min("update_ts").alias("first_update_ts")).select(
+        latest.alias("v"), F.min("update_ts").alias("first_update_ts"),
+        F.max("update_ts").alias("last_update_ts")).select(
         F.col("_id").alias("order_key"), F.col("v.final_status").alias("order_status"),
         F.col("v.restaurant_id").alias("restaurant_id"), F.col("v.user_id").alias("user_id"),
-        F.col("v.date").alias("date"), "first_update_ts")
+        F.col("v.date").alias("date"), "first_update_ts", "last_update_ts")
+
+
+def merge_order_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine order states seen in different runs: the earliest arrival and
+    the fields of the latest version win."""
+    both = old.unionByName(new)
+    latest = F.max_by(F.struct("order_status", "restaurant_id", "user_id", "date"), F.col("last_update_ts"))
+    return both.groupBy("order_key").agg(latest.alias("v"), F.min("first_update_ts").alias("first_update_ts"),
+                                         F.max("last_update_ts").alias("last_update_ts")).select(
+        "order_key", "v.order_status", "v.restaurant_id", "v.user_id", "v.date", "first_update_ts",
+        "last_update_ts")
+
+
+def order_rows(states: DataFrame) -> DataFrame:
+    return states.select("order_key", "order_status", "restaurant_id", "user_id",
+                         truncate_to_second(F.col("date")).alias("order_ts"),
+                         F.lit(None).cast("string").alias("courier_id"))
 
 
 ARRIVAL_ORDER = ["first_update_ts", "order_key"]
@@ -150,14 +180,25 @@ def dm_orders(order_docs: DataFrame, users: DataFrame, restaurants: DataFrame,
     update_ts, then id) up to the first order whose customer, restaurant or
     time is unknown; that order and all later ones are held for the next run.
     Rows are upserted by order key."""
-    flagged = flag_orders(order_states(order_docs), users, restaurants)
-    shared_folder(order_docs.sparkSession)
+    return dm_orders_from_states(order_states(order_docs), users, restaurants, target)
+
+
+def dm_orders_from_states(states: DataFrame, users: DataFrame, restaurants: DataFrame,
+                          target: DataFrame | None = None, changed: DataFrame | None = None) -> Loaded:
+    """Load order states not yet in ``target`` up to the first unresolved one.
+
+    Orders already loaded all arrived before any order still waiting, so a
+    newer version of one (``changed``) is upserted whatever the gap.
+    """
+    waiting = states if target is None else states.join(target.select("order_key"), "order_key", "left_anti")
+    flagged = flag_orders(waiting, users, restaurants)
+    shared_folder(states.sparkSession)
     flagged = flagged.checkpoint(eager=True)
     loaded, held = resolve_until_gap(flagged, ARRIVAL_ORDER)
-    rows = loaded.select("order_key", "order_status", "restaurant_id", "user_id",
-                         truncate_to_second(F.col("date")).alias("order_ts"),
-                         F.lit(None).cast("string").alias("courier_id"))
+    rows = order_rows(loaded)
     if target is not None:
+        if changed is not None:
+            rows = rows.unionByName(order_rows(changed.join(target.select("order_key"), "order_key", "left_semi")))
         rows = upsert(target, rows, ["order_key"])
     return Loaded(rows, held)
 

@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.times import truncate_to_second
-from depotline.operators.merge import pick_per_key, upsert
+from depotline.operators.merge import pick_per_key
 from depotline.operators.resolve import Lookup, flag_references, is_resolved, resolve_all_or_nothing
 from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable
 
 
 class FactLoad(NamedTuple):
-    rows: DataFrame        # the fact table after the load
+    rows: DataFrame        # the fact table after the load, with the columns
+                           # that order competing rows (prefixed "_")
     pending: DataFrame     # rows waiting for a parent
     rejected: DataFrame    # rows refused by a check, with the reason
 
 
 SALES_COLUMNS = ["order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
+
+
+def public(rows: DataFrame) -> DataFrame:
+    """A fact table without its ordering columns."""
+    return rows.drop(*[c for c in rows.columns if c.startswith("_")])
 LINE_VALUES = ["price", "quantity", "product_cost", "bonus_payment", "bonus_grant"]
 
 
@@ -52,14 +58,12 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
         bad = bad | F.col(c).isNull() | (F.col(c) < 0)
     good = ready.where(~bad)
     rejected = ready.where(bad).withColumn("reason", F.lit("negative_or_null_amount"))
-    winners = pick_per_key(
-        good.select("order_id", "product_id", "event_id", "position", "quantity", "price", "product_cost",
-                    "bonus_payment", "bonus_grant"),
-        ["order_id", "product_id"], ["event_id", "position"])
-    rows = winners.select(F.col("order_id").alias("order_key"), "product_id", F.col("quantity").alias("count"),
-                          "price", F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant")
+    lines = good.select(F.col("order_id").alias("order_key"), "product_id", F.col("quantity").alias("count"),
+                        "price", F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant",
+                        F.col("event_id").alias("_event_id"), F.col("position").alias("_position"))
     if target is not None:
-        rows = upsert(target, rows, ["order_key", "product_id"])
+        lines = target.unionByName(lines)
+    rows = pick_per_key(lines, ["order_key", "product_id"], ["_event_id", "_position"])
     return FactLoad(rows, pending, rejected)
 
 
@@ -136,9 +140,9 @@ def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
                            ["delivery_id"], ["update_ts", "order_id", "courier_id"])
     rows = winners.select("delivery_id", F.col("order_id").alias("order_key"), "courier_id",
                           truncate_to_second(F.col("delivery_ts")).alias("delivery_ts"), "rate", "tip_sum",
-                          F.col("sum").alias("order_sum"))
+                          F.col("sum").alias("order_sum"), F.col("update_ts").alias("_update_ts"))
     if target is not None:
-        rows = upsert(target, rows, ["delivery_id"])
+        rows = pick_per_key(target.unionByName(rows), ["delivery_id"], ["_update_ts", "order_key", "courier_id"])
     return FactLoad(rows, pending, rejected)
 
 

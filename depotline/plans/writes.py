@@ -14,6 +14,7 @@ overwritten while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._state: dict[tuple[str, str], tuple[int, str | None]] | None = None
+        self._buffer: list | None = None
 
     # commit log -------------------------------------------------------------
     def _load(self) -> dict:
@@ -47,48 +49,103 @@ class TableStore:
         return self._state
 
     def _commit(self, rows: list[tuple[str, str, int, str | None]]) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        df = self.spark.createDataFrame([(k, n, v, val, now) for k, n, v, val in rows], _COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         state = self._load()
         for k, n, v, val in rows:
             state[(k, n)] = (v, val)
+        if self._buffer is not None:
+            self._buffer.extend(rows)
+        else:
+            self._write_commits(rows)
+
+    def _write_commits(self, rows) -> None:
+        if not rows:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        df = self.spark.createDataFrame([(k, n, v, val, now) for k, n, v, val in rows], _COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    @contextmanager
+    def step(self):
+        """Group the commits of several loads into one durable commit at the
+        end of the step. Inside the step every load already sees the others'
+        results; a stop before the end leaves the store as it was before the
+        step, and the step is simply run again."""
+        if self._buffer is not None:
+            yield self
+            return
+        self._buffer = []
+        try:
+            yield self
+            rows, self._buffer = self._buffer, None
+            self._write_commits(rows)
+        except BaseException:
+            self._buffer = None
+            self._state = None
+            raise
 
     # tables -------------------------------------------------------------------
     def version(self, table: str) -> int:
         return self._load().get(("table", table), (0, None))[0]
 
     def read(self, table: str) -> DataFrame | None:
-        v = self.version(table)
-        if not v:
+        """The current version of a table, or None if it was never written."""
+        state = self._load().get(("table", table))
+        if state is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{table}/v={v:06d}")
-
-    def write(self, table: str, df: DataFrame, rules: dict | None = None) -> DataFrame:
+        version, path = state
+        if path == "batches":
+            return self.read_batches(table)
+        return self.spark.read.parquet(path)
+
+    def _cursor_rows(self, cursors: dict | None) -> list:
+        rows = []
+        for workflow, value in (cursors or {}).items():
+            v = self._load().get(("cursor", workflow), (0, None))[0] + 1
+            rows.append(("cursor", workflow, v, None if value is None else str(value)))
+        return rows
+
+    def write(self, table: str, df: DataFrame, rules: dict | None = None, cursors: dict | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``table``; check ``rules`` on the
-        written rows before committing, so a failed check changes nothing."""
+        written rows, then commit the version together with ``cursors``, so a
+        failed check or a stop before the commit changes nothing."""
         v = self.version(table) + 1
         path = f"{self.root}/{table}/v={v:06d}"
         df.write.mode("overwrite").parquet(path)
         written = self.spark.read.parquet(path)
         if rules:
             check_rules(written, rules, table)
-        self._commit([("table", table, v, path)])
+        self._commit([("table", table, v, path)] + self._cursor_rows(cursors))
         return written
 
-    def merge(self, table: str, batch: DataFrame, keys, order=None, rules: dict | None = None) -> DataFrame:
+    def merge(self, table: str, batch: DataFrame, keys, order=None, rules: dict | None = None,
+              cursors: dict | None = None) -> DataFrame:
         """Upsert ``batch`` into ``table`` on ``keys``; rows the batch lacks stay."""
         current = self.read(table)
         merged = batch if current is None else upsert(current, batch, keys, order)
-        return self.write(table, merged, rules)
+        return self.write(table, merged, rules, cursors)
+
+    def append(self, table: str, batch: DataFrame, cursors: dict | None = None) -> int:
+        """Add ``batch`` as the next numbered batch of an append-only table."""
+        v = self.version(table) + 1
+        batch.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={v}")
+        self._commit([("table", table, v, "batches")] + self._cursor_rows(cursors))
+        return v
+
+    def read_batches(self, table: str, after: int = 0) -> DataFrame | None:
+        """Committed batches of an append-only table numbered above ``after``."""
+        last = self.version(table)
+        if not last:
+            return None
+        df = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
+        return df.where((F.col("batch") > after) & (F.col("batch") <= last)).drop("batch")
 
     # cursors -----------------------------------------------------------------
     def cursor(self, workflow: str, default: str | None = None) -> str | None:
-        return self._load().get(("cursor", workflow), (0, default))[1]
+        value = self._load().get(("cursor", workflow), (0, None))[1]
+        return default if value is None else value
 
     def save_cursor(self, workflow: str, value: str) -> None:
-        v = self._load().get(("cursor", workflow), (0, None))[0] + 1
-        self._commit([("cursor", workflow, v, value)])
+        self._commit(self._cursor_rows({workflow: value}))
 
     def cursors(self) -> dict[str, str]:
         return {n: val for (k, n), (_, val) in self._load().items() if k == "cursor"}
