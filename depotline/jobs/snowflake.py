@@ -23,7 +23,7 @@ def _snowflake(spark: SparkSession, source_dir: str, as_of=None) -> Snowflake:
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, purpose))
+    return TableStore(spark, run_folder(spark, purpose), fresh=True)
 
 
 def load_dm_users(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from depotline.streaming import loads
 
 def _setup(spark: SparkSession, source_dir: str, purpose: str):
     root = run_folder(spark, purpose)
-    return RawSources(spark, source_dir), TableStore(spark, root), f"{root}/_checkpoint"
+    return RawSources(spark, source_dir), TableStore(spark, root, fresh=True), f"{root}/_checkpoint"
 
 
 def stream_outbox_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str,
     fresh = versions_from_records(batch.select(*value_cols), key, start)
     fresh = fresh.join(history.select(key, start), [key, start], "left_anti")
     touched = fresh.select(key).distinct()
-    untouched = history.join(touched, key, "left_anti")
+    untouched = history.join(touched, key, "left_anti").select(*history.columns)
     reopened = history.join(touched, key, "left_semi").select(*value_cols)
     redone = close_intervals(reopened.unionByName(fresh), key, start, end)
     return untouched.unionByName(redone.select(*history.columns))

@@ -72,7 +72,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys, order) -> DataFr
     keys = _cols(keys)
     first = pick_per_key(batch, keys, order, last=False).select(*target.columns)
     fresh = first.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(fresh)
+    return target.unionByName(fresh).select(*target.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys, order=None, null_keys_match: bool = True) -> DataFrame:
@@ -89,9 +89,10 @@ def upsert(target: DataFrame, batch: DataFrame, keys, order=None, null_keys_matc
         complete = key_is_complete(keys)
         kept = target.where(~complete).unionByName(batch.where(~complete))
         merged = upsert(target.where(complete), batch.where(complete), keys, order)
-        return merged.unionByName(kept)
+        return merged.unionByName(kept).select(*target.columns)
     last = pick_per_key(batch, keys, order) if order is not None else batch
-    return target.join(last.select(*keys), keys, "left_anti").unionByName(last)
+    kept = target.join(last.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(last)
 
 
 def upsert_columns(target: DataFrame, batch: DataFrame, keys, update, order) -> DataFrame:

@@ -112,3 +112,9 @@ SELECT cohort_month, month_offset, customers,
          AS cohort_size
 FROM counts
 """
+
+ORDER_STATUS_SQL = r"""
+SELECT _id AS order_key, arg_max(final_status, update_ts) AS order_status, max(update_ts) AS status_ts,
+       count(DISTINCT update_ts) AS versions
+FROM order_docs WHERE _id IS NOT NULL GROUP BY _id
+"""

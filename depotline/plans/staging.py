@@ -191,3 +191,12 @@ def lookback_batch(docs: DataFrame, as_of, days: int = 8, limit: int = 10_000) -
     current = pick_per_key(seen.where(F.col("_id").isNotNull()), ["_id"], ["update_ts"])
     recent = current.where(F.col("update_ts") > at - F.make_dt_interval(F.lit(days)))
     return recent.orderBy("update_ts", "_id").limit(limit)
+
+
+# DuckDB statements of staging loads that copy columns unchanged.
+STAGED_EVENTS_SQL = "SELECT id, event_ts, event_type, event_value FROM bonus_outbox"
+STAGED_RANKS_SQL = (
+    "SELECT id, name, bonus_percent, min_payment_threshold FROM bonus_ranks WHERE id IS NOT NULL AND name IS NOT "
+    "NULL AND bonus_percent >= 0 AND min_payment_threshold >= 0")
+STAGED_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users WHERE id IS NOT NULL AND order_user_id IS NOT NULL"
+EVENTS_BY_TYPE_SQL = "SELECT id, event_ts, event_value FROM bonus_outbox WHERE event_type = 'user_rank' AND id > -1"

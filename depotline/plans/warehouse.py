@@ -59,9 +59,9 @@ def _later(previous: str | None, new) -> str | None:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, fresh)
 
     # --- staging -------------------------------------------------------------
     def _log_batch(self, log: str, batch: DataFrame, time_col: str, workflow: str) -> None:

@@ -27,10 +27,11 @@ _COMMIT_SCHEMA = "kind string, name string, version bigint, value string, commit
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` says the root was just created, so there is no log to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state: dict[tuple[str, str], tuple[int, str | None]] | None = None
+        self._state: dict[tuple[str, str], tuple[int, str | None]] | None = {} if fresh else None
         self._buffer: list | None = None
 
     # commit log -------------------------------------------------------------
@@ -155,7 +156,7 @@ def upsert_table(spark: SparkSession, table: str, batch: DataFrame, keys, rules:
                  root: str | None = None) -> DataFrame:
     """Check and upsert a computed table into a store (by default a fresh run
     folder under the shared folder) and return the stored table."""
-    store = TableStore(spark, root or run_folder(spark, "warehouse"))
+    store = TableStore(spark, root) if root else TableStore(spark, run_folder(spark, "warehouse"), fresh=True)
     return store.merge(table, batch, keys, rules=rules)
 
 

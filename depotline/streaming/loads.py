@@ -80,7 +80,7 @@ def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max
     a changed fact, or whose courier was renamed, is recomputed and replaced.
     """
     wh = Warehouse(raw.spark, store.root)
-    wh.store = store
+    wh.store = store  # share the store, and with it the commits of this stream
     feed = stream_table(raw.spark, raw.folder, "delivery_feed", max_files)
 
     def catch_up(cut: RawSources) -> None:
@@ -129,7 +129,8 @@ def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max
         fresh = marts.courier_ledger_spec(scoped.drop("order_ts"), orders, couriers)
         current = store.read("dm_courier_ledger_spec")
         kept = None if current is None else current.join(touched, keys, "left_anti")
-        store.write("dm_courier_ledger_spec", fresh if kept is None else kept.unionByName(fresh))
+        merged = fresh if kept is None else kept.unionByName(fresh)
+        store.write("dm_courier_ledger_spec", merged.select(*marts.LEDGER_COLUMNS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = batch.agg(F.max("fetched_at")).collect()[0][0]
