@@ -120,6 +120,11 @@ class Warehouse:
         cursor = st.cursor(f"stg_{table}")
         docs = raw.table(source)
         batch = docs if cursor is None else docs.where(F.col("update_ts") > ts_literal(cursor))
+        self.stage_document_batch(batch, table, fields)
+
+    def stage_document_batch(self, batch: DataFrame, table: str, fields: list[str]) -> None:
+        """Log a batch of document versions and merge the unmerged log batches."""
+        st = self.store
         self._log_batch(f"{table}_versions", batch, "update_ts", f"stg_{table}")
         versions, last = self._unmerged(f"{table}_versions", f"merged_{table}")
         if versions is not None:
@@ -131,6 +136,11 @@ class Warehouse:
         cursor = st.cursor(f"stg_{table}")
         feed = raw.table(source)
         batch = feed if cursor is None else feed.where(F.col("fetched_at") > ts_literal(cursor))
+        self.stage_feed_batch(batch, table, id_name, json_name)
+
+    def stage_feed_batch(self, batch: DataFrame, table: str, id_name: str, json_name: str) -> None:
+        """Log a batch of fetched records and merge the unmerged log batches."""
+        st = self.store
         self._log_batch(f"{table}_records", batch, "fetched_at", f"stg_{table}")
         records, last = self._unmerged(f"{table}_records", f"merged_{table}")
         if records is not None:

@@ -47,3 +47,32 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/depotline/{purpose}-{uuid.uuid4().hex[:16]}"
+
+
+def ship_package(spark: SparkSession, package: str = "depotline") -> None:
+    """Make a package importable by the Python workers of a local session.
+
+    Python data sources run on the workers and import their module there. A
+    cluster has the package installed on every node; a local session running
+    from a source checkout gets it shipped once as a zip.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    flag = f"spark.depotline.shipped.{package}"
+    if spark.conf.get(flag, None) == "true":
+        return
+    root = os.path.dirname(os.path.abspath(importlib.import_module(package).__file__))
+    base = os.path.dirname(root)
+    archive = os.path.join(tempfile.mkdtemp(prefix="depotline-code-"), f"{package}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")
