@@ -19,6 +19,7 @@ failure gives the same tables.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,14 @@ _FEEDS = [
 ]
 
 
+def run_together(*loads) -> None:
+    """Run independent loads at once: each submits its own Spark jobs, so
+    small loads overlap instead of queueing one after another."""
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        for f in [pool.submit(load) for load in loads]:
+            f.result()
+
+
 def _later(previous: str | None, new) -> str | None:
     """Cursor values never move backwards; an empty batch keeps the old one."""
     if new is None:
@@ -169,17 +178,18 @@ class Warehouse:
     def stage(self, raw: RawSources, deliveries_only: bool = False) -> None:
         """Run the staging loads; with ``deliveries_only`` just those the
         delivery facts depend on."""
+        loads = []
+        if not deliveries_only:
+            loads += [lambda: self.stage_ranks(raw), lambda: self.stage_bonus_users(raw),
+                      lambda: self.stage_events(raw)]
+        for source, table, fields in _COLLECTIONS:
+            if not deliveries_only or source != "order_restaurants":
+                loads.append(lambda a=(raw, source, table, fields): self.stage_collection(*a))
+        for source, table, id_name, json_name in _FEEDS:
+            loads.append(lambda a=(raw, source, table, id_name, json_name): self.stage_feed(*a))
+        loads.append(lambda: self.stage_deliveries(raw))
         with self.store.step():
-            if not deliveries_only:
-                self.stage_ranks(raw)
-                self.stage_bonus_users(raw)
-                self.stage_events(raw)
-            for source, table, fields in _COLLECTIONS:
-                if not deliveries_only or source != "order_restaurants":
-                    self.stage_collection(raw, source, table, fields)
-            for source, table, id_name, json_name in _FEEDS:
-                self.stage_feed(raw, source, table, id_name, json_name)
-            self.stage_deliveries(raw)
+            run_together(*loads)
 
     # --- dimensions and facts ------------------------------------------------------
     def _new(self, log: str, workflow: str):
@@ -281,35 +291,37 @@ class Warehouse:
         """Load dimensions, then facts; with ``deliveries_only`` just the
         delivery facts and the dimensions they resolve against."""
         with self.store.step():
-            self.load_users()
-            self.load_names("deliverysystem_restaurants_records", "dm_restaurants", dims.dm_restaurants)
-            self.load_names("deliverysystem_couriers_records", "dm_couriers", dims.dm_couriers)
+            first = [self.load_users,
+                     lambda: self.load_names("deliverysystem_restaurants_records", "dm_restaurants",
+                                             dims.dm_restaurants),
+                     lambda: self.load_names("deliverysystem_couriers_records", "dm_couriers", dims.dm_couriers)]
             if not deliveries_only:
-                self.load_timestamps()
-                self.load_products()
-            self.load_orders()
-            if not deliveries_only:
-                self.load_product_sales()
-            self.load_deliveries()
+                first.append(self.load_timestamps)
+            run_together(*first)
+            run_together(*([self.load_orders] + ([] if deliveries_only else [self.load_products])))
+            run_together(*([self.load_deliveries] + ([] if deliveries_only else [self.load_product_sales])))
 
     # --- marts -----------------------------------------------------------------------
     def snowflake_tables(self) -> dict[str, DataFrame]:
         return {t: self.store.read(t) for t in SNOWFLAKE_TABLES}
 
     def load_marts(self) -> None:
-        with self.store.step():
-            self._load_marts()
-
-    def _load_marts(self) -> None:
         st = self.store
         t = self.snowflake_tables()
-        if t["fct_deliveries"] is not None and t["dm_orders"] is not None:
-            ledger = marts.courier_ledger(t["fct_deliveries"], t["dm_orders"], t["dm_couriers"])
-            st.merge("dm_courier_ledger", ledger, marts.LEDGER_KEY, rules=marts.ledger_rules())
-        if t["fct_product_sales"] is not None and t["dm_orders"] is not None:
-            report = marts.restaurant_settlement(t["fct_product_sales"], t["dm_orders"], t["dm_restaurants"])
-            st.merge("dm_settlement_report", report, ["restaurant_id", "settlement_date"],
-                     rules=marts.settlement_rules())
+
+        def ledger():
+            if t["fct_deliveries"] is not None and t["dm_orders"] is not None:
+                rows = marts.courier_ledger(t["fct_deliveries"], t["dm_orders"], t["dm_couriers"])
+                st.merge("dm_courier_ledger", rows, marts.LEDGER_KEY, rules=marts.ledger_rules())
+
+        def settlement():
+            if t["fct_product_sales"] is not None and t["dm_orders"] is not None:
+                rows = marts.restaurant_settlement(t["fct_product_sales"], t["dm_orders"], t["dm_restaurants"])
+                st.merge("dm_settlement_report", rows, ["restaurant_id", "settlement_date"],
+                         rules=marts.settlement_rules())
+
+        with st.step():
+            run_together(ledger, settlement)
 
     def refresh(self, raw: RawSources) -> None:
         self.stage(raw)

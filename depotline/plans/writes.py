@@ -14,6 +14,7 @@ overwritten while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self._state: dict[tuple[str, str], tuple[int, str | None]] | None = {} if fresh else None
         self._buffer: list | None = None
+        self._lock = threading.RLock()
 
     # commit log -------------------------------------------------------------
     def _load(self) -> dict:
+        with self._lock:
+            return self._load_locked()
+
+    def _load_locked(self) -> dict:
         if self._state is None:
             self._state = {}
             try:
@@ -50,13 +56,14 @@ class TableStore:
         return self._state
 
     def _commit(self, rows: list[tuple[str, str, int, str | None]]) -> None:
-        state = self._load()
-        for k, n, v, val in rows:
-            state[(k, n)] = (v, val)
-        if self._buffer is not None:
-            self._buffer.extend(rows)
-        else:
-            self._write_commits(rows)
+        with self._lock:
+            state = self._load()
+            for k, n, v, val in rows:
+                state[(k, n)] = (v, val)
+            if self._buffer is not None:
+                self._buffer.extend(rows)
+                return
+        self._write_commits(rows)
 
     def _write_commits(self, rows) -> None:
         if not rows:
