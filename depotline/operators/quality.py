@@ -49,3 +49,23 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str)
     parents = parent.select(F.col(key).alias("_parent_key")).distinct()
     return (child.where(F.col(column).isNotNull())
             .join(parents, F.col(column) == F.col("_parent_key"), "left_anti"))
+
+
+def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Shape rows to a table's schema: cast every column to its type (a value
+    that does not convert becomes null), add columns the rows lack with their
+    default or null. An explicit null keeps its null; a default fills only a
+    column that is absent altogether."""
+    from pyspark.sql.types import StructType
+
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -11,6 +11,7 @@ from depotline.functions.times import truncate_to_second
 from depotline.operators.merge import pick_per_key
 from depotline.operators.resolve import Lookup, flag_references, is_resolved, resolve_all_or_nothing
 from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable
+from depotline.session import shared_folder
 
 
 class FactLoad(NamedTuple):
@@ -51,6 +52,9 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
         Lookup("product", "product_id", products, "product_id"),
     ])
     grouped = resolve_all_or_nothing(flagged, "event_id")
+    # Facts, held events and rejected lines all derive from this; keep it once.
+    shared_folder(events.sparkSession)
+    grouped = grouped.checkpoint(eager=True)
     ready = grouped.where("_group_resolved")
     pending = grouped.where(~F.col("_group_resolved"))
     bad = F.lit(False)
@@ -127,14 +131,17 @@ def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
     failing = F.lit(False)
     for cond in delivery_check_failures().values():
         failing = failing | F.coalesce(cond, F.lit(False))
-    checked = vals.where(~failing)
-    rejected = vals.where(failing).withColumn("reason", F.lit("check"))
-    flagged = flag_references(checked, [
+    flagged = flag_references(vals.withColumn("_failing", failing), [
         Lookup("order", "order_id", orders, "order_key"),
         Lookup("courier", "courier_id", couriers, "courier_id"),
     ])
-    ready = flagged.where(is_resolved())
-    pending = flagged.where(~is_resolved())
+    # Facts, held rows and the quarantine all derive from this; keep it once.
+    shared_folder(staged.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
+    rejected = flagged.where("_failing").select(*vals.columns).withColumn("reason", F.lit("check"))
+    checked = flagged.where(~F.col("_failing")).drop("_failing")
+    ready = checked.where(is_resolved())
+    pending = checked.where(~is_resolved())
     winners = pick_per_key(ready.select("delivery_id", "update_ts", "order_id", "courier_id", "delivery_ts",
                                         "rate", "tip_sum", "sum"),
                            ["delivery_id"], ["update_ts", "order_id", "courier_id"])
