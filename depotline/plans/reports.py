@@ -382,3 +382,68 @@ SELECT d.order_id, d.delivery_id,
 FROM d LEFT JOIN o ON d.order_id = o.order_id
 WHERE o.order_id IS NULL OR o.status IS DISTINCT FROM 'CLOSED'
 """
+
+COURIER_VERSIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT _id, name, fetched_at FROM courier_feed WHERE _id IS NOT NULL AND name IS NOT NULL),
+v AS (SELECT _id AS courier_id, name AS courier_name, fetched_at AS active_from,
+             coalesce(lead(fetched_at) OVER (PARTITION BY _id ORDER BY fetched_at),
+                      TIMESTAMP '2099-12-31 00:00:00') AS active_to FROM r)
+"""
+
+DELIVERIES_COURIER_ASOF_SQL = READABLE_DELIVERIES_SQL.replace("WITH latest AS", COURIER_VERSIONS_SQL + ", latest AS", 1) + r"""
+SELECT t.delivery_id, t.courier_id, t.d_ts AS delivery_ts, v.courier_name AS courier_name_then,
+       c.courier_name AS current_name
+FROM timed t
+LEFT JOIN v ON v.courier_id = t.courier_id AND v.active_from <= t.d_ts AND t.d_ts < v.active_to
+LEFT JOIN v c ON c.courier_id = t.courier_id AND c.active_to = TIMESTAMP '2099-12-31 00:00:00'
+WHERE t.d_ts IS NOT NULL
+"""
+
+RESTAURANT_NAME_MISMATCH_SQL = r"""
+WITH f AS (SELECT _id, name, fetched_at FROM restaurant_feed WHERE _id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY _id ORDER BY fetched_at DESC) = 1),
+d AS (SELECT _id, name, update_ts FROM order_restaurants WHERE _id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1)
+SELECT f._id AS restaurant_id, f.name AS feed_name, d.name AS doc_name, f.fetched_at AS feed_ts, d.update_ts AS doc_ts
+FROM f JOIN d USING (_id) WHERE f.name IS DISTINCT FROM d.name
+"""
+
+CHECK_DELIVERY_CONSTRAINTS_SQL = r"""
+WITH s AS (SELECT * FROM delivery_feed
+  WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL AND courier_id IS NOT NULL
+    AND regexp_full_match(order_ts, """ + _API_TIME + r""") AND try_cast(order_ts AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(delivery_ts, """ + _API_TIME + r""") AND try_cast(delivery_ts AS TIMESTAMP) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, delivery_id, courier_id ORDER BY fetched_at DESC) = 1)
+SELECT order_id, delivery_id, courier_id, rule FROM (
+  SELECT *, unnest([CASE WHEN rate IS NULL THEN 'rate_null' END, CASE WHEN sum IS NULL THEN 'sum_null' END,
+                    CASE WHEN tip_sum IS NULL THEN 'tip_sum_null' END,
+                    CASE WHEN rate < 1 OR rate > 5 THEN 'rate_range' END,
+                    CASE WHEN sum < 0 THEN 'sum_negative' END, CASE WHEN tip_sum < 0 THEN 'tip_sum_negative' END])
+         AS rule FROM s) WHERE rule IS NOT NULL
+"""
+
+COURIER_RENAMES_SQL = COURIER_VERSIONS_SQL + r""",
+c AS (SELECT *, lag(courier_name) OVER (PARTITION BY courier_id ORDER BY active_from) AS prev,
+             row_number() OVER (PARTITION BY courier_id ORDER BY active_from) AS n FROM v),
+k AS (SELECT * FROM c WHERE n = 1 OR prev IS DISTINCT FROM courier_name),
+renames AS (SELECT *, lag(courier_name) OVER (PARTITION BY courier_id ORDER BY active_from) AS old_name,
+                   row_number() OVER (PARTITION BY courier_id ORDER BY active_from) AS m FROM k)
+SELECT courier_id, active_from AS changed_at, old_name, courier_name AS new_name,
+       trim(regexp_replace(lower(old_name), '\s+', ' ', 'g')) = trim(regexp_replace(lower(courier_name), '\s+', ' ', 'g'))
+         AS cosmetic
+FROM renames WHERE m > 1
+"""
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, concat_ws('|', {', '.join(e)}) AS key_text, count(*) AS copies FROM {t} "
+    f"GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for t, k, e in [
+        ("bonus_ranks", ["id"], ["coalesce(CAST(id AS VARCHAR), '')"]),
+        ("bonus_users", ["id"], ["coalesce(CAST(id AS VARCHAR), '')"]),
+        ("bonus_outbox", ["id"], ["coalesce(CAST(id AS VARCHAR), '')"]),
+    ] + [
+        (t, [a, b], [f"coalesce({a}, '')", f"coalesce(strftime({b}, '%Y-%m-%d %H:%M:%S.%f'), '')"])
+        for t, a, b in [("order_users", "_id", "update_ts"), ("order_restaurants", "_id", "update_ts"),
+                        ("order_docs", "_id", "update_ts"), ("courier_feed", "_id", "fetched_at"),
+                        ("restaurant_feed", "_id", "fetched_at"), ("delivery_feed", "delivery_id", "fetched_at")]
+    ])

@@ -82,3 +82,30 @@ def basket_pairs(order_docs: DataFrame, min_orders: int = 5) -> DataFrame:
     sorted_items = F.array_sort("items")
     return pairs.select(sorted_items[0].alias("product_a"), sorted_items[1].alias("product_b"),
                         F.col("freq").cast("bigint").alias("orders"))
+
+
+# DuckDB statements: the exact pair counts and item totals the summaries above
+# reproduce.
+BASKET_PAIRS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+                 FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1),
+items AS (SELECT DISTINCT _id, unnest(order_items).id AS item FROM latest WHERE final_status = 'CLOSED')
+SELECT a.item AS product_a, b.item AS product_b, count(*) AS orders
+FROM items a JOIN items b ON a._id = b._id AND a.item < b.item
+WHERE a.item IS NOT NULL AND b.item IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+TOP_PRODUCTS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+                 FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1),
+lines AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, unnest(order_items) AS it
+          FROM latest WHERE final_status = 'CLOSED'),
+totals AS (SELECT month_start, it.id AS product_id, CAST(sum(coalesce(it.quantity, 0)) AS BIGINT) AS q
+           FROM lines WHERE it.id IS NOT NULL AND month_start IS NOT NULL GROUP BY ALL)
+SELECT month_start, CAST(rank AS INTEGER) AS rank, product_id, q AS quantity_estimate FROM (
+  SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY q DESC, product_id) AS rank FROM totals)
+WHERE rank <= 20
+"""

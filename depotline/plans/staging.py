@@ -200,3 +200,86 @@ STAGED_RANKS_SQL = (
     "NULL AND bonus_percent >= 0 AND min_payment_threshold >= 0")
 STAGED_BONUS_USERS_SQL = "SELECT id, order_user_id FROM bonus_users WHERE id IS NOT NULL AND order_user_id IS NOT NULL"
 EVENTS_BY_TYPE_SQL = "SELECT id, event_ts, event_value FROM bonus_outbox WHERE event_type = 'user_rank' AND id > -1"
+
+_API_TIME = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?'"
+
+CONFORM_DELIVERIES_SQL = r"""
+SELECT delivery_id, order_id, courier_id,
+       CASE WHEN regexp_full_match(order_ts, """ + _API_TIME + r""") THEN try_cast(order_ts AS TIMESTAMP) END AS order_ts,
+       CASE WHEN regexp_full_match(delivery_ts, """ + _API_TIME + r""") THEN try_cast(delivery_ts AS TIMESTAMP) END
+         AS delivery_ts,
+       rate, sum, tip_sum, fetched_at,
+       list_filter(['order_ts', 'delivery_ts'], lambda c: CASE c
+         WHEN 'order_ts' THEN order_ts IS NOT NULL AND NOT coalesce(regexp_full_match(order_ts, """ + _API_TIME + r""")
+                                                              AND try_cast(order_ts AS TIMESTAMP) IS NOT NULL, false)
+         ELSE delivery_ts IS NOT NULL AND NOT coalesce(regexp_full_match(delivery_ts, """ + _API_TIME + r""")
+                                                       AND try_cast(delivery_ts AS TIMESTAMP) IS NOT NULL, false)
+         END) AS bad_columns
+FROM delivery_feed
+"""
+
+DELIVERY_WINDOW_SQL = r"""
+WITH t AS (
+  SELECT order_id, delivery_id, courier_id,
+         CASE WHEN regexp_full_match(order_ts, """ + _API_TIME + r""") THEN try_cast(order_ts AS TIMESTAMP) END AS o,
+         CASE WHEN regexp_full_match(delivery_ts, """ + _API_TIME + r""") THEN try_cast(delivery_ts AS TIMESTAMP) END
+           AS d, rate, sum, tip_sum, fetched_at
+  FROM delivery_feed
+  WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL AND courier_id IS NOT NULL)
+SELECT order_id, delivery_id, courier_id, o AS order_ts, d AS delivery_ts, rate, sum, tip_sum FROM t
+WHERE o >= TIMESTAMP '2024-03-08 00:00:00' AND o < TIMESTAMP '2024-03-15 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY order_id, delivery_id, courier_id ORDER BY fetched_at DESC) = 1
+"""
+
+OLDEST_DOCUMENTS_SQL = r"""
+SELECT _id, update_ts, final_status FROM (
+  SELECT * FROM order_docs WHERE update_ts <= TIMESTAMP '2024-03-01 00:00:00' AND _id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1)
+WHERE update_ts > TIMESTAMP '2024-02-22 00:00:00'
+ORDER BY update_ts, _id LIMIT 10000
+"""
+
+_SPLIT = "TIMESTAMP '2024-01-01 00:00:00'"
+_FEED_SPLIT_SQL = r"""
+WITH feed AS (SELECT DISTINCT * FROM delivery_feed),
+target AS (SELECT * FROM feed WHERE fetched_at < """ + _SPLIT + r"""
+           QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at) = 1),
+batch AS (SELECT * FROM feed WHERE fetched_at >= """ + _SPLIT + r""" AND delivery_id IS NOT NULL),
+first_b AS (SELECT * FROM batch QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at) = 1),
+last_b AS (SELECT * FROM batch QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)
+"""
+
+MERGE_INSERT_IF_ABSENT_SQL = _FEED_SPLIT_SQL + r"""
+SELECT delivery_id, rate, tip_sum, fetched_at FROM target
+UNION ALL
+SELECT delivery_id, rate, tip_sum, fetched_at FROM first_b WHERE delivery_id NOT IN (SELECT delivery_id FROM target)
+"""
+
+MERGE_UPSERT_SQL = _FEED_SPLIT_SQL + r"""
+SELECT delivery_id, rate, tip_sum, fetched_at FROM target WHERE delivery_id NOT IN (SELECT delivery_id FROM last_b)
+UNION ALL
+SELECT delivery_id, rate, tip_sum, fetched_at FROM last_b
+"""
+
+MERGE_UPSERT_COLUMNS_SQL = _FEED_SPLIT_SQL + r"""
+SELECT coalesce(t.delivery_id, f.delivery_id) AS delivery_id,
+       CASE WHEN t.delivery_id IS NOT NULL THEN t.rate ELSE f.rate END AS rate,
+       CASE WHEN l.delivery_id IS NOT NULL THEN l.tip_sum ELSE t.tip_sum END AS tip_sum,
+       CASE WHEN t.delivery_id IS NOT NULL THEN t.fetched_at ELSE f.fetched_at END AS fetched_at
+FROM target t FULL JOIN last_b l ON t.delivery_id = l.delivery_id
+LEFT JOIN first_b f ON f.delivery_id = l.delivery_id
+"""
+
+MERGE_UPSERT_COMPOSITE_SQL = r"""
+WITH feed AS (SELECT DISTINCT * FROM delivery_feed),
+complete AS (SELECT * FROM feed WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL AND courier_id IS NOT NULL),
+target AS (SELECT * FROM complete WHERE fetched_at < """ + _SPLIT + r"""
+           QUALIFY row_number() OVER (PARTITION BY order_id, delivery_id, courier_id ORDER BY fetched_at) = 1),
+last_b AS (SELECT * FROM complete WHERE fetched_at >= """ + _SPLIT + r"""
+           QUALIFY row_number() OVER (PARTITION BY order_id, delivery_id, courier_id ORDER BY fetched_at DESC) = 1)
+SELECT order_id, delivery_id, courier_id, rate, tip_sum, fetched_at FROM target
+WHERE (order_id, delivery_id, courier_id) NOT IN (SELECT (order_id, delivery_id, courier_id) FROM last_b)
+UNION ALL SELECT order_id, delivery_id, courier_id, rate, tip_sum, fetched_at FROM last_b
+UNION ALL SELECT order_id, delivery_id, courier_id, rate, tip_sum, fetched_at FROM feed
+WHERE order_id IS NULL OR delivery_id IS NULL OR courier_id IS NULL
+"""
