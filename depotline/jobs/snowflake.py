@@ -18,8 +18,8 @@ from depotline.sources.tables import RawSources
 PENDING_AS_OF = "2024-06-30 23:59:59"
 
 
-def _snowflake(spark: SparkSession, source_dir: str, as_of=None) -> Snowflake:
-    return Snowflake(RawSources(spark, source_dir, as_of))
+def _snowflake(spark: SparkSession, source_dir: str, as_of=None, share: bool = False) -> Snowflake:
+    return Snowflake(RawSources(spark, source_dir, as_of), share)
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
@@ -86,7 +86,7 @@ def load_dm_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product sales facts upserted on (order, product); unreadable events and
     rejected lines reported; events with unknown parents pending."""
-    sf = _snowflake(spark, source_dir)
+    sf = _snowflake(spark, source_dir, share=True)
     store = _store(spark, "fct_product_sales")
     load = sf.product_sales
     store.write("unreadable_transactions", facts.unreadable_transactions(sf.raw.table("bonus_outbox")))
@@ -99,7 +99,7 @@ def load_fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_fct_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery facts upserted by delivery id; failing rows quarantined;
     deliveries with unknown order or courier pending."""
-    sf = _snowflake(spark, source_dir)
+    sf = _snowflake(spark, source_dir, share=True)
     store = _store(spark, "fct_deliveries")
     load = sf.deliveries
     store.write("deliveries_quarantine", load.rejected)

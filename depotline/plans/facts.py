@@ -38,7 +38,7 @@ def unreadable_transactions(events: DataFrame) -> DataFrame:
 
 
 def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
-                      target: DataFrame | None = None) -> FactLoad:
+                      target: DataFrame | None = None, share: bool = False) -> FactLoad:
     """One fact per (order, product) from readable bonus transactions.
 
     An event loads only when its order and every one of its products are
@@ -52,9 +52,9 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
         Lookup("product", "product_id", products, "product_id"),
     ])
     grouped = resolve_all_or_nothing(flagged, "event_id")
-    # Facts, held events and rejected lines all derive from this; keep it once.
-    shared_folder(events.sparkSession)
-    grouped = grouped.checkpoint(eager=True)
+    if share:
+        shared_folder(events.sparkSession)
+        grouped = grouped.checkpoint(eager=True)
     ready = grouped.where("_group_resolved")
     pending = grouped.where(~F.col("_group_resolved"))
     bad = F.lit(False)
@@ -120,12 +120,12 @@ def delivery_violations(staged: DataFrame) -> DataFrame:
 
 
 def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
-                   target: DataFrame | None = None) -> FactLoad:
+                   target: DataFrame | None = None, share: bool = False) -> FactLoad:
     """Delivery facts bound to a known order and courier.
 
     Rows failing the rate or amount rules are quarantined; rows whose order or
     courier is unknown wait. Per delivery id the row with the greatest fetch
-    time, then order id and courier id, wins.
+    time, then order id and courier id, wins. ``share`` as for product sales.
     """
     vals = delivery_values(staged)
     failing = F.lit(False)
@@ -135,9 +135,9 @@ def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
         Lookup("order", "order_id", orders, "order_key"),
         Lookup("courier", "courier_id", couriers, "courier_id"),
     ])
-    # Facts, held rows and the quarantine all derive from this; keep it once.
-    shared_folder(staged.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
+    if share:
+        shared_folder(staged.sparkSession)
+        flagged = flagged.checkpoint(eager=True)
     rejected = flagged.where("_failing").select(*vals.columns).withColumn("reason", F.lit("check"))
     checked = flagged.where(~F.col("_failing")).drop("_failing")
     ready = checked.where(is_resolved())

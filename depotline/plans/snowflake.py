@@ -18,8 +18,12 @@ from depotline.sources.tables import RawSources
 
 
 class Snowflake:
-    def __init__(self, raw: RawSources):
+    """``share`` checkpoints the fact loads' intermediate rows, for callers that
+    use a load's held-back or rejected rows as well as its facts."""
+
+    def __init__(self, raw: RawSources, share: bool = False):
         self.raw = raw
+        self.share = share
 
     # staging ------------------------------------------------------------
     @cached_property
@@ -54,11 +58,13 @@ class Snowflake:
     # facts ----------------------------------------------------------------
     @cached_property
     def product_sales(self) -> facts.FactLoad:
-        return facts.fct_product_sales(self.raw.table("bonus_outbox"), self.orders.rows, self.products.rows)
+        return facts.fct_product_sales(self.raw.table("bonus_outbox"), self.orders.rows, self.products.rows,
+                                       share=self.share)
 
     @cached_property
     def deliveries(self) -> facts.FactLoad:
-        return facts.fct_deliveries(self.staged_deliveries.rows, self.orders.rows, self.couriers.rows)
+        return facts.fct_deliveries(self.staged_deliveries.rows, self.orders.rows, self.couriers.rows,
+                                    share=self.share)
 
     # marts ----------------------------------------------------------------
     def courier_ledger(self) -> DataFrame:

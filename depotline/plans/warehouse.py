@@ -265,7 +265,7 @@ class Warehouse:
         elif held is not None:
             events = events.unionByName(held)
         load = facts.fct_product_sales(events, st.read("dm_orders"), st.read("dm_products"),
-                                       st.read("fct_product_sales"))
+                                       st.read("fct_product_sales"), share=True)
         waiting = events.join(load.pending.select(F.col("event_id").alias("id")).distinct(), "id", "left_semi")
         st.write("product_sales_pending", waiting)
         st.write("fct_product_sales", load.rows, cursors={"dds_product_sales": str(last)})
@@ -280,7 +280,8 @@ class Warehouse:
         held = st.read("deliveries_pending")
         last = fresh.agg(micros_text(F.max("update_ts"))).collect()[0][0]
         rows = fresh if held is None else fresh.unionByName(held)
-        load = facts.fct_deliveries(rows, st.read("dm_orders"), st.read("dm_couriers"), st.read("fct_deliveries"))
+        load = facts.fct_deliveries(rows, st.read("dm_orders"), st.read("dm_couriers"), st.read("fct_deliveries"),
+                                    share=True)
         pending_keys = load.pending.select(*staging.DELIVERY_KEY)
         waiting = pick_per_key(rows.join(pending_keys, staging.DELIVERY_KEY, "left_semi"), staging.DELIVERY_KEY,
                                ["update_ts"])
