@@ -129,3 +129,29 @@ def balance_events(events: DataFrame) -> DataFrame:
         long_field(p, "user_id").alias("user_id"),
         decimal_field(p, "balance").alias("balance"),
     ).where(F.col("user_id").isNotNull() & F.col("balance").isNotNull())
+
+
+# DuckDB statement of the payment lines.
+PAYMENT_LINES_SQL = r"""
+WITH tx AS (
+  SELECT id, event_value AS ev FROM bonus_outbox
+  WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+    AND json_type(event_value, '$.product_payments') = 'ARRAY'),
+lines AS (
+  SELECT id, ev, i, json_extract(ev, '$.product_payments[' || i || ']') AS line
+  FROM (SELECT *, unnest(range(CAST(json_array_length(ev, '$.product_payments') AS BIGINT))) AS i FROM tx))
+SELECT id AS event_id, CAST(i AS INTEGER) AS position,
+       TRY_CAST(json_extract_string(ev, '$.user_id') AS BIGINT) AS user_id,
+       json_extract_string(ev, '$.order_id') AS order_id,
+       CASE WHEN regexp_full_match(json_extract_string(ev, '$.order_date'),
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_CAST(json_extract_string(ev, '$.order_date') AS TIMESTAMP) END AS order_date,
+       json_extract_string(line, '$.product_id') AS product_id,
+       json_extract_string(line, '$.product_name') AS product_name,
+       TRY_CAST(json_extract_string(line, '$.price') AS DECIMAL(19,5)) AS price,
+       TRY_CAST(json_extract_string(line, '$.quantity') AS INTEGER) AS quantity,
+       TRY_CAST(json_extract_string(line, '$.product_cost') AS DECIMAL(19,5)) AS product_cost,
+       TRY_CAST(json_extract_string(line, '$.bonus_payment') AS DECIMAL(19,5)) AS bonus_payment,
+       TRY_CAST(json_extract_string(line, '$.bonus_grant') AS DECIMAL(19,5)) AS bonus_grant
+FROM lines
+"""

@@ -193,7 +193,7 @@ def delivery_order_gaps(order_docs: DataFrame, delivery_feed: DataFrame) -> Data
     return undelivered.unionByName(found)
 
 
-def late_events(outbox: DataFrame, blocks: int = 64) -> DataFrame:
+def late_events(outbox: DataFrame, blocks: int | None = None) -> DataFrame:
     """Events committed after a later business time: for each event, the
     greatest event_ts of all events with a smaller id, if it is later.
 
@@ -203,6 +203,10 @@ def late_events(outbox: DataFrame, blocks: int = 64) -> DataFrame:
     more than one block.
     """
     ev = outbox.select("id", "event_type", "event_ts").where(F.col("id").isNotNull())
+    if blocks is None:
+        # Several blocks per input partition: each block stays a fraction of
+        # a partition, and the prefix over blocks stays a few thousand rows.
+        blocks = max(64, 4 * ev.rdd.getNumPartitions())
     bounds = ev.agg(F.min("id"), F.max("id")).collect()[0]
     if bounds[0] is None:
         return ev.select("id", "event_type", "event_ts", F.lit(None).cast("bigint").alias("lateness_us")).limit(0)
@@ -447,3 +451,49 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
                         ("order_docs", "_id", "update_ts"), ("courier_feed", "_id", "fetched_at"),
                         ("restaurant_feed", "_id", "fetched_at"), ("delivery_feed", "delivery_id", "fetched_at")]
     ])
+
+MENU_PRICE_HISTORY_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (_id, update_ts) _id, update_ts, menu FROM order_restaurants WHERE _id IS NOT NULL),
+n AS (SELECT _id AS restaurant_id, update_ts, menu,
+             row_number() OVER (PARTITION BY _id ORDER BY update_ts) AS no FROM v),
+i AS (SELECT restaurant_id, update_ts, no, p AS pos, menu[p + 1]._id AS product_id, menu[p + 1].price AS price
+      FROM (SELECT *, unnest(range(CAST(len(menu) AS BIGINT))) AS p FROM n WHERE menu IS NOT NULL)),
+f AS (SELECT * FROM i WHERE product_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY restaurant_id, no, product_id ORDER BY pos) = 1),
+s AS (SELECT *, CASE WHEN lag(no) OVER w IS NULL OR lag(no) OVER w <> no - 1
+                          OR lag(price) OVER w IS DISTINCT FROM price THEN 1 ELSE 0 END AS st
+      FROM f WINDOW w AS (PARTITION BY restaurant_id, product_id ORDER BY no)),
+r AS (SELECT *, sum(st) OVER (PARTITION BY restaurant_id, product_id ORDER BY no) AS run FROM s),
+p AS (SELECT restaurant_id, product_id, run, arg_min(price, no) AS price, min(update_ts) AS valid_from,
+             max(no) AS last_no FROM r GROUP BY ALL)
+SELECT p.product_id, p.restaurant_id, p.price, p.valid_from, n.update_ts AS valid_to
+FROM p LEFT JOIN n ON n.restaurant_id = p.restaurant_id AND n.no = p.last_no + 1
+"""
+
+PAYMENT_RECONCILE_SQL = r"""
+WITH latest AS (SELECT * FROM order_docs WHERE _id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) = 1),
+fin AS (SELECT _id AS order_key, cost AS doc_cost, bonus_payment AS doc_bonus_payment FROM latest
+        WHERE final_status IN ('CLOSED', 'CANCELLED')),
+tx AS (SELECT id, json_extract_string(event_value, '$.order_id') AS order_key, event_value AS ev FROM bonus_outbox
+       WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+         AND json_extract_string(event_value, '$.order_id') IS NOT NULL),
+last_tx AS (SELECT * FROM tx QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY id DESC) = 1),
+lines AS (SELECT order_key, json_extract(ev, '$.product_payments[' || i || ']') AS line
+          FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(ev, '$.product_payments'), 0) AS BIGINT))) AS i
+                FROM last_tx)),
+ev AS (SELECT t.order_key,
+              CAST(coalesce(sum(coalesce(TRY_CAST(json_extract_string(l.line, '$.product_cost') AS DECIMAL(19,5)), 0)), 0)
+                   AS DECIMAL(29,5)) AS event_cost,
+              CAST(coalesce(sum(coalesce(TRY_CAST(json_extract_string(l.line, '$.bonus_payment') AS DECIMAL(19,5)), 0)), 0)
+                   AS DECIMAL(29,5)) AS event_bonus_payment
+       FROM last_tx t LEFT JOIN lines l USING (order_key) GROUP BY t.order_key)
+SELECT coalesce(f.order_key, e.order_key) AS order_key, f.doc_cost, e.event_cost, f.doc_bonus_payment,
+       e.event_bonus_payment,
+       CASE WHEN f.order_key IS NOT NULL AND e.order_key IS NULL THEN 'no_event'
+            WHEN e.order_key IS NOT NULL AND e.order_key NOT IN (SELECT _id FROM latest) THEN 'no_order'
+            WHEN f.order_key IS NOT NULL AND (f.doc_cost IS DISTINCT FROM e.event_cost
+                 OR f.doc_bonus_payment IS DISTINCT FROM e.event_bonus_payment) THEN 'amount_mismatch' END AS issue
+FROM fin f FULL JOIN ev e ON f.order_key = e.order_key
+WHERE issue IS NOT NULL
+"""
