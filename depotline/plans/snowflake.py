@@ -215,3 +215,48 @@ s AS (SELECT DISTINCT date_trunc('second', t) AS ts FROM t WHERE t IS NOT NULL)
 SELECT ts, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
        strftime(ts, '%H:%M:%S') AS time, CAST(ts AS DATE) AS date FROM s
 """
+
+
+def cut_sql(statement: str, as_of: str) -> str:
+    """A snowflake statement over the sources as they stood at ``as_of``:
+    rows stored, fetched or committed later are left out."""
+    ts = f"TIMESTAMP '{as_of}'"
+    cuts = ",\n".join(
+        f"{t} AS (SELECT * FROM main.{t} WHERE {c} <= {ts})"
+        for t, c in [("order_users", "update_ts"), ("order_restaurants", "update_ts"), ("order_docs", "update_ts"),
+                     ("courier_feed", "fetched_at"), ("restaurant_feed", "fetched_at"),
+                     ("delivery_feed", "fetched_at"), ("bonus_outbox", "event_ts")])
+    head, _, rest = statement.partition("WITH")
+    return f"{head}WITH\n{cuts},{rest}"
+
+
+PENDING_ORDERS_SQL = SNOWFLAKE_SQL + r"""
+SELECT _id AS order_key, first_update_ts,
+       CASE WHEN user_id IN (SELECT user_id FROM dm_users) IS NOT TRUE
+                 AND restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) IS NOT TRUE THEN 'user,restaurant'
+            WHEN user_id IN (SELECT user_id FROM dm_users) IS NOT TRUE THEN 'user'
+            WHEN restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) IS NOT TRUE THEN 'restaurant'
+            WHEN date IS NULL THEN 'date' ELSE 'blocked' END AS reason
+FROM order_flags WHERE _id NOT IN (SELECT order_key FROM dm_orders)
+"""
+
+PENDING_DELIVERIES_SQL = SNOWFLAKE_SQL + r"""
+SELECT order_id, delivery_id, courier_id,
+       concat_ws(',', CASE WHEN order_id NOT IN (SELECT order_key FROM dm_orders) THEN 'order' END,
+                 CASE WHEN courier_id NOT IN (SELECT courier_id FROM dm_couriers) THEN 'courier' END) AS reason
+FROM staged_deliveries
+WHERE rate BETWEEN 1 AND 5 AND sum >= 0 AND tip_sum >= 0
+  AND (order_id NOT IN (SELECT order_key FROM dm_orders) OR courier_id NOT IN (SELECT courier_id FROM dm_couriers))
+"""
+
+PENDING_PAYMENT_EVENTS_SQL = SNOWFLAKE_SQL + r"""
+, readable AS (SELECT event_id FROM typed_lines GROUP BY event_id HAVING bool_and(complete))
+SELECT event_id, any_value(order_id) AS order_id,
+       concat_ws(',', CASE WHEN NOT bool_and(coalesce(order_known, false)) THEN 'order' END,
+                 CASE WHEN NOT bool_and(coalesce(product_known, false)) THEN 'product' END) AS reason,
+       CAST(count(DISTINCT CASE WHEN NOT coalesce(product_known, false) THEN product_id END) AS INTEGER)
+         AS missing_products
+FROM typed_lines WHERE event_id IN (SELECT event_id FROM readable)
+GROUP BY event_id
+HAVING NOT bool_and(coalesce(order_known, false)) OR NOT bool_and(coalesce(product_known, false))
+"""
