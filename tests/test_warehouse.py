@@ -57,3 +57,16 @@ def test_interrupted_step_leaves_no_trace(spark, small_dir):
             raise RuntimeError("stop")
     again = Warehouse(spark, root)
     assert again.store.read("bonussystem_ranks") is None
+
+
+def test_late_parents_converge(spark, small_dir):
+    """Monthly runs with retries load what one load of the same cut loads."""
+    from depotline.plans.snowflake import Snowflake
+
+    out = wj.late_parent_retry(spark, small_dir, first="2023-02-01", last="2023-05-01").collect()
+    raw = RawSources(spark, small_dir)
+    loaded = [r["loaded"] for r in sorted(out, key=lambda r: r["run_date"])]
+    assert loaded == sorted(loaded)
+    for r in out:
+        run = f"{r['run_date']} 00:00:00"
+        assert r["loaded"] == Snowflake(raw.at(run)).deliveries.rows.count()
