@@ -135,7 +135,7 @@ def balance_events(events: DataFrame) -> DataFrame:
 PAYMENT_LINES_SQL = r"""
 WITH tx AS (
   SELECT id, event_value AS ev FROM bonus_outbox
-  WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+  WHERE event_type = 'bonus_transaction' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END
     AND json_type(event_value, '$.product_payments') = 'ARRAY'),
 lines AS (
   SELECT id, ev, i, json_extract(ev, '$.product_payments[' || i || ']') AS line
@@ -155,3 +155,30 @@ SELECT id AS event_id, CAST(i AS INTEGER) AS position,
        TRY_CAST(json_extract_string(line, '$.bonus_grant') AS DECIMAL(19,5)) AS bonus_grant
 FROM lines
 """
+
+INVALID_PAYLOADS_SQL = r"""
+WITH raw AS (SELECT id, event_type, event_value AS v,
+                    CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END AS ok
+             FROM bonus_outbox WHERE event_type IN ('bonus_transaction', 'user_balance', 'user_rank')),
+ev AS (SELECT id, event_type, ok, CASE WHEN ok THEN json_keys(v) END AS keys,
+              CASE WHEN ok THEN CASE WHEN json_type(v, '$.product_payments') = 'ARRAY'
+                                     THEN json_extract(v, '$.product_payments') END END AS pp
+       FROM raw),
+req AS (SELECT * FROM (VALUES
+  ('bonus_transaction', 'user_id'), ('bonus_transaction', 'order_id'), ('bonus_transaction', 'order_date'),
+  ('bonus_transaction', 'product_payments'), ('user_balance', 'user_id'), ('user_balance', 'balance'),
+  ('user_rank', 'user_id'), ('user_rank', 'rank_id'), ('user_rank', 'rank_name'), ('user_rank', 'rank_award'))
+  AS t(event_type, field)),
+line_fields AS (SELECT unnest(['product_id', 'product_name', 'price', 'quantity', 'product_cost', 'bonus_payment',
+                               'bonus_grant']) AS field),
+lines AS (SELECT id, json_extract(pp, '$[' || i || ']') AS line
+          FROM (SELECT *, unnest(range(CAST(json_array_length(pp) AS BIGINT))) AS i FROM ev
+                WHERE event_type = 'bonus_transaction' AND pp IS NOT NULL))
+SELECT id, event_type, 'broken_json' AS problem FROM ev WHERE NOT ok
+UNION ALL
+SELECT ev.id, ev.event_type, 'missing:' || req.field FROM ev JOIN req USING (event_type)
+WHERE ev.ok AND NOT list_contains(ev.keys, req.field)
+UNION ALL
+SELECT DISTINCT l.id, 'bonus_transaction', 'missing:product_payments.' || f.field FROM lines l CROSS JOIN line_fields f
+WHERE NOT list_contains(json_keys(l.line), f.field)
+"""

@@ -341,8 +341,7 @@ USER_BALANCE_LATEST_SQL = r"""
 SELECT user_id, balance, event_ts AS balance_ts, id AS event_id FROM (
   SELECT id, event_ts, TRY_CAST(json_extract_string(event_value, '$.user_id') AS BIGINT) AS user_id,
          TRY_CAST(json_extract_string(event_value, '$.balance') AS DECIMAL(19,5)) AS balance
-  FROM bonus_outbox WHERE event_type = 'user_balance' AND json_valid(event_value)
-    AND json_type(event_value) = 'OBJECT')
+  FROM bonus_outbox WHERE event_type = 'user_balance' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END)
 WHERE user_id IS NOT NULL AND balance IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts DESC, id DESC) = 1
 """
@@ -354,8 +353,7 @@ SELECT id AS event_id, user_id, rank_id, rank_name, rank_award, event_ts AS vali
          TRY_CAST(json_extract_string(event_value, '$.rank_id') AS BIGINT) AS rank_id,
          json_extract_string(event_value, '$.rank_name') AS rank_name,
          TRY_CAST(json_extract_string(event_value, '$.rank_award') AS DECIMAL(19,5)) AS rank_award
-  FROM bonus_outbox WHERE event_type = 'user_rank' AND json_valid(event_value)
-    AND json_type(event_value) = 'OBJECT')
+  FROM bonus_outbox WHERE event_type = 'user_rank' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END)
 WHERE user_id IS NOT NULL AND rank_id IS NOT NULL
 """
 
@@ -476,7 +474,7 @@ WITH latest AS (SELECT * FROM order_docs WHERE _id IS NOT NULL
 fin AS (SELECT _id AS order_key, cost AS doc_cost, bonus_payment AS doc_bonus_payment FROM latest
         WHERE final_status IN ('CLOSED', 'CANCELLED')),
 tx AS (SELECT id, json_extract_string(event_value, '$.order_id') AS order_key, event_value AS ev FROM bonus_outbox
-       WHERE event_type = 'bonus_transaction' AND json_valid(event_value) AND json_type(event_value) = 'OBJECT'
+       WHERE event_type = 'bonus_transaction' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END
          AND json_extract_string(event_value, '$.order_id') IS NOT NULL),
 last_tx AS (SELECT * FROM tx QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY id DESC) = 1),
 lines AS (SELECT order_key, json_extract(ev, '$.product_payments[' || i || ']') AS line

@@ -154,8 +154,7 @@ dm_products AS (
   WHERE rn = 1 AND restaurant_id IN (SELECT restaurant_id FROM dm_restaurants)),
 transactions AS (
   SELECT id AS event_id, event_value AS ev FROM bonus_outbox
-  WHERE event_type = 'bonus_transaction' AND json_valid(event_value)
-    AND json_type(event_value) = 'OBJECT'),
+  WHERE event_type = 'bonus_transaction' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END),
 transaction_heads AS (
   SELECT event_id, ev, json_extract_string(ev, '$.order_id') AS order_id,
          list_contains(json_keys(ev), 'order_id') AS has_order,
