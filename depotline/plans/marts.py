@@ -310,3 +310,55 @@ SELECT restaurant_id, n.restaurant_name, CAST(year(order_ts) AS INTEGER) AS sett
 FROM closed_sales JOIN restaurant_names n USING (restaurant_id)
 GROUP BY ALL
 """
+
+_SF_SPEC = COURIER_MONTHS_SQL + r""",
+spec AS (""" + COURIER_LEDGER_SPEC_SQL + r"""),
+coded AS (""" + COURIER_LEDGER_SQL + r""")
+"""
+
+TOP_COURIERS_SQL = _SF_SPEC + r"""
+SELECT settlement_year, settlement_month, CAST(rank AS INTEGER) AS rank, courier_id, courier_name, courier_reward_sum,
+       orders_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY settlement_year, settlement_month
+                               ORDER BY courier_reward_sum DESC, courier_id) AS rank FROM spec)
+WHERE rank <= 10
+"""
+
+LEDGER_CODE_VS_SPEC_SQL = _SF_SPEC + r"""
+SELECT coalesce(c.courier_id, s.courier_id) AS courier_id, coalesce(c.settlement_year, s.settlement_year) AS settlement_year,
+       coalesce(c.settlement_month, s.settlement_month) AS settlement_month, c.courier_order_sum AS coded_order_sum,
+       s.courier_order_sum AS spec_order_sum, c.courier_reward_sum AS coded_reward_sum,
+       s.courier_reward_sum AS spec_reward_sum,
+       CAST(s.courier_reward_sum - c.courier_reward_sum AS DECIMAL(15,2)) AS reward_gap
+FROM coded c FULL JOIN spec s USING (courier_id, settlement_year, settlement_month)
+"""
+
+RATING_BANDS_SQL = COURIER_MONTHS_SQL + r"""
+SELECT CAST(y AS INTEGER) AS settlement_year, CAST(m AS INTEGER) AS settlement_month,
+       CASE WHEN rs * 10 >= rc * 49 THEN 'from_4_9' WHEN rs * 2 >= rc * 9 THEN 'from_4_5'
+            WHEN rs >= rc * 4 THEN 'from_4' ELSE 'below_4' END AS band,
+       count(DISTINCT courier_id) AS couriers, CAST(count(*) AS BIGINT) AS deliveries
+FROM courier_facts JOIN courier_month_rates USING (courier_id, y, m) GROUP BY ALL
+"""
+
+COURIER_PAYOUT_RUN_SQL = _SF_SPEC + r"""
+SELECT courier_id, courier_name, settlement_year, settlement_month, courier_reward_sum,
+       DATE '2024-06-10' AS payout_date FROM spec WHERE settlement_year = 2024 AND settlement_month = 5
+"""
+
+_SF_SETTLE = SETTLEMENT_SQL + r""",
+spec AS (""" + RESTAURANT_SETTLEMENT_SPEC_SQL + r""")
+"""
+
+TOP_RESTAURANTS_SQL = _SF_SETTLE + r"""
+SELECT settlement_year, settlement_month, CAST(rank AS INTEGER) AS rank, restaurant_id, restaurant_name,
+       orders_total_sum, orders_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY settlement_year, settlement_month
+                               ORDER BY orders_total_sum DESC, restaurant_id) AS rank FROM spec)
+WHERE rank <= 10
+"""
+
+RESTAURANT_PAYOUT_RUN_SQL = _SF_SETTLE + r"""
+SELECT restaurant_id, restaurant_name, settlement_year, settlement_month, orders_count, restaurant_reward_sum
+FROM spec WHERE settlement_year = 2024 AND settlement_month = 5
+"""

@@ -259,3 +259,36 @@ FROM typed_lines WHERE event_id IN (SELECT event_id FROM readable)
 GROUP BY event_id
 HAVING NOT bool_and(coalesce(order_known, false)) OR NOT bool_and(coalesce(product_known, false))
 """
+
+COMPACTED_COURIERS_SQL = SNOWFLAKE_SQL + r"""
+, opened AS (
+  SELECT *, lag(courier_name) OVER (PARTITION BY courier_id ORDER BY active_from) AS prev,
+         row_number() OVER (PARTITION BY courier_id ORDER BY active_from) AS n FROM dm_couriers)
+SELECT courier_id, courier_name, active_from,
+       coalesce(lead(active_from) OVER (PARTITION BY courier_id ORDER BY active_from),
+                TIMESTAMP '2099-12-31 00:00:00') AS active_to
+FROM opened WHERE n = 1 OR prev IS DISTINCT FROM courier_name
+"""
+
+REFRESH_COUNTS_SQL = SNOWFLAKE_SQL + r"""
+SELECT 'dm_users' AS table_name, count(*) AS row_count FROM dm_users
+UNION ALL SELECT 'dm_restaurants', count(*) FROM dm_restaurants
+UNION ALL SELECT 'dm_couriers', count(*) FROM dm_couriers
+UNION ALL SELECT 'dm_timestamps', (SELECT count(*) FROM (""" + DM_TIMESTAMPS_SQL + r"""))
+UNION ALL SELECT 'dm_products', count(*) FROM dm_products
+UNION ALL SELECT 'dm_orders', count(*) FROM dm_orders
+UNION ALL SELECT 'fct_product_sales', count(*) FROM fct_product_sales
+UNION ALL SELECT 'fct_deliveries', count(*) FROM fct_deliveries
+"""
+
+NEXT_CURSORS_SQL = SNOWFLAKE_SQL + r"""
+SELECT 'stg_bonus_events' AS workflow_key, CAST(coalesce(max(id), -1) AS VARCHAR) AS cursor FROM bonus_outbox
+UNION ALL SELECT 'dds_product_sales', CAST(coalesce(max(id), -1) AS VARCHAR) FROM bonus_outbox
+  WHERE event_type = 'bonus_transaction'
+UNION ALL SELECT 'dds_couriers', coalesce(strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S.%f'),
+                                          '2022-01-01 00:00:00.000000') FROM courier_feed
+UNION ALL SELECT 'dds_restaurants', coalesce(strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S.%f'),
+                                             '2022-01-01 00:00:00.000000') FROM restaurant_feed
+UNION ALL SELECT 'dds_deliveries', coalesce(strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S.%f'),
+                                            '2022-01-01 00:00:00.000000') FROM staged_deliveries
+"""
