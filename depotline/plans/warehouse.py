@@ -18,10 +18,9 @@ failure gives the same tables.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.times import micros_text
@@ -75,12 +74,11 @@ class Warehouse:
     # --- staging -------------------------------------------------------------
     def _log_batch(self, log: str, batch: DataFrame, time_col: str, workflow: str) -> None:
         """Append a source batch to its log; the cursor moves in the same commit."""
-        obs = Observation(f"log-{uuid.uuid4().hex}")
-        seen = batch.observe(obs, micros_text(F.max(time_col)).alias("last"))
         st = self.store
         v = st.version(log) + 1
-        seen.write.mode("overwrite").parquet(f"{st.root}/{log}/batch={v}")
-        last = obs.get.get("last")
+        path = f"{st.root}/{log}/batch={v}"
+        batch.write.mode("overwrite").parquet(path)
+        last = self.spark.read.parquet(path).agg(micros_text(F.max(time_col))).collect()[0][0]
         st._commit([("table", log, v, "batches")]
                    + st._cursor_rows({workflow: _later(st.cursor(workflow), last)}))
 
@@ -114,15 +112,15 @@ class Warehouse:
         staged = st.read("bonussystem_events")
         if staged is not None and batch.join(staged.select("id"), "id", "left_semi").limit(1).count():
             raise DuplicateKeyError("outbox events already staged")
-        obs = Observation(f"events-{uuid.uuid4().hex}")
-        seen = batch.observe(obs, F.max("id").alias("id"), micros_text(F.max("event_ts")).alias("ts"))
         v = st.version("bonussystem_events") + 1
-        seen.write.mode("overwrite").parquet(f"{st.root}/bonussystem_events/batch={v}")
-        got = obs.get
-        new_id = got.get("id")
+        path = f"{st.root}/bonussystem_events/batch={v}"
+        batch.write.mode("overwrite").parquet(path)
+        got = self.spark.read.parquet(path).agg(F.max("id").alias("id"),
+                                               micros_text(F.max("event_ts")).alias("ts")).collect()[0]
+        new_id = got["id"]
         st._commit([("table", "bonussystem_events", v, "batches")] + st._cursor_rows({
             "stg_bonus_events": str(max(last_id, new_id)) if new_id is not None else str(last_id),
-            "stg_bonus_events_ts": _later(seen_ts, got.get("ts"))}))
+            "stg_bonus_events_ts": _later(seen_ts, got["ts"])}))
 
     def stage_collection(self, raw: RawSources, source: str, table: str, fields: list[str]) -> None:
         st = self.store

@@ -17,13 +17,11 @@ import datetime as dt
 import threading
 from contextlib import contextmanager
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.operators.merge import upsert
-from depotline.operators.quality import ConstraintViolation
+from depotline.operators.quality import check_rules
 from depotline.session import run_folder
 
 _COMMIT_SCHEMA = "kind string, name string, version bigint, value string, committed_at timestamp_ntz"
@@ -120,17 +118,14 @@ class TableStore:
         failed check or a stop before the commit changes nothing."""
         v = self.version(table) + 1
         path = f"{self.root}/{table}/v={v:06d}"
-        if rules:
-            # The rules are counted while the rows are written, in the same pass.
-            obs = Observation(f"rules-{uuid.uuid4().hex}")
-            df = df.observe(obs, *[F.count_if(~F.coalesce(c, F.lit(True))).alias(n) for n, c in rules.items()])
         df.write.mode("overwrite").parquet(path)
+        written = self.spark.read.parquet(path)
         if rules:
-            broken = {n: k for n, k in obs.get.items() if k}
-            if broken:
-                raise ConstraintViolation(f"{table}: {broken}")
+            # Checked on the written rows: one columnar pass, and the computation
+            # that produced them is not repeated.
+            check_rules(written, rules, table)
         self._commit([("table", table, v, path)] + self._cursor_rows(cursors))
-        return self.spark.read.parquet(path)
+        return written
 
     def merge(self, table: str, batch: DataFrame, keys, order=None, rules: dict | None = None,
               cursors: dict | None = None) -> DataFrame:
