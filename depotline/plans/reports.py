@@ -495,3 +495,38 @@ SELECT coalesce(f.order_key, e.order_key) AS order_key, f.doc_cost, e.event_cost
 FROM fin f FULL JOIN ev e ON f.order_key = e.order_key
 WHERE issue IS NOT NULL
 """
+
+
+def _orphans_sql(relation: str, child: str, ref: str, parent: str, key: str) -> str:
+    return (f"SELECT '{relation}' AS relation, CAST({ref} AS VARCHAR) AS missing_id, count(*) AS child_rows "
+            f"FROM {child} WHERE {ref} IS NOT NULL AND CAST({ref} AS VARCHAR) NOT IN "
+            f"(SELECT CAST({key} AS VARCHAR) FROM {parent} WHERE {key} IS NOT NULL) GROUP BY ALL")
+
+
+ORPHAN_REFERENCES_SQL = r"""
+WITH ev AS (
+  SELECT id, event_type, event_value AS v,
+         CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END AS ok
+  FROM main.bonus_outbox),
+events AS (SELECT id, CASE WHEN ok THEN json_extract_string(v, '$.user_id') END AS user_id,
+                  CASE WHEN ok THEN json_extract_string(v, '$.order_id') END AS order_id,
+                  CASE WHEN ok AND event_type = 'bonus_transaction'
+                       THEN CASE WHEN json_type(v, '$.product_payments') = 'ARRAY'
+                                 THEN json_extract(v, '$.product_payments') END END AS pp
+           FROM ev WHERE ok),
+lines AS (SELECT json_extract_string(pp, '$[' || i || '].product_id') AS product_id
+          FROM (SELECT *, unnest(range(CAST(json_array_length(pp) AS BIGINT))) AS i FROM events WHERE pp IS NOT NULL)),
+menu AS (SELECT unnest(menu)._id AS item_id FROM order_restaurants),
+docs AS (SELECT restaurant.id AS restaurant_id, "user".id AS user_id FROM order_docs)
+""" + "\nUNION ALL\n".join([
+    _orphans_sql("delivery_feed.order_id>order_docs._id", "delivery_feed", "order_id", "order_docs", "_id"),
+    _orphans_sql("delivery_feed.courier_id>courier_feed._id", "delivery_feed", "courier_id", "courier_feed", "_id"),
+    _orphans_sql("order_docs.restaurant.id>order_restaurants._id", "docs", "restaurant_id", "order_restaurants",
+                 "_id"),
+    _orphans_sql("order_docs.user.id>order_users._id", "docs", "user_id", "order_users", "_id"),
+    _orphans_sql("order_restaurants._id>restaurant_feed._id", "order_restaurants", "_id", "restaurant_feed", "_id"),
+    _orphans_sql("bonus_users.order_user_id>order_users._id", "bonus_users", "order_user_id", "order_users", "_id"),
+    _orphans_sql("bonus_outbox.user_id>bonus_users.id", "events", "user_id", "bonus_users", "id"),
+    _orphans_sql("bonus_outbox.order_id>order_docs._id", "events", "order_id", "order_docs", "_id"),
+    _orphans_sql("bonus_outbox.product_id>order_restaurants.menu._id", "lines", "product_id", "menu", "item_id"),
+])
