@@ -92,8 +92,8 @@ def cancellation_model(spark: SparkSession, source_dir: str,
     feats = cancellation.order_features(_raw(spark, source_dir).table("order_docs"))
     folder = run_folder(spark, "cancellation")
     model = cancellation.train(feats, split)
-    model.write().overwrite().save(f"{folder}/model")
-    cancellation.score(model, feats, split).write.mode("overwrite").parquet(f"{folder}/scores")
+    model.write().save(f"{folder}/model")
+    cancellation.score(model, feats, split).write.parquet(f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")
 
 

@@ -91,7 +91,12 @@ DELIVERY_VALUES = "rate smallint, sum decimal(14,5), tip_sum decimal(14,5)"
 
 
 def delivery_values(staged: DataFrame) -> DataFrame:
-    """Staged deliveries with rate and amounts read from their JSON, exactly."""
+    """Staged deliveries with rate and amounts read from their JSON, exactly,
+    or taken from typed columns when the staging step kept them."""
+    if "_rate" in staged.columns:
+        return staged.select("order_id", "delivery_id", "courier_id", "delivery_ts", "update_ts",
+                             F.col("_rate").alias("rate"), F.col("_sum").alias("sum"),
+                             F.col("_tip_sum").alias("tip_sum"))
     v = F.from_json(F.col("delivery_json"), DELIVERY_VALUES)
     return staged.select("order_id", "delivery_id", "courier_id", "delivery_ts", "update_ts",
                          v["rate"].alias("rate"), v["sum"].alias("sum"), v["tip_sum"].alias("tip_sum"))

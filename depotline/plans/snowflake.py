@@ -28,7 +28,7 @@ class Snowflake:
     # staging ------------------------------------------------------------
     @cached_property
     def staged_deliveries(self) -> staging.Staged:
-        return staging.stage_deliveries(self.raw.table("delivery_feed"))
+        return staging.stage_deliveries(self.raw.table("delivery_feed"), typed=True)
 
     # dimensions -----------------------------------------------------------
     @cached_property

@@ -121,8 +121,10 @@ DELIVERY_PAYLOAD = ["delivery_id", "order_id", "courier_id", "address", "order_t
 STAGED_DELIVERY_COLUMNS = DELIVERY_KEY + ["delivery_json", "order_ts", "delivery_ts", "update_ts"]
 
 
-def delivery_rows(feed: DataFrame) -> DataFrame:
-    """Feed rows with parsed times and a ``_reject`` reason (null if stageable)."""
+def delivery_rows(feed: DataFrame, typed: bool = False) -> DataFrame:
+    """Feed rows with parsed times and a ``_reject`` reason (null if stageable).
+    With ``typed`` the rate and amounts also stay as typed columns, so a load
+    that runs in the same plan need not parse them back from the JSON."""
     order_ts = parse_api_time(F.col("order_ts"))
     delivery_ts = parse_api_time(F.col("delivery_ts"))
     reason = (F.when(_any_null(DELIVERY_KEY), F.lit("null_id"))
@@ -135,13 +137,16 @@ def delivery_rows(feed: DataFrame) -> DataFrame:
         delivery_ts.alias("delivery_ts"),
         F.col("fetched_at").alias("update_ts"),
         reason.alias("_reject"),
+        *([F.col("rate").alias("_rate"), F.col("sum").alias("_sum"), F.col("tip_sum").alias("_tip_sum")]
+          if typed else []),
     )
 
 
-def stage_deliveries(feed: DataFrame, staged: DataFrame | None = None) -> Staged:
+def stage_deliveries(feed: DataFrame, staged: DataFrame | None = None, typed: bool = False) -> Staged:
     """Upsert on (order_id, delivery_id, courier_id), latest fetch wins; rows
-    with a null id or a time that does not read are quarantined."""
-    rows = delivery_rows(feed)
+    with a null id or a time that does not read are quarantined. ``typed`` as
+    for :func:`delivery_rows`."""
+    rows = delivery_rows(feed, typed)
     good = rows.where(F.col("_reject").isNull()).drop("_reject")
     target = staged if staged is not None else good.limit(0)
     merged = upsert(target, good, DELIVERY_KEY, order=["update_ts", "delivery_json"])

@@ -75,12 +75,12 @@ class Warehouse:
     def _log_batch(self, log: str, batch: DataFrame, time_col: str, workflow: str) -> None:
         """Append a source batch to its log; the cursor moves in the same commit."""
         st = self.store
-        v = st.version(log) + 1
-        path = f"{st.root}/{log}/batch={v}"
-        batch.write.mode("overwrite").parquet(path)
-        last = self.spark.read.parquet(path).agg(micros_text(F.max(time_col))).collect()[0][0]
-        st._commit([("table", log, v, "batches")]
-                   + st._cursor_rows({workflow: _later(st.cursor(workflow), last)}))
+
+        def cursor(written: DataFrame) -> dict:
+            last = written.agg(micros_text(F.max(time_col))).collect()[0][0]
+            return {workflow: _later(st.cursor(workflow), last)}
+
+        st.append(log, batch, cursor)
 
     def _unmerged(self, log: str, marker: str):
         done = int(self.store.cursor(marker, "0"))
@@ -112,15 +112,14 @@ class Warehouse:
         staged = st.read("bonussystem_events")
         if staged is not None and batch.join(staged.select("id"), "id", "left_semi").limit(1).count():
             raise DuplicateKeyError("outbox events already staged")
-        v = st.version("bonussystem_events") + 1
-        path = f"{st.root}/bonussystem_events/batch={v}"
-        batch.write.mode("overwrite").parquet(path)
-        got = self.spark.read.parquet(path).agg(F.max("id").alias("id"),
-                                               micros_text(F.max("event_ts")).alias("ts")).collect()[0]
-        new_id = got["id"]
-        st._commit([("table", "bonussystem_events", v, "batches")] + st._cursor_rows({
-            "stg_bonus_events": str(max(last_id, new_id)) if new_id is not None else str(last_id),
-            "stg_bonus_events_ts": _later(seen_ts, got["ts"])}))
+
+        def cursors(written: DataFrame) -> dict:
+            got = written.agg(F.max("id").alias("id"), micros_text(F.max("event_ts")).alias("ts")).collect()[0]
+            new_id = got["id"]
+            return {"stg_bonus_events": str(last_id if new_id is None else max(last_id, new_id)),
+                    "stg_bonus_events_ts": _later(seen_ts, got["ts"])}
+
+        st.append("bonussystem_events", batch, cursors)
 
     def stage_collection(self, raw: RawSources, source: str, table: str, fields: list[str]) -> None:
         st = self.store

@@ -1,20 +1,22 @@
 """Writing warehouse tables and load cursors.
 
 A :class:`TableStore` keeps each table as numbered Parquet folders
-``<root>/<table>/v=<n>`` written with the ordinary writer, and a small commit
-log ``<root>/_commits`` that names the current folder of each table and the
-current value of each load cursor. A table write becomes visible only when
-its commit row is appended, after the data and its checks; a cursor is
-committed after the data it covers. A run that stops part way leaves an
-unreferenced folder that the next attempt writes again, so reruns converge.
-Merges read the current folder and write the next one, so a table is never
-overwritten while it is being read.
+``<root>/<table>/v=<n>-<attempt>`` written with the ordinary writer, and a
+small commit log ``<root>/_commits`` that names the current folder of each
+table and the current value of each load cursor. A table write becomes
+visible only when its commit row is appended, after the data and its checks;
+a cursor is committed after the data it covers. Every attempt writes a folder
+of its own, so nothing is ever overwritten or deleted: a run that stops part
+way leaves an unreferenced folder behind, and the next attempt simply writes
+another. Merges read the current folder and write the next one, so a table is
+never rewritten while it is being read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,13 +114,16 @@ class TableStore:
             rows.append(("cursor", workflow, v, None if value is None else str(value)))
         return rows
 
+    def _folder(self, table: str, kind: str, v: int) -> str:
+        return f"{self.root}/{table}/{kind}={v:06d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, table: str, df: DataFrame, rules: dict | None = None, cursors: dict | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``table``; check ``rules`` on the
         written rows, then commit the version together with ``cursors``, so a
         failed check or a stop before the commit changes nothing."""
         v = self.version(table) + 1
-        path = f"{self.root}/{table}/v={v:06d}"
-        df.write.mode("overwrite").parquet(path)
+        path = self._folder(table, "v", v)
+        df.write.parquet(path)
         written = self.spark.read.parquet(path)
         if rules:
             # Checked on the written rows: one columnar pass, and the computation
@@ -134,20 +139,29 @@ class TableStore:
         merged = batch if current is None else upsert(current, batch, keys, order)
         return self.write(table, merged, rules, cursors)
 
-    def append(self, table: str, batch: DataFrame, cursors: dict | None = None) -> int:
-        """Add ``batch`` as the next numbered batch of an append-only table."""
+    def append(self, table: str, batch: DataFrame, cursors=None) -> int:
+        """Add ``batch`` as the next numbered batch of an append-only table.
+        ``cursors`` may be a function of the written batch, called before the
+        commit, so a cursor can be read from exactly the rows written."""
         v = self.version(table) + 1
-        batch.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={v}")
-        self._commit([("table", table, v, "batches")] + self._cursor_rows(cursors))
+        path = self._folder(table, "batch", v)
+        batch.write.parquet(path)
+        if callable(cursors):
+            cursors = cursors(self.spark.read.parquet(path))
+        self._commit([("table", table, v, "batches"), ("batch", f"{table}#{v:06d}", v, path)]
+                     + self._cursor_rows(cursors))
         return v
 
     def read_batches(self, table: str, after: int = 0) -> DataFrame | None:
         """Committed batches of an append-only table numbered above ``after``."""
         last = self.version(table)
-        if not last:
+        prefix = f"{table}#"
+        with self._lock:
+            paths = [p for (k, n), (v, p) in self._load().items()
+                     if k == "batch" and n.startswith(prefix) and after < v <= last]
+        if not paths:
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/{table}").parquet(f"{self.root}/{table}")
-        return df.where((F.col("batch") > after) & (F.col("batch") <= last)).drop("batch")
+        return self.spark.read.parquet(*sorted(paths))
 
     # cursors -----------------------------------------------------------------
     def cursor(self, workflow: str, default: str | None = None) -> str | None:
@@ -170,9 +184,7 @@ def upsert_table(spark: SparkSession, table: str, batch: DataFrame, keys, rules:
 
 
 def replace_period(spark: SparkSession, name: str, rows: DataFrame, run_date, root: str | None = None) -> DataFrame:
-    """Write a run's rows to the folder of its run month, replacing an earlier
-    run for that month, and return what was written."""
-    month = str(run_date)[:7]
-    path = f"{(root or run_folder(spark, name)).rstrip('/')}/run_month={month}"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write a run's rows as the table of its run month (``<name>_<yyyy_MM>``),
+    whose new version replaces an earlier run for that month, and return them."""
+    store = TableStore(spark, root) if root else TableStore(spark, run_folder(spark, name), fresh=True)
+    return store.write(f"{name}_{str(run_date)[:7].replace('-', '_')}", rows)

@@ -38,6 +38,7 @@ def changed_documents(spark: SparkSession, path: str, collection: str, as_of, da
 
 
 def write_export(df: DataFrame, path: str) -> None:
-    """Write documents as JSON lines in the export format read above."""
-    df.write.mode("overwrite").options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    """Write documents as JSON lines in the export format read above, to a
+    folder that must not exist yet."""
+    df.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
