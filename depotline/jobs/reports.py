@@ -21,7 +21,7 @@ def _raw(spark: SparkSession, source_dir: str) -> RawSources:
 
 def payment_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per product payment line of bonus transactions."""
-    return events.payment_lines(_raw(spark, source_dir).table("bonus_outbox")).drop("_readable")
+    return events.payment_lines(_raw(spark, source_dir).table("bonus_outbox")).drop("_readable", "event_ts")
 
 
 def invalid_payloads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def load_fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     sf = _snowflake(spark, source_dir, share=True)
     store = _store(spark, "fct_product_sales")
     load = sf.product_sales
-    store.write("unreadable_transactions", facts.unreadable_transactions(sf.raw.table("bonus_outbox")))
+    store.write("unreadable_transactions", load.unreadable)
     store.write("product_sales_rejected", load.rejected.select("event_id", "position", "order_id", "product_id",
                                                                "reason"))
     store.write("product_sales_pending", facts.pending_event_reasons(load.pending))

@@ -27,8 +27,12 @@ def close_intervals(versions: DataFrame, key: str, start: str = "active_from", e
 
 
 def versions_from_records(records: DataFrame, key: str, start: str) -> DataFrame:
-    """One version per distinct (key, start); exact repeated records count once."""
-    return records.dropDuplicates([key, start])
+    """One version per distinct (key, start); exact repeated records count once.
+
+    Partitioning by the key alone serves both this step and the interval
+    window that follows, so the records are shuffled once.
+    """
+    return records.repartition(key).dropDuplicates([key, start])
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key: str,

@@ -30,12 +30,14 @@ def _literal(value) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A reference ``column`` of the child that must be a ``key`` of ``parent``."""
+    """A reference ``column`` of the child that must be a ``key`` of ``parent``.
+    ``unique`` says the parent holds each key once (no distinct needed)."""
 
     name: str
     column: str
     parent: DataFrame
     key: str
+    unique: bool = False
 
 
 def flag_references(child: DataFrame, lookups: list[Lookup]) -> DataFrame:
@@ -44,7 +46,9 @@ def flag_references(child: DataFrame, lookups: list[Lookup]) -> DataFrame:
     out = child
     for lk in lookups:
         keys = lk.parent.select(F.col(lk.key).alias(f"_key_{lk.name}")).where(
-            F.col(f"_key_{lk.name}").isNotNull()).distinct()
+            F.col(f"_key_{lk.name}").isNotNull())
+        if not lk.unique:
+            keys = keys.distinct()
         out = out.join(keys, F.col(lk.column) == F.col(f"_key_{lk.name}"), "left")
         out = out.withColumn(f"_found_{lk.name}", F.col(f"_key_{lk.name}").isNotNull()).drop(
             f"_key_{lk.name}")

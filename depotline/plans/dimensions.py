@@ -167,7 +167,7 @@ ARRIVAL_ORDER = ["first_update_ts", "order_key"]
 
 def flag_orders(states: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
     flagged = flag_references(states, [
-        Lookup("user", "user_id", users, "user_id"),
+        Lookup("user", "user_id", users, "user_id", unique=True),
         Lookup("restaurant", "restaurant_id", restaurants, "restaurant_id"),
     ])
     date_missing = F.when(F.col("date").isNull(), F.array(F.lit("date"))).otherwise(F.array())

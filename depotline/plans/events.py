@@ -81,22 +81,26 @@ def parsed_transactions(events: DataFrame) -> DataFrame:
     return ev.select("id", "event_ts", "payload", object_list(F.col("payload")["product_payments"]).alias("lines"))
 
 
-def payment_lines(events: DataFrame) -> DataFrame:
+def payment_lines(events: DataFrame, every_event: bool = False) -> DataFrame:
     """One typed row per product payment line of bonus transactions whose
     payload holds a product_payments array; an empty array gives no rows.
-    ``_readable`` says whether the whole event can be loaded as facts."""
+    ``_readable`` says whether the whole event can be loaded as facts. With
+    ``every_event`` an event without lines still gives one row, with a null
+    position, so one parse serves both the lines and the unreadable events."""
     p, lines = F.col("payload"), F.col("lines")
+    explode = F.posexplode_outer if every_event else F.posexplode
     ev = parsed_transactions(events).select(
         F.col("id").alias("event_id"),
+        "event_ts",
         transaction_readable(p, lines).alias("_readable"),
         long_field(p, "user_id").alias("user_id"),
         p["order_id"].alias("order_id"),
         parse_seconds_time(p["order_date"]).alias("order_date"),
-        F.posexplode(lines).alias("position", "line"),
+        explode(lines).alias("position", "line"),
     )
     line = F.col("line")
     return ev.select(
-        "event_id", "_readable",
+        "event_id", "event_ts", "_readable",
         F.col("position").cast("int").alias("position"),
         "user_id", "order_id", "order_date",
         line["product_id"].alias("product_id"),

@@ -19,6 +19,7 @@ class FactLoad(NamedTuple):
                            # that order competing rows (prefixed "_")
     pending: DataFrame     # rows waiting for a parent
     rejected: DataFrame    # rows refused by a check, with the reason
+    unreadable: DataFrame | None = None  # source records that could not be read
 
 
 SALES_COLUMNS = ["order_key", "product_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
@@ -46,15 +47,17 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
     are rejected. A repeated product is overwritten by the line of the
     greatest event id, then the later position, never added up.
     """
-    lines = payment_lines(events).where("_readable")
+    lines = payment_lines(events, every_event=True)
     flagged = flag_references(lines, [
-        Lookup("order", "order_id", orders, "order_key"),
-        Lookup("product", "product_id", products, "product_id"),
+        Lookup("order", "order_id", orders, "order_key", unique=True),
+        Lookup("product", "product_id", products, "product_id", unique=True),
     ])
     grouped = resolve_all_or_nothing(flagged, "event_id")
     if share:
         shared_folder(events.sparkSession)
         grouped = grouped.checkpoint(eager=True)
+    unreadable = grouped.where(~F.col("_readable")).select(F.col("event_id").alias("id"), "event_ts").distinct()
+    grouped = grouped.where(F.col("_readable") & F.col("position").isNotNull())
     ready = grouped.where("_group_resolved")
     pending = grouped.where(~F.col("_group_resolved"))
     bad = F.lit(False)
@@ -68,7 +71,7 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
     if target is not None:
         lines = target.unionByName(lines)
     rows = pick_per_key(lines, ["order_key", "product_id"], ["_event_id", "_position"])
-    return FactLoad(rows, pending, rejected)
+    return FactLoad(rows, pending, rejected, unreadable)
 
 
 def pending_event_reasons(pending: DataFrame) -> DataFrame:
@@ -137,7 +140,7 @@ def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
     for cond in delivery_check_failures().values():
         failing = failing | F.coalesce(cond, F.lit(False))
     flagged = flag_references(vals.withColumn("_failing", failing), [
-        Lookup("order", "order_id", orders, "order_key"),
+        Lookup("order", "order_id", orders, "order_key", unique=True),
         Lookup("courier", "courier_id", couriers, "courier_id"),
     ])
     if share:
