@@ -39,6 +39,30 @@ def check_rules(df: DataFrame, rules: dict[str, Column], table: str) -> None:
         raise ConstraintViolation(f"{table}: {broken}")
 
 
+RULE_MARKER = "constraint violated"
+
+
+def enforce_rules(df: DataFrame, rules: dict[str, Column], table: str) -> DataFrame:
+    """The rows of ``df``, failing the computation that produces them at the
+    first row that breaks a rule. Checking as the rows are written takes no
+    pass of its own; :func:`violation_in` turns the failure back into a
+    :class:`ConstraintViolation`."""
+    check = None
+    for name, cond in rules.items():
+        fail = F.raise_error(F.lit(f"{RULE_MARKER}: {table}: {name}"))
+        check = (F.when(~F.coalesce(cond, F.lit(True)), fail) if check is None
+                 else check.when(~F.coalesce(cond, F.lit(True)), fail))
+    return df if check is None else df.where(check.isNull())
+
+
+def violation_in(exc: BaseException) -> ConstraintViolation | None:
+    text = str(exc)
+    if RULE_MARKER not in text:
+        return None
+    start = text.index(RULE_MARKER) + len(RULE_MARKER) + 2
+    return ConstraintViolation(text[start:].split("\n")[0].split(" SQLSTATE")[0].strip())
+
+
 def check_unique(df: DataFrame, keys, table: str) -> None:
     if df.groupBy(*keys).count().where("count > 1").limit(1).count():
         raise ConstraintViolation(f"{table}: repeated key {keys}")

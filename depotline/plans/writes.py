@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.operators.merge import upsert
-from depotline.operators.quality import check_rules
+from depotline.operators.quality import enforce_rules, violation_in
 from depotline.session import run_folder
 
 _COMMIT_SCHEMA = "kind string, name string, version bigint, value string, committed_at timestamp_ntz"
@@ -123,14 +123,15 @@ class TableStore:
         failed check or a stop before the commit changes nothing."""
         v = self.version(table) + 1
         path = self._folder(table, "v", v)
-        df.write.parquet(path)
-        written = self.spark.read.parquet(path)
-        if rules:
-            # Checked on the written rows: one columnar pass, and the computation
-            # that produced them is not repeated.
-            check_rules(written, rules, table)
+        try:
+            (enforce_rules(df, rules, table) if rules else df).write.parquet(path)
+        except Exception as exc:
+            violation = violation_in(exc)
+            if violation is None:
+                raise
+            raise violation from None
         self._commit([("table", table, v, path)] + self._cursor_rows(cursors))
-        return written
+        return self.spark.read.parquet(path)
 
     def merge(self, table: str, batch: DataFrame, keys, order=None, rules: dict | None = None,
               cursors: dict | None = None) -> DataFrame:
