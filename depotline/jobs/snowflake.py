@@ -148,4 +148,4 @@ def closed_courier_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed versions of the courier history (those with a successor)."""
     versions = _snowflake(spark, source_dir).couriers.rows
     return versions.join(current_versions(versions).select("courier_id", "active_from"),
-                         ["courier_id", "active_from"], "left_anti")
+                         ["courier_id", "active_from"], "left_anti").select(*versions.columns)

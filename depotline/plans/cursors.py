@@ -32,12 +32,3 @@ def next_cursors(outbox: DataFrame, courier_feed: DataFrame, restaurant_feed: Da
         row = df.select(F.lit(key).alias("workflow_key"), "cursor")
         out = row if out is None else out.unionByName(row)
     return out
-
-
-def advance_time_cursor(previous: str | None, batch_max: str | None) -> str | None:
-    """A cursor never moves backwards; an empty batch keeps it."""
-    if batch_max is None:
-        return previous
-    if previous is None:
-        return batch_max
-    return max(previous, batch_max)

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotline.functions.money import (PROCESSING_FEE, RATING_BANDS, TIP_SHARE, band_minimum, band_share, dec,
-                                       mean_at_least, mean_rate, money, rating_band)
+from depotline.functions.money import (PROCESSING_FEE, RATING_BANDS, TIP_SHARE, band_share, dec, mean_at_least,
+                                       mean_rate, money, rating_band)
 from depotline.operators.history import current_versions
 from depotline.operators.quality import rule_violations
 

@@ -109,3 +109,13 @@ SELECT month_start, CAST(rank AS INTEGER) AS rank, product_id, q AS quantity_est
   SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY q DESC, product_id) AS rank FROM totals)
 WHERE rank <= 20
 """
+
+# Below the recount threshold the estimate is the exact count.
+DISTINCT_CUSTOMERS_EXACT_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+                 FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1)
+SELECT restaurant.id AS restaurant_id, CAST(date_trunc('month', date) AS DATE) AS month_start,
+       count(DISTINCT "user".id) AS customers_estimate
+FROM latest WHERE final_status = 'CLOSED' AND "user".id IS NOT NULL GROUP BY ALL
+"""

@@ -292,3 +292,27 @@ UNION ALL SELECT 'dds_restaurants', coalesce(strftime(max(fetched_at), '%Y-%m-%d
 UNION ALL SELECT 'dds_deliveries', coalesce(strftime(max(fetched_at), '%Y-%m-%d %H:%M:%S.%f'),
                                             '2022-01-01 00:00:00.000000') FROM staged_deliveries
 """
+
+CLOSED_COURIER_VERSIONS_SQL = SNOWFLAKE_SQL + r"""
+SELECT courier_id, courier_name, active_from, active_to FROM dm_couriers
+WHERE active_to <> TIMESTAMP '2099-12-31 00:00:00'
+"""
+
+STAGING_COUNTS_SQL = r"""
+WITH deliveries AS (
+  SELECT DISTINCT order_id, delivery_id, courier_id FROM delivery_feed
+  WHERE order_id IS NOT NULL AND delivery_id IS NOT NULL AND courier_id IS NOT NULL
+    AND regexp_full_match(order_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+    AND regexp_full_match(delivery_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+    AND try_cast(order_ts AS TIMESTAMP) IS NOT NULL AND try_cast(delivery_ts AS TIMESTAMP) IS NOT NULL)
+SELECT 'bonussystem_ranks' AS table_name, count(*) AS row_count FROM bonus_ranks
+  WHERE id IS NOT NULL AND name IS NOT NULL AND bonus_percent >= 0 AND min_payment_threshold >= 0
+UNION ALL SELECT 'bonussystem_users', count(DISTINCT id) FROM bonus_users WHERE order_user_id IS NOT NULL
+UNION ALL SELECT 'bonussystem_events', count(*) FROM bonus_outbox
+UNION ALL SELECT 'ordersystem_users', count(DISTINCT _id) FROM order_users
+UNION ALL SELECT 'ordersystem_restaurants', count(DISTINCT _id) FROM order_restaurants
+UNION ALL SELECT 'ordersystem_orders', count(DISTINCT _id) FROM order_docs
+UNION ALL SELECT 'deliverysystem_couriers', count(DISTINCT _id) FROM courier_feed
+UNION ALL SELECT 'deliverysystem_restaurants', count(DISTINCT _id) FROM restaurant_feed
+UNION ALL SELECT 'deliverysystem_deliveries', count(*) FROM deliveries
+"""

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.operators.history import scd2_merge
 from depotline.plans import dimensions as dims
 from depotline.plans import facts, marts, staging
 from depotline.plans.warehouse import Warehouse
