@@ -530,3 +530,18 @@ docs AS (SELECT restaurant.id AS restaurant_id, "user".id AS user_id FROM order_
     _orphans_sql("bonus_outbox.order_id>order_docs._id", "events", "order_id", "order_docs", "_id"),
     _orphans_sql("bonus_outbox.product_id>order_restaurants.menu._id", "lines", "product_id", "menu", "item_id"),
 ])
+
+_MONTH_TIPS_SQL = r"""
+  SELECT courier_id, CAST(date_trunc('month', o) AS DATE) AS month_start, count(*) AS deliveries,
+         CAST(sum(tip_sum) AS DECIMAL(24,5)) AS tips FROM (
+    SELECT *, CASE WHEN regexp_full_match(order_ts, """ + _API_TIME + r""") THEN try_cast(order_ts AS TIMESTAMP) END AS o
+    FROM delivery_feed WHERE delivery_id IS NOT NULL <cut>
+    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at DESC) = 1)
+  WHERE courier_id IS NOT NULL AND o IS NOT NULL GROUP BY ALL"""
+
+MART_MERGE_SQL = (
+    "WITH target AS (" + _MONTH_TIPS_SQL.replace("<cut>", "AND fetched_at < TIMESTAMP '2024-07-01 00:00:00'")
+    + "),\nbatch AS (SELECT * FROM (" + _MONTH_TIPS_SQL.replace("<cut>", "")
+    + ") WHERE month_start >= DATE '2024-06-01')\n"
+    "SELECT * FROM target WHERE (courier_id, month_start) NOT IN (SELECT (courier_id, month_start) FROM batch)\n"
+    "UNION ALL SELECT * FROM batch")
