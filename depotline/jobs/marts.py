@@ -88,3 +88,14 @@ def top_couriers_by_reward(spark: SparkSession, source_dir: str) -> DataFrame:
     sf = _snowflake(spark, source_dir)
     return marts.top_per_month(sf.courier_ledger_spec(), "courier_reward_sum", "courier_id", 10,
                                ["courier_id", "courier_name", "courier_reward_sum", "orders_count"])
+
+
+def courier_payout_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every courier-month of the documented ledger with its payout date."""
+    return marts.payout_schedule(_snowflake(spark, source_dir).courier_ledger_spec())
+
+
+def settlement_rounding_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the daily statements' rounded sums drift from the monthly ones."""
+    sf = _snowflake(spark, source_dir)
+    return marts.settlement_rounding_drift(sf.restaurant_settlement(), sf.restaurant_settlement_spec())

@@ -362,3 +362,32 @@ RESTAURANT_PAYOUT_RUN_SQL = _SF_SETTLE + r"""
 SELECT restaurant_id, restaurant_name, settlement_year, settlement_month, orders_count, restaurant_reward_sum
 FROM spec WHERE settlement_year = 2024 AND settlement_month = 5
 """
+
+
+def payout_schedule(ledger: DataFrame) -> DataFrame:
+    """Every ledger row with the date it is paid: the 10th of the next month."""
+    paid = F.add_months(F.make_date(F.col("settlement_year"), F.col("settlement_month"), F.lit(10)), 1)
+    return ledger.select("courier_id", "courier_name", "settlement_year", "settlement_month",
+                         "courier_reward_sum", paid.alias("payout_date"))
+
+
+def settlement_rounding_drift(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Per restaurant and month, the daily statements' rounded totals summed,
+    against the monthly statement: the cents that rounding each day moves."""
+    days = daily.groupBy("restaurant_id", F.year("settlement_date").cast("int").alias("settlement_year"),
+                         F.month("settlement_date").cast("int").alias("settlement_month")).agg(
+        F.sum("orders_total_sum").alias("daily_total"), F.sum("restaurant_reward_sum").alias("daily_reward"))
+    keys = ["restaurant_id", "settlement_year", "settlement_month"]
+    j = monthly.select(*keys, "orders_total_sum", "restaurant_reward_sum").join(days, keys, "full_outer")
+    return j.select(*keys, F.col("orders_total_sum").alias("monthly_total"),
+                    F.col("daily_total").cast("decimal(16,2)").alias("daily_total"),
+                    F.col("restaurant_reward_sum").alias("monthly_reward"),
+                    F.col("daily_reward").cast("decimal(16,2)").alias("daily_reward"),
+                    (F.col("daily_reward") - F.col("restaurant_reward_sum")).cast("decimal(16,2)")
+                    .alias("reward_drift"))
+
+
+PAYOUT_SCHEDULE_SQL = _SF_SPEC + r"""
+SELECT courier_id, courier_name, settlement_year, settlement_month, courier_reward_sum,
+       CAST(make_date(settlement_year, settlement_month, 10) + INTERVAL 1 MONTH AS DATE) AS payout_date FROM spec
+"""

@@ -53,3 +53,17 @@ def test_spec_pay_respects_minimum(spark, small_dir):
     ).agg(F.count(F.lit(1)).alias("n"))
     j = ledger.join(bands, ["courier_id", "settlement_year", "settlement_month"])
     assert j.where(F.col("courier_order_sum") < F.col("n") * 100).count() == 0
+
+
+def test_rounding_drift_is_bounded(spark, small_dir):
+    """Each daily statement rounds by at most half a cent, so a month drifts
+    by at most half a cent per day, plus the monthly rounding."""
+    from decimal import Decimal
+
+    from depotline.jobs import marts as mj
+
+    drift = mj.settlement_rounding_drift(spark, small_dir).collect()
+    assert drift
+    for r in drift:
+        assert r["monthly_total"] == r["daily_total"] or abs(r["monthly_total"] - r["daily_total"]) <= Decimal("0.16")
+        assert abs(r["reward_drift"]) <= Decimal("0.005") * 31 + Decimal("0.01")
