@@ -51,3 +51,9 @@ def int_field(fields: Column, name: str) -> Column:
 
 def long_field(fields: Column, name: str) -> Column:
     return fields[name].try_cast("bigint")
+
+
+def sorted_json(text: Column) -> Column:
+    """The same JSON with object keys in sorted order, for payloads compared
+    or hashed as text."""
+    return F.to_json(F.parse_json(text))

@@ -49,3 +49,12 @@ def test_lines_are_exact(spark):
 def test_unreadable_transactions_are_skipped(spark):
     ids = sorted(r["id"] for r in facts.unreadable_transactions(_events(spark)).collect())
     assert ids == [2, 3]
+
+
+def test_sorted_json(spark):
+    from pyspark.sql import functions as F
+
+    from depotline.functions.payloads import sorted_json
+
+    df = spark.createDataFrame([('{"b": 1, "a": {"d": null, "c": "x"}}',)], "j string")
+    assert df.select(sorted_json(F.col("j"))).collect()[0][0] == '{"a":{"c":"x","d":null},"b":1}'
