@@ -168,9 +168,11 @@ class Warehouse:
         self._log_batch(f"{table}_records", batch, "fetched_at", f"stg_{table}")
         records, last = self._unmerged(f"{table}_records", f"merged_{table}")
         if records is not None:
-            load = staging.stage_deliveries(records, st.read(table))
+            load = staging.stage_deliveries(records)
             st.append(f"{table}_quarantine", load.rejects.drop("_reject").withColumn("reason", F.lit("unreadable")))
-            st.write(table, load.rows, cursors={f"merged_{table}": str(last)})
+            # Kept by order month: a batch rewrites only the months it touches.
+            st.merge_parts(table, load.rows, staging.DELIVERY_KEY, F.date_format("order_ts", "yyyy-MM"),
+                           ["update_ts", "delivery_json"], cursors={f"merged_{table}": str(last)})
 
     def stage(self, raw: RawSources, deliveries_only: bool = False) -> None:
         """Run the staging loads; with ``deliveries_only`` just those the
@@ -277,13 +279,14 @@ class Warehouse:
         held = st.read("deliveries_pending")
         last = fresh.agg(micros_text(F.max("update_ts"))).collect()[0][0]
         rows = fresh if held is None else fresh.unionByName(held)
-        load = facts.fct_deliveries(rows, st.read("dm_orders"), st.read("dm_couriers"), st.read("fct_deliveries"),
-                                    share=True)
+        load = facts.fct_deliveries(rows, st.read("dm_orders"), st.read("dm_couriers"), share=True)
         pending_keys = load.pending.select(*staging.DELIVERY_KEY)
         waiting = pick_per_key(rows.join(pending_keys, staging.DELIVERY_KEY, "left_semi"), staging.DELIVERY_KEY,
                                ["update_ts"])
         st.write("deliveries_pending", waiting)
-        st.write("fct_deliveries", load.rows, cursors={"dds_deliveries": _later(cursor, last)})
+        # Kept by delivery month: a batch rewrites only the months it touches.
+        st.merge_parts("fct_deliveries", load.rows, ["delivery_id"], F.date_format("delivery_ts", "yyyy-MM"),
+                       ["_update_ts", "order_key", "courier_id"], cursors={"dds_deliveries": _later(cursor, last)})
 
     def load_snowflake(self, deliveries_only: bool = False) -> None:
         """Load dimensions, then facts; with ``deliveries_only`` just the

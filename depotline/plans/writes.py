@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.operators.merge import upsert
+from depotline.operators.merge import pick_per_key, upsert
 from depotline.operators.quality import enforce_rules, violation_in
 from depotline.session import run_folder
 
@@ -105,8 +105,36 @@ class TableStore:
         version, path = state
         if path == "batches":
             return self.read_batches(table)
+        if path == "parts":
+            return self.spark.read.parquet(*sorted(self._parts(table).values()))
         return self.spark.read.parquet(path)
 
+    def _parts(self, table: str) -> dict[str, str]:
+        prefix = f"{table}@"
+        with self._lock:
+            return {n[len(prefix):]: p for (k, n), (_, p) in self._load().items()
+                    if k == "part" and n.startswith(prefix)}
+
+    def merge_parts(self, table: str, batch: DataFrame, keys, part, order, cursors: dict | None = None) -> None:
+        """Upsert ``batch`` into a table kept in parts (such as months), reading
+        and rewriting only the parts the batch touches; the other parts keep
+        their folders. ``part`` is a Column giving a row's part; a key must
+        stay in one part. The last row per key by ``order`` wins."""
+        name = F.coalesce(part.cast("string"), F.lit("__null__"))
+        touched = sorted(r[0] for r in batch.select(name.alias("p")).distinct().collect())
+        if not touched:
+            return
+        current = self._parts(table)
+        old = [current[p] for p in touched if p in current]
+        rows = batch if not old else self.spark.read.parquet(*old).unionByName(batch)
+        merged = pick_per_key(rows, keys, order)
+        v = self.version(table) + 1
+        folder = self._folder(table, "v", v)
+        merged.withColumn("_part", name).write.partitionBy("_part").parquet(folder)
+        self._commit([("table", table, v, "parts")]
+                     + [("part", f"{table}@{p}", v, f"{folder}/_part={p}") for p in touched]
+                     + self._cursor_rows(cursors))
+
     def _cursor_rows(self, cursors: dict | None) -> list:
         rows = []
         for workflow, value in (cursors or {}).items():
