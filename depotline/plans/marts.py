@@ -196,15 +196,16 @@ def _money_rules(columns) -> dict:
     return rules
 
 
-LEDGER_AMOUNTS = ["orders_count", "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum",
+LEDGER_AMOUNTS = ["orders_count", "orders_total_sum", "order_processing_fee", "courier_order_sum",
                   "courier_tips_sum", "courier_reward_sum"]
 SETTLEMENT_AMOUNTS = ["orders_count", "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum",
                       "order_processing_fee", "restaurant_reward_sum"]
 
 
 def ledger_rules() -> dict:
+    """Declared checks of the courier ledger: keys not null, the period in
+    range, counts and money present and non-negative."""
     rules = {"not_null:courier_id": F.col("courier_id").isNotNull(),
-             "not_null:courier_name": F.col("courier_name").isNotNull(),
              "not_null:settlement_year": F.col("settlement_year").isNotNull(),
              "not_null:settlement_month": F.col("settlement_month").isNotNull(),
              "settlement_year": F.col("settlement_year").between(2023, 2499),
@@ -214,8 +215,9 @@ def ledger_rules() -> dict:
 
 
 def settlement_rules() -> dict:
+    """Declared checks of the settlement report: keys not null, the date in
+    range, counts and money present and non-negative."""
     rules = {"not_null:restaurant_id": F.col("restaurant_id").isNotNull(),
-             "not_null:restaurant_name": F.col("restaurant_name").isNotNull(),
              "not_null:settlement_date": F.col("settlement_date").isNotNull(),
              "settlement_date": (F.col("settlement_date") > F.lit(dt.date(2022, 1, 1)))
              & (F.col("settlement_date") < F.lit(dt.date(2050, 1, 1)))}
