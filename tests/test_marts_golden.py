@@ -125,3 +125,30 @@ def test_payout_run_takes_previous_month(spark):
 
 def test_january_run_pays_december():
     assert marts.previous_month("2024-01-03") == (2023, 12)
+
+
+def test_mart_violations_name_rules_and_periods(spark):
+    import datetime as dt
+
+    ledger = spark.createDataFrame(
+        [("c1", "A", 2022, 5, 1, d("10"), d("4"), d("2.5"), d("1"), d("0"), d("1")),
+         ("c2", "B", 2023, 13, 1, d("-1"), None, d("0"), d("1"), d("0"), None)],
+        "courier_id string, courier_name string, settlement_year int, settlement_month int, orders_count int, "
+        "orders_total_sum decimal(14,2), rate_avg decimal(14,5), order_processing_fee decimal(14,2), "
+        "courier_order_sum decimal(14,2), courier_tips_sum decimal(14,2), courier_reward_sum decimal(14,2)")
+    settlement = spark.createDataFrame(
+        [(None, "R", dt.date(2050, 1, 1), 1, d("1"), d("0"), d("0"), d("0"), d("-0.01"))],
+        "restaurant_id string, restaurant_name string, settlement_date date, orders_count int, "
+        "orders_total_sum decimal(14,2), orders_bonus_payment_sum decimal(14,2), "
+        "orders_bonus_granted_sum decimal(14,2), order_processing_fee decimal(14,2), "
+        "restaurant_reward_sum decimal(14,2)")
+    got = rows_of(marts.mart_violations(ledger, settlement))
+    assert got == sorted([
+        ("courier_ledger", "c1", "2022-05", "settlement_year"),
+        ("courier_ledger", "c2", "2023-13", "settlement_month"),
+        ("courier_ledger", "c2", "2023-13", "orders_total_sum"),
+        ("courier_ledger", "c2", "2023-13", "not_null:courier_reward_sum"),
+        ("restaurant_settlement", None, "2050-01-01", "not_null:restaurant_id"),
+        ("restaurant_settlement", None, "2050-01-01", "settlement_date"),
+        ("restaurant_settlement", None, "2050-01-01", "restaurant_reward_sum"),
+    ], key=repr)
