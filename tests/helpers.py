@@ -38,3 +38,10 @@ def duckdb_rows(folder, sql):
     cur = con.execute(sql)
     cols = [c[0] for c in cur.description]
     return cols, sorted((tuple(normal(v) for v in r) for r in cur.fetchall()), key=repr)
+
+
+def fake_pages(options, params):
+    """Pages of a made-up feed of ``options['size']`` records, for tests."""
+    size = int(options["size"])
+    start = params["offset"]
+    return [{"_id": f"id{i:05d}", "name": f"n{i}"} for i in range(start, min(start + params["limit"], size))]
