@@ -184,11 +184,14 @@ def dm_orders(order_docs: DataFrame, users: DataFrame, restaurants: DataFrame,
 
 
 def dm_orders_from_states(states: DataFrame, users: DataFrame, restaurants: DataFrame,
-                          target: DataFrame | None = None, changed: DataFrame | None = None) -> Loaded:
+                          target: DataFrame | None = None, changed: DataFrame | None = None,
+                          merge: bool = True) -> Loaded:
     """Load order states not yet in ``target`` up to the first unresolved one.
 
     Orders already loaded all arrived before any order still waiting, so a
-    newer version of one (``changed``) is upserted whatever the gap.
+    newer version of one (``changed``) is upserted whatever the gap. Without
+    ``merge`` only the new and changed rows are returned, for a caller that
+    merges them itself.
     """
     waiting = states if target is None else states.join(target.select("order_key"), "order_key", "left_anti")
     flagged = flag_orders(waiting, users, restaurants)
@@ -199,7 +202,8 @@ def dm_orders_from_states(states: DataFrame, users: DataFrame, restaurants: Data
     if target is not None:
         if changed is not None:
             rows = rows.unionByName(order_rows(changed.join(target.select("order_key"), "order_key", "left_semi")))
-        rows = upsert(target, rows, ["order_key"])
+        if merge:
+            rows = upsert(target.select(*ORDER_COLUMNS), rows, ["order_key"])
     return Loaded(rows, held)
 
 

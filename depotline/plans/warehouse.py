@@ -250,8 +250,11 @@ class Warehouse:
         else:
             changed, states = None, old
         load = dims.dm_orders_from_states(states, st.read("dm_users"), st.read("dm_restaurants"),
-                                          st.read("dm_orders"), changed)
-        st.write("dm_orders", load.rows, cursors={"dds_orders": str(last)})
+                                          st.read("dm_orders"), changed, merge=False)
+        # Kept by order month; a later run's row for an order wins over an earlier one.
+        rows = load.rows.withColumn("_run", F.lit(st.version("dm_orders") + 1))
+        st.merge_parts("dm_orders", rows, ["order_key"], F.date_format("order_ts", "yyyy-MM"), ["_run"],
+                       cursors={"dds_orders": str(last)})
 
     def load_product_sales(self) -> None:
         st = self.store
@@ -263,11 +266,15 @@ class Warehouse:
             events = held
         elif held is not None:
             events = events.unionByName(held)
-        load = facts.fct_product_sales(events, st.read("dm_orders"), st.read("dm_products"),
-                                       st.read("fct_product_sales"), share=True)
+        orders = st.read("dm_orders")
+        load = facts.fct_product_sales(events, orders, st.read("dm_products"), share=True)
         waiting = events.join(load.pending.select(F.col("event_id").alias("id")).distinct(), "id", "left_semi")
         st.write("product_sales_pending", waiting)
-        st.write("fct_product_sales", load.rows, cursors={"dds_product_sales": str(last)})
+        # Kept by the order's month: a batch rewrites only the months its orders fall in.
+        months = orders.select("order_key", F.date_format("order_ts", "yyyy-MM").alias("_order_month"))
+        st.merge_parts("fct_product_sales", load.rows.join(months, "order_key"), ["order_key", "product_id"],
+                       F.col("_order_month"), ["_event_id", "_position"],
+                       cursors={"dds_product_sales": str(last)})
 
     def load_deliveries(self) -> None:
         st = self.store
