@@ -393,3 +393,19 @@ PAYOUT_SCHEDULE_SQL = _SF_SPEC + r"""
 SELECT courier_id, courier_name, settlement_year, settlement_month, courier_reward_sum,
        CAST(make_date(settlement_year, settlement_month, 10) + INTERVAL 1 MONTH AS DATE) AS payout_date FROM spec
 """
+
+ROUNDING_DRIFT_SQL = SETTLEMENT_SQL + r""",
+daily AS (""" + RESTAURANT_SETTLEMENT_SQL + r"""),
+monthly AS (""" + RESTAURANT_SETTLEMENT_SPEC_SQL + r"""),
+days AS (SELECT restaurant_id, CAST(year(settlement_date) AS INTEGER) AS settlement_year,
+                CAST(month(settlement_date) AS INTEGER) AS settlement_month,
+                sum(orders_total_sum) AS daily_total, sum(restaurant_reward_sum) AS daily_reward
+         FROM daily GROUP BY ALL)
+SELECT coalesce(m.restaurant_id, d.restaurant_id) AS restaurant_id,
+       coalesce(m.settlement_year, d.settlement_year) AS settlement_year,
+       coalesce(m.settlement_month, d.settlement_month) AS settlement_month,
+       m.orders_total_sum AS monthly_total, CAST(d.daily_total AS DECIMAL(16,2)) AS daily_total,
+       m.restaurant_reward_sum AS monthly_reward, CAST(d.daily_reward AS DECIMAL(16,2)) AS daily_reward,
+       CAST(d.daily_reward - m.restaurant_reward_sum AS DECIMAL(16,2)) AS reward_drift
+FROM monthly m FULL JOIN days d USING (restaurant_id, settlement_year, settlement_month)
+"""
