@@ -46,3 +46,19 @@ def test_check_rules_raises(spark):
         assert "'v': 1" in str(exc)
     else:
         raise AssertionError("expected a violation")
+
+
+def test_store_refuses_rows_breaking_rules(spark):
+    import uuid
+
+    import pytest
+
+    from depotline.plans.writes import TableStore
+    from depotline.session import shared_folder
+
+    store = TableStore(spark, f"{shared_folder(spark)}/test-rules-{uuid.uuid4().hex}", fresh=True)
+    df = spark.createDataFrame([(1,), (-1,)], "v int")
+    assert store.write("ok", df, rules={"v": F.col("v") >= -1}).count() == 2
+    with pytest.raises(ConstraintViolation, match="bad: v"):
+        store.write("bad", df, rules={"not_null:v": F.col("v").isNotNull(), "v": F.col("v") >= 0})
+    assert store.read("bad") is None
