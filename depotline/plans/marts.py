@@ -409,3 +409,34 @@ SELECT coalesce(m.restaurant_id, d.restaurant_id) AS restaurant_id,
        CAST(d.daily_reward - m.restaurant_reward_sum AS DECIMAL(16,2)) AS reward_drift
 FROM monthly m FULL JOIN days d USING (restaurant_id, settlement_year, settlement_month)
 """
+
+
+def _rule_sql(mart: str, source: str, entity: str, period: str, rules: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{mart}' AS mart, {entity} AS entity_id, {period} AS period, '{name}' AS rule FROM {source} "
+        f"WHERE NOT coalesce({cond}, true)" for name, cond in rules)
+
+
+def _amount_rules(columns) -> list[tuple[str, str]]:
+    out = []
+    for c in columns:
+        out += [(f"not_null:{c}", f"{c} IS NOT NULL"), (c, f"{c} >= 0")]
+    return out
+
+
+MART_VIOLATIONS_SQL = COURIER_MONTHS_SQL + r""",
+ledger AS (""" + COURIER_LEDGER_SQL + r"""),
+""" + SETTLEMENT_SQL.lstrip(",\n") + r""",
+daily AS (""" + RESTAURANT_SETTLEMENT_SQL + r""")
+""" + _rule_sql(
+    "courier_ledger", "ledger", "courier_id",
+    "lpad(CAST(settlement_year AS VARCHAR), 4, '0') || '-' || lpad(CAST(settlement_month AS VARCHAR), 2, '0')",
+    [("not_null:courier_id", "courier_id IS NOT NULL"), ("not_null:settlement_year", "settlement_year IS NOT NULL"),
+     ("not_null:settlement_month", "settlement_month IS NOT NULL"),
+     ("settlement_year", "settlement_year BETWEEN 2023 AND 2499"),
+     ("settlement_month", "settlement_month BETWEEN 1 AND 12")] + _amount_rules(LEDGER_AMOUNTS)) + "\nUNION ALL\n" + _rule_sql(
+    "restaurant_settlement", "daily", "restaurant_id", "strftime(settlement_date, '%Y-%m-%d')",
+    [("not_null:restaurant_id", "restaurant_id IS NOT NULL"),
+     ("not_null:settlement_date", "settlement_date IS NOT NULL"),
+     ("settlement_date", "settlement_date > DATE '2022-01-01' AND settlement_date < DATE '2050-01-01'")]
+    + _amount_rules(SETTLEMENT_AMOUNTS))
