@@ -152,3 +152,18 @@ def test_mart_violations_name_rules_and_periods(spark):
         ("restaurant_settlement", None, "2050-01-01", "settlement_date"),
         ("restaurant_settlement", None, "2050-01-01", "restaurant_reward_sum"),
     ], key=repr)
+
+
+def test_violation_statement_reports_rules():
+    import duckdb
+
+    sql = marts._rule_sql("courier_ledger", "ledger", "courier_id", "'p'",
+                          [("settlement_month", "settlement_month BETWEEN 1 AND 12")]
+                          + marts._amount_rules(["courier_reward_sum"]))
+    con = duckdb.connect()
+    con.execute("CREATE VIEW ledger AS SELECT * FROM (VALUES ('c1', 13, 1.0), ('c2', 5, NULL), ('c3', 5, -1.0)) "
+                "AS t(courier_id, settlement_month, courier_reward_sum)")
+    got = sorted(con.execute(sql).fetchall())
+    assert got == [("courier_ledger", "c1", "p", "settlement_month"),
+                   ("courier_ledger", "c2", "p", "not_null:courier_reward_sum"),
+                   ("courier_ledger", "c3", "p", "courier_reward_sum")]
