@@ -70,3 +70,4 @@ def test_late_parents_converge(spark, small_dir):
     for r in out:
         run = f"{r['run_date']} 00:00:00"
         assert r["loaded"] == Snowflake(raw.at(run)).deliveries.rows.count()
+        assert r["pending"] == Snowflake(raw.at(run)).deliveries.pending.count()
