@@ -123,6 +123,8 @@ class TableStore:
         name = F.coalesce(part.cast("string"), F.lit("__null__"))
         touched = sorted(r[0] for r in batch.select(name.alias("p")).distinct().collect())
         if not touched:
+            if cursors:
+                self._commit(self._cursor_rows(cursors))
             return
         current = self._parts(table)
         old = [current[p] for p in touched if p in current]
