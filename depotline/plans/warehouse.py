@@ -110,8 +110,14 @@ class Warehouse:
             cond = cond | (F.col("event_ts") > ts_literal(seen_ts))
         batch = outbox.where(cond)
         staged = st.read("bonussystem_events")
-        if staged is not None and batch.join(staged.select("id"), "id", "left_semi").limit(1).count():
-            raise DuplicateKeyError("outbox events already staged")
+        if staged is not None:
+            # The staged side is read for the batch's id range only, which the
+            # Parquet statistics narrow to a few row groups.
+            lo, hi = batch.agg(F.min("id"), F.max("id")).collect()[0]
+            if lo is not None:
+                scope = staged.select("id").where(F.col("id").between(lo, hi))
+                if batch.join(scope, "id", "left_semi").limit(1).count():
+                    raise DuplicateKeyError("outbox events already staged")
 
         def cursors(written: DataFrame) -> dict:
             got = written.agg(F.max("id").alias("id"), micros_text(F.max("event_ts")).alias("ts")).collect()[0]

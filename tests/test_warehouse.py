@@ -71,3 +71,18 @@ def test_late_parents_converge(spark, small_dir):
         run = f"{r['run_date']} 00:00:00"
         assert r["loaded"] == Snowflake(raw.at(run)).deliveries.rows.count()
         assert r["pending"] == Snowflake(raw.at(run)).deliveries.pending.count()
+
+
+def test_restaging_an_event_fails(spark, small_dir):
+    from depotline.operators.merge import DuplicateKeyError
+
+    root = f"{shared_folder(spark)}/test-warehouse-{uuid.uuid4().hex}"
+    wh = Warehouse(spark, root, fresh=True)
+    raw = RawSources(spark, small_dir)
+    with wh.store.step():
+        wh.stage_events(raw)
+    # A cursor moved back by hand would stage events a second time.
+    wh.store.save_cursor("stg_bonus_events", "-1")
+    with pytest.raises(DuplicateKeyError):
+        with wh.store.step():
+            wh.stage_events(raw)
