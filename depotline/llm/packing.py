@@ -62,8 +62,9 @@ class _Encoder:
         except KeyError:
             if len(known) > _CACHE:
                 known.clear()
-            for w in set(words) - known.keys():
-                known[w] = self.raw(" " + w)
+            for w in words:
+                if w not in known:
+                    known[w] = self.raw(" " + w)
             return self.raw(first) + b"".join([known[w] for w in words])
 
 
