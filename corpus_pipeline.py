@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import decontamination, packing, quality, secrets
+from depotline.llm import decontamination, packing, quality, secrets, setjoin
 from depotline.session import run_folder, ship_package
 
 
@@ -19,6 +19,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality.quality_score(model) >= 0.7)
 
 
+def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that are linked by similar word shingles, keep the one with the smallest id."""
+    ship_package(spark)
+    groups = setjoin.similar_groups(docs, size=5, percent=80)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     ship_package(spark)
@@ -42,6 +50,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality", good_quality),
+    ("similar documents", one_of_similar),
     ("decontamination", without_benchmark),
     ("secrets", without_secrets),
     ("packing", packed),
@@ -51,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``; each one's result is written and read again."""
     folder, docs = run_folder(spark, "corpus-pipeline"), spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    for k, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
+        docs = spark.read.parquet(f"{folder}/{k}")
     return docs

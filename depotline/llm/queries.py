@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.llm import decontamination, links, packing, quality, secrets
+from depotline.llm import decontamination, links, packing, quality, secrets, setjoin, vectors
 from depotline.session import ship_package
 
 
@@ -37,3 +37,13 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenised documents packed into sequences of 1024 tokens."""
     return packing.packing_report(table(spark, source_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return setjoin.similar_groups(table(spark, source_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of embeddings with one label and a cosine of at least 0.98."""
+    return vectors.near_vectors(table(spark, source_dir, "embeddings"))
