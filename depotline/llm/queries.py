@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.llm import decontamination, links, packing, quality, secrets, setjoin, vectors
+from depotline.llm import decontamination, links, packing, quality, repeats, secrets, setjoin, vectors
 from depotline.session import ship_package
 
 
@@ -47,3 +47,8 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and groups of embeddings with one label and a cosine of at least 0.98."""
     return vectors.near_vectors(table(spark, source_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the strings of 100 bytes that also occur earlier."""
+    return repeats.repeats_report(table(spark, source_dir, "documents"))

@@ -169,6 +169,22 @@ def _join_groups(rows: DataFrame, size: int, percent: int) -> DataFrame:
             .sortWithinPartitions("place", "block").mapInArrow(run, "a long, b long"))
 
 
+def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+    """Sets with the smallest id (``place``) that shared signatures reach.
+
+    A few signatures unite most copies of one text; the others are then
+    compared between what is still apart, so large groups of copies stay cheap.
+    """
+    now = distinct.select("id", "doc", "copy", "bands", F.col("id").alias("place"))
+    for start, count in ((1, 6), (7, _BANDS - 6)):
+        signs = now.select("place", F.explode(F.slice("bands", start, count)).alias("sign")).distinct()
+        centre = signs.groupBy("sign").agg(F.min("place").alias("centre"), F.max("place").alias("last")).where("centre != last")
+        links = signs.join(centre, "sign").where("place != centre").select("place", "centre").distinct()
+        found = connected(links, "place", "centre").withColumnRenamed("id", "place")
+        now = now.join(found, "place", "left").withColumn("place", F.coalesce("component", "place")).drop("component")
+    return now.drop("bands")
+
+
 def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85,
                    block: int = 2000) -> DataFrame:
     """One row per document: ``doc``, ``n_shingles`` and ``component_id``.
@@ -183,16 +199,13 @@ def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text",
     described = docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), _describe(size, signature_rows(percent))(text).alias("set"))
     described.select("doc", "copy", "set.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    # Sets that share a signature are neighbours; each is tied to the smallest of them.
-    signs = sets.where("n > 0").select("id", F.explode("bands").alias("sign"))
-    centre = signs.groupBy("sign").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre != last")
-    near = connected(signs.join(centre, "sign").where("id != centre").select("id", "centre").distinct(), "id", "centre")
-    near = near.withColumnRenamed("component", "place")
-    near.join(near.groupBy("place").agg(F.count("*").alias("members")), "place").write.parquet(f"{folder}/near")
+    (sets.where("n > 0").groupBy("id").agg(F.min(F.struct("doc", "copy")).alias("one"), F.first("bands").alias("bands"))
+     .select("id", "one.*", "bands").write.parquet(f"{folder}/distinct"))
+    near = _neighbourhoods(spark.read.parquet(f"{folder}/distinct"))
+    near.join(near.groupBy("place").agg(F.count("*").alias("members")).where("members > 1"), "place").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
-    one = sets.where("n > 0").groupBy("id").agg(F.min(F.struct("doc", "copy")).alias("one")).select("id", "one.*")
     bodies = (docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("body"))
-              .join(near.join(one, "id"), ["doc", "copy"]))
+              .join(near, ["doc", "copy"]))
     # The first set of a place goes to all of its blocks and ties them together.
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -203,7 +216,7 @@ def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text",
     if not large.isEmpty():
         # In places of several blocks, what isn't connected with the first set yet is compared with every block.
         found = connected(links)
-        state = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        state = large.select("id", "place", "blocks").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         main = state.where("id = place").select("place", F.col("component").alias("main"))
         rest = state.join(main, "place").where("component != main").select("id", "place", "blocks")
         rest.write.parquet(f"{folder}/rest")
