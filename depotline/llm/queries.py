@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.llm import decontamination, links, packing, quality, repeats, secrets, setjoin, vectors
+from depotline.llm import decontamination, language, links, packing, quality, repeats, secrets, setjoin, vectors
 from depotline.session import ship_package
 
 
@@ -52,3 +52,8 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents without the strings of 100 bytes that also occur earlier."""
     return repeats.repeats_report(table(spark, source_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a language model trained on most of them."""
+    return language.language_report(table(spark, source_dir, "documents"))
