@@ -177,7 +177,7 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """
     now = distinct.select("id", "doc", "copy", "bands", F.col("id").alias("place"))
     for start, count in ((1, 6), (7, _BANDS - 6)):
-        signs = now.select("place", F.explode(F.slice("bands", start, count)).alias("sign")).distinct()
+        signs = now.select("place", F.explode(F.slice("bands", start, count)).alias("sign")).repartition("sign").distinct()
         centre = signs.groupBy("sign").agg(F.min("place").alias("centre"), F.max("place").alias("last")).where("centre != last")
         links = signs.join(centre, "sign").where("place != centre").select("place", "centre").distinct()
         found = connected(links, "place", "centre").withColumnRenamed("id", "place")
