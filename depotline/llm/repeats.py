@@ -248,7 +248,7 @@ def _cut(length: int):
     return F.arrow_udf(run, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
 
 
-def without_repeats(docs: DataFrame, *, doc: str = "doc_id", text: str = "text", length: int = 100, large: int = 5000) -> DataFrame:
+def without_repeats(docs: DataFrame, *, doc: str = "doc_id", text: str = "text", length: int = 100, large: int = 20_000) -> DataFrame:
     """One row per document: ``doc``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     Removes each byte of a text in UTF-8 that lies in a string of ``length``
