@@ -53,7 +53,7 @@ def copy_order_collections(spark: SparkSession, export_dir: str, as_of: str, roo
                            fresh: bool = False) -> DataFrame:
     """Copy the users, restaurants and orders changed within the look-back
     before ``as_of`` from their exports (``<export_dir>/<collection>``) into
-    the staging tables under ``root``, oldest first, one batch per collection."""
+    the staging tables under ``root``."""
     wh = Warehouse(spark, root, fresh)
     targets = {"users": ("ordersystem_users", staging.USER_FIELDS),
                "restaurants": ("ordersystem_restaurants", staging.RESTAURANT_FIELDS),

@@ -46,7 +46,7 @@ def duplicate_keys(table: str, df: DataFrame) -> DataFrame:
 def repeat_rows(table: str, df: DataFrame) -> DataFrame:
     """Rows and distinct rows (every column, nested values, nulls equal)."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.agg(F.sum("n").cast("bigint").alias("rows"),
+    return per_row.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
                        F.count(F.lit(1)).cast("bigint").alias("distinct_rows")).select(
         F.lit(table).alias("table_name"), "rows", "distinct_rows")
 

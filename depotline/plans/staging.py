@@ -186,16 +186,18 @@ def delivery_window(feed: DataFrame, run_date, days: int = 7) -> DataFrame:
     return latest_fetch(inside, DELIVERY_KEY).drop("fetched_at")
 
 
-def lookback_batch(docs: DataFrame, as_of, days: int = 8, limit: int = 10_000) -> DataFrame:
-    """One staging batch of a document collection as it stood at ``as_of``:
-    per id its latest version stored by then, changed within the look-back,
-    oldest first by (update_ts, _id), at most ``limit`` rows. The limit is
-    the batch size of the scheduled copy; later documents go to later runs."""
+def changed_within(docs: DataFrame, as_of, days: int = 8) -> DataFrame:
+    """Documents of a collection as it stood at ``as_of`` that changed within
+    the look-back: per id its latest version stored by then."""
     at = F.lit(str(as_of)).cast("timestamp_ntz")
     seen = docs.where(F.col("update_ts") <= at)
     current = pick_per_key(seen.where(F.col("_id").isNotNull()), ["_id"], ["update_ts"])
-    recent = current.where(F.col("update_ts") > at - F.make_dt_interval(F.lit(days)))
-    return recent.orderBy("update_ts", "_id").limit(limit)
+    return current.where(F.col("update_ts") > at - F.make_dt_interval(F.lit(days)))
+
+
+def lookback_batch(docs: DataFrame, as_of, days: int = 8, limit: int = 10_000) -> DataFrame:
+    """The ``limit`` oldest of the changed documents, by (update_ts, _id)."""
+    return changed_within(docs, as_of, days).orderBy("update_ts", "_id").limit(limit)
 
 
 # DuckDB statements of staging loads that copy columns unchanged.

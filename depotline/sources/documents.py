@@ -1,15 +1,15 @@
 """Document collections of the order system, read from collection exports.
 
 An export holds one JSON document per line, as a document store's export
-tool writes it. A scheduled copy reads the documents changed within a
-look-back window before its run time, oldest first, up to a batch size.
+tool writes it. A scheduled copy reads all documents changed within a
+look-back window before its run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.plans.staging import lookback_batch
+from depotline.plans.staging import changed_within
 
 # Fields of each collection as the order system stores them.
 COLLECTION_SCHEMAS = {
@@ -30,11 +30,9 @@ def read_export(spark: SparkSession, path: str, collection: str) -> DataFrame:
     return spark.read.options(**JSON_READ_OPTIONS).schema(COLLECTION_SCHEMAS[collection]).json(path)
 
 
-def changed_documents(spark: SparkSession, path: str, collection: str, as_of, days: int = 8,
-                      limit: int = 10_000) -> DataFrame:
-    """The documents a scheduled copy at ``as_of`` takes from an export."""
-    docs = read_export(spark, path, collection)
-    return lookback_batch(docs, as_of, days, limit)
+def changed_documents(spark: SparkSession, path: str, collection: str, as_of, days: int = 8) -> DataFrame:
+    """All documents of an export that changed within the look-back before ``as_of``."""
+    return changed_within(read_export(spark, path, collection), as_of, days)
 
 
 def write_export(df: DataFrame, path: str) -> None:
