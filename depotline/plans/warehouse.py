@@ -19,12 +19,13 @@ failure gives the same tables.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.times import micros_text
-from depotline.operators.merge import DuplicateKeyError, pick_per_key
+from depotline.operators.merge import DuplicateKeyError
 from depotline.plans import dimensions as dims
 from depotline.plans import facts, marts, staging
 from depotline.plans.writes import TableStore
@@ -283,23 +284,23 @@ class Warehouse:
                        cursors={"dds_product_sales": str(last)})
 
     def load_deliveries(self) -> None:
+        """Replace the facts of every delivery fetched since the last run or
+        still waiting by what all of its staged rows give now, so that repeated
+        loads equal one load: a later invalid fetch takes its fact away."""
         st = self.store
-        staged = st.read("deliverysystem_deliveries")
-        if staged is None:
-            return
-        cursor = st.cursor("dds_deliveries")
-        fresh = staged if cursor is None else staged.where(F.col("update_ts") > ts_literal(cursor))
+        records, last = self._new("deliverysystem_deliveries_records", "dds_delivery_batches")
         held = st.read("deliveries_pending")
-        last = fresh.agg(micros_text(F.max("update_ts"))).collect()[0][0]
-        rows = fresh if held is None else fresh.unionByName(held)
-        load = facts.fct_deliveries(rows, st.read("dm_orders"), st.read("dm_couriers"), share=True)
-        pending_keys = load.pending.select(*staging.DELIVERY_KEY)
-        waiting = pick_per_key(rows.join(pending_keys, staging.DELIVERY_KEY, "left_semi"), staging.DELIVERY_KEY,
-                               ["update_ts"])
-        st.write("deliveries_pending", waiting)
+        changed = [rows.select("delivery_id") for rows in (records, held) if rows is not None]
+        if not changed:
+            return
+        ids = reduce(DataFrame.unionByName, changed).where(F.col("delivery_id").isNotNull()).distinct()
+        load = facts.fct_deliveries(st.read_with("deliverysystem_deliveries", ids), st.read("dm_orders"),
+                                    st.read("dm_couriers"), share=True)
         # Kept by delivery month: a batch rewrites only the months it touches.
         st.merge_parts("fct_deliveries", load.rows, ["delivery_id"], F.date_format("delivery_ts", "yyyy-MM"),
-                       ["_update_ts", "order_key", "courier_id"], cursors={"dds_deliveries": _later(cursor, last)})
+                       ["_update_ts", "order_key", "courier_id"], replaced=ids)
+        st.write("deliveries_pending", load.pending.select(*staging.DELIVERY_KEY),
+                 cursors={"dds_delivery_batches": str(last)})
 
     def load_snowflake(self, deliveries_only: bool = False) -> None:
         """Load dimensions, then facts; with ``deliveries_only`` just the

@@ -113,28 +113,61 @@ class TableStore:
         prefix = f"{table}@"
         with self._lock:
             return {n[len(prefix):]: p for (k, n), (_, p) in self._load().items()
-                    if k == "part" and n.startswith(prefix)}
-
-    def merge_parts(self, table: str, batch: DataFrame, keys, part, order, cursors: dict | None = None) -> None:
-        """Upsert ``batch`` into a table kept in parts (such as months), reading
-        and rewriting only the parts the batch touches; the other parts keep
-        their folders. ``part`` is a Column giving a row's part; a key must
-        stay in one part. The last row per key by ``order`` wins."""
+                    if k == "part" and n.startswith(prefix) and p is not None}
+
+    def _parts_with(self, table: str, keys: DataFrame) -> DataFrame:
+        """Names of the parts that hold one of the keys; only the key columns are read."""
+        part = F.regexp_extract("_metadata.file_path", "_part=([^/]+)", 1)
+        held = self.spark.read.parquet(*sorted(self._parts(table).values())).select(*keys.columns, part.alias("part"))
+        return held.join(keys, keys.columns, "left_semi").select("part")
+
+    def read_with(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys; of a table kept in parts, only
+        the parts that hold one are read whole."""
+        parts, rows = self._parts(table), self.read(table)
+        if parts:
+            held = sorted(r[0] for r in self._parts_with(table, keys).distinct().collect())
+            rows = self.spark.read.parquet(*[parts[p] for p in held]) if held else rows.limit(0)
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def merge_parts(self, table: str, batch: DataFrame, keys, part, order, cursors: dict | None = None,
+                    replaced: DataFrame | None = None) -> None:
+        """Upsert ``batch`` into a table kept in parts (such as months).
+
+        ``part`` is a Column giving a row's part. Only the parts that the batch
+        falls into, or that already hold one of its keys, are rewritten, so a
+        row whose part changes moves there. The last row per key by ``order``
+        wins. ``replaced`` lists keys whose stored rows go first, whether the
+        batch brings new ones or not; it must cover the batch's keys.
+        """
         name = F.coalesce(part.cast("string"), F.lit("__null__"))
-        touched = sorted(r[0] for r in batch.select(name.alias("p")).distinct().collect())
+        current = self._parts(table)
+        into = batch.select(name.alias("part"))
+        if current:
+            into = into.unionByName(self._parts_with(table, batch.select(*keys) if replaced is None else replaced))
+        touched = sorted(r[0] for r in into.distinct().collect())
         if not touched:
-            if cursors:
+            if self.version(table):
                 self._commit(self._cursor_rows(cursors))
+            else:
+                self.write(table, batch, cursors=cursors)
             return
-        current = self._parts(table)
         old = [current[p] for p in touched if p in current]
-        rows = batch if not old else self.spark.read.parquet(*old).unionByName(batch)
+        rows = batch
+        if old:
+            stored = self.spark.read.parquet(*old)
+            rows = (stored if replaced is None else stored.join(replaced, keys, "left_anti")).unionByName(batch)
         merged = pick_per_key(rows, keys, order)
         v = self.version(table) + 1
         folder = self._folder(table, "v", v)
         merged.withColumn("_part", name).write.partitionBy("_part").parquet(folder)
-        self._commit([("table", table, v, "parts")]
-                     + [("part", f"{table}@{p}", v, f"{folder}/_part={p}") for p in touched]
+        written = {r[0] for r in self.spark.read.schema("_part string").parquet(folder).distinct().collect()}
+        kind = "parts"
+        if not written and not set(current) - set(touched):
+            kind = self._folder(table, "v", v)  # no row is left: an empty table keeps the columns
+            merged.limit(0).write.parquet(kind)
+        self._commit([("table", table, v, kind)]
+                     + [("part", f"{table}@{p}", v, f"{folder}/_part={p}" if p in written else None) for p in touched]
                      + self._cursor_rows(cursors))
 
     def _cursor_rows(self, cursors: dict | None) -> list:
