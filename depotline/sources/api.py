@@ -60,6 +60,8 @@ def _decimal(value):
 
 
 class PageRange(InputPartition):
+    """Records from offset ``first`` up to ``last``, exclusive."""
+
     def __init__(self, first: int, last: int):
         super().__init__((first, last))
         self.first = first
@@ -72,39 +74,41 @@ class PagedApiReader(DataSourceReader):
         self.options = options
         self.limit = int(options.get("limit", PAGE_SIZE))
 
-    def _size(self, page: int) -> int:
-        return len(_fetcher(self.options)(self.options, _params(self.options, page * self.limit, self.limit)))
+    def _page(self, offset: int, limit: int) -> list[dict]:
+        return _fetcher(self.options)(self.options, _params(self.options, offset, limit))
 
-    def _page_count(self) -> int:
-        """Pages up to the first short or empty one, found in O(log n) requests."""
-        if self._size(0) < self.limit:
-            return 1
+    def _page_count(self, size: int) -> int:
+        """Pages of ``size`` records up to the first empty one, found in O(log n) requests."""
         hi = 1
-        while self._size(hi) == self.limit:
+        while self._page(hi * size, self.limit):
             hi *= 2
-        lo = hi // 2  # page lo is full, page hi is not
+        lo = hi // 2  # page lo holds records, page hi doesn't
         while hi - lo > 1:
             mid = (lo + hi) // 2
-            if self._size(mid) == self.limit:
+            if self._page(mid * size, self.limit):
                 lo = mid
             else:
                 hi = mid
-        return hi + 1
+        return hi
 
     def partitions(self):
-        pages = self._page_count()
-        per_task = int(self.options.get("pages_per_task", "20"))
-        return [PageRange(p, min(p + per_task, pages)) for p in range(0, pages, per_task)]
+        # A service may return fewer records at a time than it is asked for.
+        size = len(self._page(0, self.limit))
+        if not size:
+            return [PageRange(0, 0)]
+        end, step = self._page_count(size) * size, int(self.options.get("pages_per_task", "20")) * size
+        return [PageRange(at, min(at + step, end)) for at in range(0, end, step)]
 
     def read(self, partition: PageRange):
-        fetch = _fetcher(self.options)
         fields = [(f.name, f.dataType.typeName() == "decimal") for f in self.schema.fields]
-        for page in range(partition.first, partition.last):
-            records = fetch(self.options, _params(self.options, page * self.limit, self.limit))
+        at = partition.first
+        while at < partition.last:
+            records = self._page(at, min(self.limit, partition.last - at))
+            if not records:
+                break
             for rec in records:
                 yield tuple(_decimal(rec.get(n)) if dec else rec.get(n) for n, dec in fields)
-            if len(records) < self.limit:
-                break
+            at += len(records)
 
 
 class PagedApiSource(DataSource):

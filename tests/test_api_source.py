@@ -16,6 +16,15 @@ def test_ranges_cover_feed(size):
     assert ids == [f"id{i:05d}" for i in range(size)]
 
 
+@pytest.mark.parametrize("size", [0, 29, 30, 31, 1000])
+def test_short_pages_are_not_the_end(size):
+    import helpers
+    helpers.short_pages = lambda o, params: helpers.fake_pages(o, {**params, "limit": min(30, params["limit"])})
+    reader = PagedApiReader(SCHEMA, {"fetcher": "helpers:short_pages", "size": str(size), "pages_per_task": "3"})
+    ids = [row[0] for part in reader.partitions() for row in reader.read(part)]
+    assert ids == [f"id{i:05d}" for i in range(size)]
+
+
 def test_few_requests():
     calls = []
 
