@@ -109,8 +109,8 @@ def delivery_duration_by_courier_month(spark: SparkSession, source_dir: str) ->
 
 def deliveries_courier_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivery with the courier name valid when it was delivered."""
-    sf = Snowflake(_raw(spark, source_dir))
-    return reports.deliveries_courier_asof(sf.raw.table("delivery_feed"), sf.couriers.rows)
+    raw = _raw(spark, source_dir)
+    return reports.deliveries_courier_asof(raw.table("delivery_feed"), dm_couriers_compacted(raw.table("courier_feed")))
 
 
 def courier_renames(spark: SparkSession, source_dir: str) -> DataFrame:

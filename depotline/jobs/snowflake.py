@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.operators.history import current_versions, scd2_merge
+from depotline.functions.times import open_end
+from depotline.operators.history import scd2_merge
 from depotline.operators.keys import surrogate_key
 from depotline.plans import dimensions as dims
 from depotline.plans import facts
@@ -147,5 +148,4 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def closed_courier_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closed versions of the courier history (those with a successor)."""
     versions = _snowflake(spark, source_dir).couriers.rows
-    return versions.join(current_versions(versions).select("courier_id", "active_from"),
-                         ["courier_id", "active_from"], "left_anti").select(*versions.columns)
+    return versions.where(F.col("active_to") != open_end())

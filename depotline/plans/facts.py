@@ -57,9 +57,11 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
         shared_folder(events.sparkSession)
         grouped = grouped.checkpoint(eager=True)
     unreadable = grouped.where(~F.col("_readable")).select(F.col("event_id").alias("id"), "event_ts").distinct()
-    grouped = grouped.where(F.col("_readable") & F.col("position").isNotNull())
-    ready = grouped.where("_group_resolved")
-    pending = grouped.where(~F.col("_group_resolved"))
+    # An event without lines has no product to wait for, only its order.
+    has_lines = F.col("position").isNotNull()
+    grouped = grouped.where("_readable")
+    ready = grouped.where(has_lines & F.col("_group_resolved"))
+    pending = grouped.where(F.when(has_lines, ~F.col("_group_resolved")).otherwise(~F.col("_found_order")))
     bad = F.lit(False)
     for c in LINE_VALUES:
         bad = bad | F.col(c).isNull() | (F.col(c) < 0)
@@ -80,10 +82,11 @@ def pending_event_reasons(pending: DataFrame) -> DataFrame:
     per_event = pending.groupBy("event_id").agg(
         F.first("order_id").alias("order_id"),
         F.bool_or(~F.col("_found_order")).alias("no_order"),
+        F.bool_or(F.col("position").isNotNull() & ~F.col("_found_product")).alias("no_product"),
         F.count_distinct(F.when(~F.col("_found_product"), F.col("product_id"))).alias("missing_products"),
     )
     reason = F.concat_ws(",", F.filter(F.array(F.when(F.col("no_order"), F.lit("order")),
-                                               F.when(F.col("missing_products") > 0, F.lit("product"))),
+                                               F.when(F.col("no_product"), F.lit("product"))),
                                        lambda x: x.isNotNull()))
     return per_event.select("event_id", "order_id", reason.alias("reason"),
                             F.col("missing_products").cast("int").alias("missing_products"))

@@ -3,6 +3,9 @@ history, delivery timing and event streams."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -193,26 +196,20 @@ def delivery_order_gaps(order_docs: DataFrame, delivery_feed: DataFrame) -> Data
     return undelivered.unionByName(found)
 
 
-def late_events(outbox: DataFrame, blocks: int | None = None) -> DataFrame:
+def late_events(outbox: DataFrame, blocks: int = 2000) -> DataFrame:
     """Events committed after a later business time: for each event, the
     greatest event_ts of all events with a smaller id, if it is later.
 
-    The running maximum is computed in id blocks: one aggregate gives each
-    block's maximum, a small prefix over the blocks gives what precedes each
-    block, and a window inside each block finishes the job. No step holds
-    more than one block.
+    The running maximum is computed in blocks of ids, cut at quantiles so that
+    each holds about as many events: one aggregate gives each block's maximum,
+    a prefix over the ``blocks`` rows what precedes each block, and a window
+    inside each block finishes the job.
     """
     ev = outbox.select("id", "event_type", "event_ts").where(F.col("id").isNotNull())
-    if blocks is None:
-        # Several blocks per input partition: each block stays a fraction of
-        # a partition, and the prefix over blocks stays a few thousand rows.
-        blocks = max(64, 4 * ev.rdd.getNumPartitions())
-    bounds = ev.agg(F.min("id"), F.max("id")).collect()[0]
-    if bounds[0] is None:
-        return ev.select("id", "event_type", "event_ts", F.lit(None).cast("bigint").alias("lateness_us")).limit(0)
-    lo, hi = bounds
-    width = max(1, (hi - lo) // blocks + 1)
-    ev = ev.withColumn("block", F.expr(f"(id - {int(lo)}) div {int(width)}"))
+    cuts = ev.approxQuantile("id", [k / blocks for k in range(1, blocks)], 0.5 / blocks)
+    splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
+    ev = Bucketizer(splits=splits, inputCol="at", outputCol="block").transform(
+        ev.withColumn("at", F.col("id").cast("double"))).drop("at")
     block_max = ev.groupBy("block").agg(F.max("event_ts").alias("bmax"))
     w_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", F.max("bmax").over(w_blocks).alias("before"))

@@ -1,8 +1,7 @@
-"""Approximate and frequent-pattern summaries of orders and deliveries."""
+"""Approximate summaries and item pairs of orders and deliveries."""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +23,10 @@ def approx_distinct_customers(order_docs: DataFrame) -> DataFrame:
     """Distinct customers per restaurant and month of closed orders.
 
     Large groups keep a HyperLogLog estimate; groups whose estimate is small
-    are recounted exactly, over their own rows only.
+    are recounted exactly, over their own rows only. Orders without a customer
+    count none, but keep their restaurant and month in the result.
     """
-    closed = closed_orders(order_docs).where(F.col("user_id").isNotNull()).select(
+    closed = closed_orders(order_docs).select(
         "restaurant_id", month_start(F.col("order_ts")).alias("month_start"), "user_id")
     keys = ["restaurant_id", "month_start"]
     est = closed.groupBy(*keys).agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("estimate"))
@@ -66,22 +66,16 @@ def top_products(order_docs: DataFrame, n: int = 20) -> DataFrame:
 def basket_pairs(order_docs: DataFrame, min_orders: int = 5) -> DataFrame:
     """Item pairs held together by at least ``min_orders`` closed orders.
 
-    Spark's FP-growth mines the frequent itemsets; only items that are
-    themselves frequent enter its trees, so rare items never form pairs.
+    The pairs are made inside each order from its sorted distinct items, and
+    counted on the map side before they are shuffled.
     """
     baskets = latest_orders(order_docs).where(F.col("final_status") == "CLOSED").select(
-        F.array_distinct(F.filter(F.transform("order_items", lambda x: x["id"]), lambda x: x.isNotNull()))
-        .alias("items")).where(F.size("items") > 0)
-    total = baskets.count()
-    if total == 0:
-        return baskets.select(F.lit("").alias("product_a"), F.lit("").alias("product_b"),
-                              F.lit(0).cast("bigint").alias("orders")).limit(0)
-    support = max(min_orders - 0.5, 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.where((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    sorted_items = F.array_sort("items")
-    return pairs.select(sorted_items[0].alias("product_a"), sorted_items[1].alias("product_b"),
-                        F.col("freq").cast("bigint").alias("orders"))
+        F.array_sort(F.array_distinct(F.filter(F.transform("order_items", lambda x: x["id"]), lambda x: x.isNotNull())))
+        .alias("items"))
+    first = baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(
+        F.col("orders") >= min_orders)
 
 
 # DuckDB statements: the exact pair counts and item totals the summaries above
@@ -117,5 +111,5 @@ WITH latest AS (
                  FROM order_docs WHERE _id IS NOT NULL) WHERE rn = 1)
 SELECT restaurant.id AS restaurant_id, CAST(date_trunc('month', date) AS DATE) AS month_start,
        count(DISTINCT "user".id) AS customers_estimate
-FROM latest WHERE final_status = 'CLOSED' AND "user".id IS NOT NULL GROUP BY ALL
+FROM latest WHERE final_status = 'CLOSED' GROUP BY ALL
 """

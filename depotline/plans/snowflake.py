@@ -258,6 +258,10 @@ SELECT event_id, any_value(order_id) AS order_id,
 FROM typed_lines WHERE event_id IN (SELECT event_id FROM readable)
 GROUP BY event_id
 HAVING NOT bool_and(coalesce(order_known, false)) OR NOT bool_and(coalesce(product_known, false))
+UNION ALL
+SELECT event_id, order_id, 'order', 0 FROM transaction_heads
+WHERE has_order AND has_lines AND json_array_length(ev, '$.product_payments') = 0
+  AND (order_id IN (SELECT order_key FROM dm_orders)) IS NOT TRUE
 """
 
 COMPACTED_COURIERS_SQL = SNOWFLAKE_SQL + r"""

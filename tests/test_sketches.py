@@ -14,7 +14,7 @@ def test_distinct_customers_within_bounds(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     est = rj.approx_distinct_customers(spark, folder)
     closed = orders.closed_orders(spark.read.parquet(os.path.join(folder, "order_docs.parquet")))
-    exact = closed.where(F.col("user_id").isNotNull()).groupBy(
+    exact = closed.groupBy(
         "restaurant_id", F.trunc(F.to_date("order_ts"), "month").alias("month_start")).agg(
         F.count_distinct("user_id").alias("exact"))
     j = est.join(exact, [est["restaurant_id"].eqNullSafe(exact["restaurant_id"]),
