@@ -1,4 +1,8 @@
-"""Mart jobs: courier ledger, restaurant settlement and what derives from them."""
+"""Mart jobs: courier ledger, restaurant settlement and what derives from them.
+
+Jobs that write take the ``root`` of the tables they keep from run to run;
+without it they write to a fresh run folder.
+"""
 
 from __future__ import annotations
 
@@ -14,48 +18,50 @@ def _snowflake(spark: SparkSession, source_dir: str) -> Snowflake:
     return Snowflake(RawSources(spark, source_dir))
 
 
-def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_ledger(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly courier ledger as originally coded, checked and upserted into
-    the ledger table of a fresh run folder; returns the table."""
+    the ledger table; returns the table."""
     sf = _snowflake(spark, source_dir)
     return upsert_table(spark, "dm_courier_ledger", sf.courier_ledger(), marts.LEDGER_KEY,
-                        rules=marts.ledger_rules())
+                        rules=marts.ledger_rules(), root=root)
 
 
-def courier_ledger_spec(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_ledger_spec(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly courier ledger by the documented per-delivery rules, checked and written."""
     sf = _snowflake(spark, source_dir)
     return upsert_table(spark, "dm_courier_ledger_spec", sf.courier_ledger_spec(), marts.LEDGER_KEY,
-                        rules=marts.ledger_rules())
+                        rules=marts.ledger_rules(), root=root)
 
 
-def courier_payout_run(spark: SparkSession, source_dir: str, run_date: str = "2024-06-15") -> DataFrame:
+def courier_payout_run(spark: SparkSession, source_dir: str, run_date: str = "2024-06-15",
+                       root: str | None = None) -> DataFrame:
     """Payouts due on ``run_date``: last month's documented ledger rows, paid on
     the 10th; written to the run month's folder, replacing an earlier run."""
     sf = _snowflake(spark, source_dir)
     payouts = marts.courier_payouts(sf.courier_ledger_spec(), run_date)
-    return replace_period(spark, "courier_payouts", payouts, run_date)
+    return replace_period(spark, "courier_payouts", payouts, run_date, root)
 
 
-def restaurant_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+def restaurant_settlement(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Daily restaurant settlement as originally coded, checked and upserted."""
     sf = _snowflake(spark, source_dir)
     return upsert_table(spark, "dm_settlement_report", sf.restaurant_settlement(),
-                        ["restaurant_id", "settlement_date"], rules=marts.settlement_rules())
+                        ["restaurant_id", "settlement_date"], rules=marts.settlement_rules(), root=root)
 
 
-def restaurant_settlement_spec(spark: SparkSession, source_dir: str) -> DataFrame:
+def restaurant_settlement_spec(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly restaurant settlement with a true count of distinct orders."""
     sf = _snowflake(spark, source_dir)
     return upsert_table(spark, "dm_settlement_monthly", sf.restaurant_settlement_spec(),
-                        ["restaurant_id", "settlement_year", "settlement_month"])
+                        ["restaurant_id", "settlement_year", "settlement_month"], root=root)
 
 
-def restaurant_payout_run(spark: SparkSession, source_dir: str, run_date: str = "2024-06-03") -> DataFrame:
+def restaurant_payout_run(spark: SparkSession, source_dir: str, run_date: str = "2024-06-03",
+                          root: str | None = None) -> DataFrame:
     """Settlement statements due on ``run_date``: last month's rows."""
     sf = _snowflake(spark, source_dir)
     rows = marts.restaurant_payouts(sf.restaurant_settlement_spec(), run_date)
-    return replace_period(spark, "restaurant_payouts", rows, run_date)
+    return replace_period(spark, "restaurant_payouts", rows, run_date, root)
 
 
 def ledger_code_vs_spec(spark: SparkSession, source_dir: str) -> DataFrame:

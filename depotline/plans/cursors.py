@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.times import FIRST_CURSOR_TIME, micros_text
+from depotline.operators.merge import pick_per_key
 
 
 def max_id_cursor(df: DataFrame, column: str = "id", default: int = -1) -> DataFrame:
@@ -32,3 +33,9 @@ def next_cursors(outbox: DataFrame, courier_feed: DataFrame, restaurant_feed: Da
         row = df.select(F.lit(key).alias("workflow_key"), "cursor")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def later_cursors(saved: DataFrame, new: DataFrame) -> DataFrame:
+    """The greater cursor of each workflow: ids compare as numbers, times as text."""
+    both = saved.unionByName(new).withColumn("_id", F.coalesce(F.col("cursor").try_cast("bigint"), F.lit(0)))
+    return pick_per_key(both, ["workflow_key"], ["_id", "cursor"]).drop("_id")

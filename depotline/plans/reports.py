@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from depotline.functions.times import micros_text, minutes_between, month_start, open_end, parse_api_time
 from depotline.operators.merge import pick_per_key
-from depotline.plans.events import payment_lines, with_payload
+from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable
 from depotline.plans.orders import latest_orders
 from depotline.plans.staging import latest_fetch
 
@@ -268,18 +268,18 @@ def payment_reconcile(order_docs: DataFrame, outbox: DataFrame) -> DataFrame:
     finished = latest.where(F.col("final_status").isin("CLOSED", "CANCELLED")).select(
         F.col("_id").alias("order_key"), F.col("cost").alias("doc_cost"),
         F.col("bonus_payment").alias("doc_bonus_payment"), F.lit(True).alias("_finished"))
-    tx = with_payload(outbox.where(F.col("event_type") == "bonus_transaction")).where(
-        F.col("payload").isNotNull() & F.col("payload")["order_id"].isNotNull())
-    lines = F.coalesce(F.from_json(F.col("payload")["product_payments"], "array<map<string,string>>"), F.array())
+    tx = parsed_transactions(outbox)
+    readable = transaction_readable(F.col("payload"), F.col("lines")) & F.col("payload")["order_id"].isNotNull()
+    lines = F.col("lines")
     zero = F.lit(0).cast("decimal(29,5)")
 
     def total(field):
         return F.aggregate(lines, zero, lambda acc, m: (acc + F.coalesce(
             m[field].try_cast("decimal(19,5)"), F.lit(0))).cast("decimal(29,5)"))
 
-    sums = tx.select("id", F.col("payload")["order_id"].alias("order_key"),
-                     total("product_cost").alias("event_cost"), total("bonus_payment").alias("event_bonus_payment"))
-    events = pick_per_key(sums, ["order_key"], ["id"]).drop("id").withColumn("_event", F.lit(True))
+    sums = tx.select("id", F.col("payload")["order_id"].alias("order_key"), total("product_cost").alias("event_cost"),
+                     total("bonus_payment").alias("event_bonus_payment"), readable.alias("_event")).where("_event")
+    events = pick_per_key(sums, ["order_key"], ["id"]).drop("id")
     known = latest.select(F.col("_id").alias("order_key"), F.lit(True).alias("_exists"))
     j = finished.join(events, "order_key", "full_outer").join(known, "order_key", "left")
     issue = (F.when(F.col("_finished") & F.col("_event").isNull(), F.lit("no_event"))
@@ -471,7 +471,13 @@ WITH latest AS (SELECT * FROM order_docs WHERE _id IS NOT NULL
 fin AS (SELECT _id AS order_key, cost AS doc_cost, bonus_payment AS doc_bonus_payment FROM latest
         WHERE final_status IN ('CLOSED', 'CANCELLED')),
 tx AS (SELECT id, json_extract_string(event_value, '$.order_id') AS order_key, event_value AS ev FROM bonus_outbox
-       WHERE event_type = 'bonus_transaction' AND CASE WHEN json_valid(event_value) THEN json_type(event_value) = 'OBJECT' ELSE false END
+       WHERE event_type = 'bonus_transaction' AND CASE WHEN json_valid(event_value) THEN
+           coalesce(json_type(event_value, '$.product_payments') = 'ARRAY', false)
+           AND coalesce(list_bool_and(list_transform(
+             range(CAST(json_array_length(event_value, '$.product_payments') AS BIGINT)),
+             lambda i: list_has_all(json_keys(json_extract(event_value, '$.product_payments[' || i || ']')),
+                               ['product_id', 'product_name', 'price', 'quantity', 'product_cost', 'bonus_payment',
+                                'bonus_grant']))), true) ELSE false END
          AND json_extract_string(event_value, '$.order_id') IS NOT NULL),
 last_tx AS (SELECT * FROM tx QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY id DESC) = 1),
 lines AS (SELECT order_key, json_extract(ev, '$.product_payments[' || i || ']') AS line

@@ -138,5 +138,7 @@ def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max
 
     drain(feed, store, "deliveries", apply, checkpoint)
     with store.step():
-        load(None, raw)
+        # A source without any delivery still gives an empty table.
+        empty = raw.table("delivery_feed").limit(0) if store.read("deliverysystem_deliveries") is None else None
+        load(empty, raw)
     return facts.public(store.read("fct_deliveries"))
