@@ -57,10 +57,6 @@ def band_share(rate_sum: Column, rate_count: Column) -> Column:
     return _band_choice(rate_sum, rate_count, lambda b: dec(b[2]))
 
 
-def band_minimum(rate_sum: Column, rate_count: Column) -> Column:
-    return _band_choice(rate_sum, rate_count, lambda b: dec(b[3]))
-
-
 def mean_rate(rate_sum: Column, rate_count: Column) -> Column:
     """Mean rating rounded to 5 places from exact integer sums."""
     return F.try_divide(rate_sum.cast("decimal(18,0)"), rate_count.cast("decimal(18,0)")).cast(

@@ -10,7 +10,6 @@ from depotline.operators.merge import (append_rows, insert_if_absent, key_is_com
 from depotline.plans import cancellation, events, orders, reports, sketches, staging
 from depotline.plans.dimensions import dm_couriers_compacted
 from depotline.plans.facts import delivery_violations
-from depotline.plans.snowflake import Snowflake
 from depotline.session import run_folder
 from depotline.sources.tables import SOURCE_TABLES, RawSources
 

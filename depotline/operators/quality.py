@@ -14,10 +14,6 @@ class ConstraintViolation(ValueError):
     """A table breaks one of its declared rules."""
 
 
-def not_null_rules(columns) -> dict[str, Column]:
-    return {f"not_null:{c}": F.col(c).isNotNull() for c in columns}
-
-
 def failed_rules(rules: dict[str, Column]) -> Column:
     """Array of the names of the rules a row breaks."""
     return F.filter(
@@ -63,18 +59,6 @@ def violation_in(exc: BaseException) -> ConstraintViolation | None:
     return ConstraintViolation(text[start:].split("\n")[0].split(" SQLSTATE")[0].strip())
 
 
-def check_unique(df: DataFrame, keys, table: str) -> None:
-    if df.groupBy(*keys).count().where("count > 1").limit(1).count():
-        raise ConstraintViolation(f"{table}: repeated key {keys}")
-
-
-def missing_parents(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-null reference has no parent."""
-    parents = parent.select(F.col(key).alias("_parent_key")).distinct()
-    return (child.where(F.col(column).isNotNull())
-            .join(parents, F.col(column) == F.col("_parent_key"), "left_anti"))
-
-
 def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
     """Shape rows to a table's schema: cast every column to its type (a value
     that does not convert becomes null), add columns the rows lack with their

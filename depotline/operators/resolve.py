@@ -59,10 +59,6 @@ def flag_references(child: DataFrame, lookups: list[Lookup]) -> DataFrame:
     return out.withColumn("_missing", missing)
 
 
-def drop_flags(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_found_") or c == "_missing"])
-
-
 def is_resolved() -> Column:
     return F.size("_missing") == 0
 

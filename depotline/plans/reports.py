@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from depotline.functions.times import micros_text, minutes_between, month_start, open_end, parse_api_time
 from depotline.operators.merge import pick_per_key
-from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable
+from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable, with_payload
 from depotline.plans.orders import latest_orders
 from depotline.plans.staging import latest_fetch
 
