@@ -76,7 +76,7 @@ def _file(length: int):
     def run(batches):
         for batch in batches:
             ids, parts = np.asarray(batch.column(0)), []
-            for i, _, data, offs in texts(batch.column(1)):
+            for i, _, data, offs in texts(batch.column(1), 1 << 16):
                 text, start, count, file, content, twice = stretches(data, offs, length)
                 parts.append((file.view(np.int64), content.view(np.int64), ids[i + text], start << 8 | count, twice))
             cols = [np.concatenate(x) for x in zip(*parts)]
@@ -90,6 +90,21 @@ def _file(length: int):
     return run
 
 
+def _ranked(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of their keys, which have so many bits, and each one's rank; equal keys share it."""
+    n = len(key)
+    low = n.bit_length()
+    if bits + low < 64:  # sorting numbers that hold their position is several times faster than sorting positions
+        both = np.sort(key << low | np.arange(n))
+        order, key = both & ((1 << low) - 1), both >> low
+    else:
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+    rank = np.empty(n, np.int64)
+    rank[order] = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]))
+    return order, rank
+
+
 class RunIndex:
     """Run-compressed Burrows-Wheeler transform of some short strings, with their match lengths."""
 
@@ -100,19 +115,20 @@ class RunIndex:
         n = len(self.data)
         left = np.repeat(self.begins + size, size) - np.arange(n)
         self.left = left
-        # Order the suffixes by their first 8, 16, 32 ... bytes; a string's end sorts first.
-        key = _eights(self.data)
-        beyond = U64(8) * (8 - np.clip(left, 1, 8)).astype(U64)
-        key = key >> beyond << beyond
-        rank = np.unique(key, return_inverse=True)[1] * 9 + np.minimum(left, 8)
-        known = 8
+        # Order the suffixes by their first 4, 8, 16 ... bytes; a string's end sorts first.
+        padded = np.concatenate([self.data.astype(np.int64) + 1, np.zeros(3, np.int64)])
+        key = np.zeros(n, np.int64)
+        for k in range(4):
+            key = key << 9 | np.where(left > k, padded[k: n + k], 0)
+        self.suffixes, rank = _ranked(key, 36)
+        known = 4
         while known < size.max():
             after = np.zeros(n, np.int64)
             far = np.flatnonzero(left > known)
             after[far] = rank[far + known] + 1
-            rank = np.unique(rank * (int(rank.max()) + 2) + after, return_inverse=True)[1]
+            bits = n.bit_length()
+            self.suffixes, rank = _ranked(rank << bits | after, 2 * bits)
             known *= 2
-        self.suffixes = np.argsort(rank, kind="stable")
         before = self.suffixes - 1
         last = np.where(np.isin(self.suffixes, self.begins), -1 - np.arange(n), self.data[before].astype(np.int64))
         #: Where the transform's runs begin; equal letters inside a run lead to neighbours again.
@@ -127,9 +143,9 @@ class RunIndex:
         eight = _eights(self.data)
         while len(going):
             x = eight[np.minimum(a[going] + found[going], n - 1)] ^ eight[np.minimum(b[going] + found[going], n - 1)]
-            same = np.full(len(going), 8)
+            same = np.zeros(len(going), np.int64)
             for k in range(8):
-                same = np.where((same == 8) & ((x >> U64(56 - 8 * k)) & U64(255) != 0), k, same)
+                same += x < U64(1 << 8 * k)
             found[going] += same
             going = going[(same == 8) & (found[going] < most[going])]
         found = np.minimum(found, most)
@@ -150,14 +166,12 @@ class RunIndex:
         kind = np.cumsum(self.matches()[self.suffixes] < length)
         here = is_window[self.suffixes]
         kind, where = kind[here], self.suffixes[here]
-        order = np.lexsort((where, kind))
-        kind, where = kind[order], where[order]
         first = np.zeros(len(self.data), bool)
-        first[where[np.concatenate([[True], kind[1:] != kind[:-1]])]] = True
+        first[np.minimum.reduceat(where, np.flatnonzero(np.concatenate([[True], kind[1:] != kind[:-1]])))] = True
         return first[at]
 
 
-def _settle(length: int, limit: int = 1 << 20):
+def _settle(length: int, limit: int = 1 << 15):
     """First windows among the strings of each file, as spans of windows that stay."""
     def solve(rows: list[tuple]) -> pa.RecordBatch:
         rows.sort(key=lambda r: (r[0], r[1], r[2] >> 8))
