@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
@@ -29,48 +28,17 @@ from depotline.session import run_folder
 
 #: How byte_bpe_50k cuts a text before it merges bytes.
 _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space beside a space: such a text isn't cut at its spaces.
-_WIDE = re.compile(r"\s |\s\Z| \s|\A\s")
-_CACHE = 400_000
-
-
-class _Encoder:
-    """Token ids of texts as little-endian 32-bit numbers; keeps the ids of words it has seen.
-
-    A token never spans a single space from left to right, so a text can be cut
-    before each one and its words looked up.
-    """
-
-    def __init__(self, ranks: str):
-        import tiktoken
-
-        with open(ranks, "rb") as lines:
-            table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=_CUT, mergeable_ranks=table, special_tokens={})
-        self.known: dict[str, bytes] = {}
-
-    def raw(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if _WIDE.search(text):
-            return self.raw(text)
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self.raw(first) + b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _CACHE:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self.raw(" " + w)
-            return self.raw(first) + b"".join([known[w] for w in words])
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: str) -> _Encoder:
-    return _Encoder(ranks)
+def _encoder(ranks: str):
+    """Token ids of a text as little-endian 32-bit numbers."""
+    import tiktoken
+
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("bytes", pat_str=_CUT, mergeable_ranks=table, special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks: str, *, doc: str = "doc_id", text: str = "text", length: int = 1024,
