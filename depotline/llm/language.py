@@ -115,13 +115,11 @@ def descend(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, group: np.n
     """One gradient step of the logistic loss; a row moves by the mean over the tokens that select it."""
     slope = np.exp(_log_classes(weights, bias, rows))
     slope[np.arange(len(group)), group] -= 1
+    flat, across = weights.reshape(-1), np.arange(_CLASSES)
     for r in rows:
-        order = np.argsort(r, kind="stable")
-        own = r[order]
-        begins = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-        often = np.diff([*begins, len(own)])
         # Rows seen once in a while take smaller steps than their mean asks for.
-        weights[own[begins]] -= rate * np.add.reduceat(slope[order], begins, axis=0) / (often + 4)[:, None]
+        step = (rate / (np.bincount(r, minlength=len(weights))[r] + 4)).astype(np.float32)
+        np.subtract.at(flat, (r[:, None] * _CLASSES + across).ravel(), (slope * step[:, None]).ravel())
 
 
 def train(docs: DataFrame, text: str, vocabulary: Vocabulary, rounds: int = 2, rate: float = 0.5) -> np.ndarray:
