@@ -105,15 +105,28 @@ def frequent(counts: DataFrame, most: int) -> Vocabulary:
     return Vocabulary(total.n, total.v, word.view(U64)[order], n[order], group[order])
 
 
-def _log_classes(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    z = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + bias
+def _strengths(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithms of the classes' odds, of which the greatest is 0."""
+    z = weights[rows[0]]
+    z += weights[rows[1]]
+    z += weights[rows[2]]
+    z += bias
     z -= z.max(1, keepdims=True)
-    return z - np.log(np.exp(z).sum(1, keepdims=True))
+    return z
+
+
+def _log_classes(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Log probability of each token's class."""
+    z = _strengths(weights, bias, rows)
+    own = z[np.arange(len(group)), group]
+    return own - np.log(np.exp(z, out=z).sum(1))
 
 
 def descend(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray, group: np.ndarray, rate: float) -> None:
     """One gradient step of the logistic loss; a row moves by the mean over the tokens that select it."""
-    slope = np.exp(_log_classes(weights, bias, rows))
+    slope = _strengths(weights, bias, rows)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(1, keepdims=True)
     slope[np.arange(len(group)), group] -= 1
     flat, across = weights.reshape(-1), np.arange(_CLASSES)
     for r in rows:
@@ -158,8 +171,8 @@ def _frequent_part(text: str, vocabulary, weights) -> Column:
             t = Tokens(data, offs)
             known, at = v.find(t.hash)
             group, rows = v.classes(t.hash), t.features()
-            log = np.concatenate([_log_classes(weights.value, v.bias, rows[:, i: i + _BATCH])[
-                np.arange(len(group[i: i + _BATCH])), group[i: i + _BATCH]] for i in range(0, len(group), _BATCH)]).astype(float)
+            log = np.concatenate([_log_classes(
+                weights.value, v.bias, rows[:, i: i + _BATCH], group[i: i + _BATCH]) for i in range(0, len(group), _BATCH)]).astype(float)
             count = np.where(known, v.count[at] if len(v.count) else 0, 0)
             log += np.where(known, np.log(np.maximum(count, 1) / np.maximum(v.mass[group], 1)), -np.log(v.rare))
             n = len(offs) - 1
