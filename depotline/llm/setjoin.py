@@ -199,13 +199,17 @@ def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text",
     described = docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), _describe(size, signature_rows(percent))(text).alias("set"))
     described.select("doc", "copy", "set.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    (sets.where("n > 0").groupBy("id").agg(F.min(F.struct("doc", "copy")).alias("one"), F.first("bands").alias("bands"))
-     .select("id", "one.*", "bands").write.parquet(f"{folder}/distinct"))
+    # A row with an id stands for its set if there is one.
+    one = F.min(F.struct(F.isnull("doc").alias("unnamed"), "doc", "copy")).alias("one")
+    (sets.where("n > 0").groupBy("id").agg(one, F.first("bands").alias("bands"))
+     .select("id", "one.doc", "one.copy", "bands").write.parquet(f"{folder}/distinct"))
     near = _neighbourhoods(spark.read.parquet(f"{folder}/distinct"))
     near.join(near.groupBy("place").agg(F.count("*").alias("members")).where("members > 1"), "place").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
-    bodies = (docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("body"))
-              .join(near, ["doc", "copy"]))
+    bodies = docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("body"))
+    # Rows without an id can repeat a text any number of times; one of them is enough.
+    unnamed = bodies.where("doc is null").dropDuplicates(["copy"]).drop("doc").join(near.where("doc is null"), "copy")
+    bodies = bodies.join(near, ["doc", "copy"]).unionByName(unnamed)
     # The first set of a place goes to all of its blocks and ties them together.
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
