@@ -20,11 +20,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by similar word shingles, keep the one with the smallest id."""
+    """Of documents that are linked by similar word shingles, keep the one with the smallest id.
+
+    Every row counts as a document of its own, also one without an id or with
+    the id of another row.
+    """
     ship_package(spark)
-    groups = setjoin.similar_groups(docs, size=5, percent=80)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    folder = run_folder(spark, "numbered-documents")
+    # Rows order by id, those without one last; the number is written so that it stays the same.
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    docs.withColumn("_row", row).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    groups = setjoin.similar_groups(docs, doc="_row", size=5, percent=80)
+    first = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row.number").alias("_number"))
+    return docs.join(first, F.col("_row.number") == F.col("_number"), "left_semi").drop("_row")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
