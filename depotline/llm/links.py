@@ -9,6 +9,7 @@ operations only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +57,12 @@ def seed_hosts(judged: DataFrame) -> DataFrame:
                         ).where("kind is not null").withColumn("rank", F.lit(1.0))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-6,
-           rounds: int = 50) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Trust and distrust of the hosts they reach: ``host``, ``kind``, ``rank``.
 
     ``edges`` and ``seeds`` must be written tables. Every round is written too,
     so a lost executor costs no more than the current one. It ends when a round
-    moves less than ``tolerance`` of the seeds' rank.
+    reaches no further host and moves at most ``tolerance`` of the seeds' rank.
     """
     spark, folder = edges.sparkSession, run_folder(edges.sparkSession, "host-ranks")
     out = edges.groupBy(F.col("source").alias("host")).agg(F.sum("links").alias("all"))
@@ -74,18 +74,17 @@ def spread(edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, toleran
     flow, ranks, total = spark.read.parquet(f"{folder}/flows"), seeds, seeds.count()
     if not total or flow.isEmpty():
         return ranks
-    for k in range(rounds):
+    for k in count():
         moved = flow.join(ranks, ["host", "kind"]).groupBy(F.col("to").alias("host"), "kind").agg(
             (damping * F.sum(F.col("share") * F.col("rank"))).alias("rank"))
         moved.unionByName(seeds.withColumn("rank", F.lit(1 - damping))).groupBy("host", "kind").agg(
             F.sum("rank").alias("rank")).write.parquet(f"{folder}/{k}")
         after = spark.read.parquet(f"{folder}/{k}")
-        change = after.join(ranks.withColumnRenamed("rank", "old"), ["host", "kind"], "left").agg(
-            F.sum(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))))).first()[0]
+        change, reached = after.join(ranks.withColumnRenamed("rank", "old"), ["host", "kind"], "left").agg(
+            F.sum(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0)))), F.count_if(F.isnull("old"))).first()
         ranks = after
-        if change <= tolerance * total:
-            break
-    return ranks
+        if not reached and change <= tolerance * total:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, *, rules: Sequence[tuple[str, str, str]] = RULES, threshold: float = 0.5) -> DataFrame:
