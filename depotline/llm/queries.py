@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.llm import decontamination, language, links, packing, quality, repeats, secrets, setjoin, vectors
+from depotline.llm import (decontamination, divergence, infill, language, links, negatives, packing, quality, repeats,
+                           secrets, setjoin, vectors)
 from depotline.session import ship_package
 
 
@@ -57,3 +58,18 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document under a language model trained on most of them."""
     return language.language_report(table(spark, source_dir, "documents"))
+
+
+def language_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents whose characters and words look like those of a language."""
+    return divergence.judge_texts(table(spark, source_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents rearranged so that a model learns to fill in their middle."""
+    return infill.infill_report(table(spark, source_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors of other labels that are nearly as similar to an anchor as its positives."""
+    return negatives.negatives_report(table(spark, source_dir, "embeddings"))
