@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from depotline.functions.payloads import json_object
 from depotline.functions.times import api_time_unreadable, parse_api_time
-from depotline.operators.merge import append_rows, insert_if_absent, pick_per_key, upsert, upsert_columns
+from depotline.operators.merge import append_rows, insert_if_absent, pick_per_key, upsert
 
 
 class Staged(NamedTuple):
@@ -87,16 +87,18 @@ def document_envelopes(versions: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def stage_documents(versions: DataFrame, fields: list[str], staged: DataFrame | None = None) -> Staged:
-    """Upsert envelopes by object_id, payload only: the latest version's JSON
-    replaces the payload while update_ts keeps the first arrival time.
+    """Merge envelopes by object_id: the payload is the latest version's, while
+    update_ts stays the first version's time. ``version_ts``, the payload's own
+    time, keeps a late older version from replacing a newer one.
 
     Rows equal in (_id, update_ts) are copies, so update_ts orders versions.
     """
     good = versions.where(F.col("_id").isNotNull() & F.col("update_ts").isNotNull())
     bad = versions.where(F.col("_id").isNull() | F.col("update_ts").isNull())
-    env = document_envelopes(good, fields)
-    target = staged if staged is not None else env.limit(0)
-    rows = upsert_columns(target, env, ["object_id"], ["object_value"], order=["update_ts"])
+    env = document_envelopes(good, fields).withColumn("version_ts", F.col("update_ts"))
+    rows = (env if staged is None else staged.unionByName(env)).groupBy("object_id").agg(
+        F.max_by("object_value", "version_ts").alias("object_value"), F.min("update_ts").alias("update_ts"),
+        F.max("version_ts").alias("version_ts"))
     return Staged(rows, bad)
 
 
@@ -111,8 +113,8 @@ def stage_feed_records(records: DataFrame, id_name: str, json_name: str,
         json_object(F.col("_id"), F.col("name")).alias(json_name),
         F.col("fetched_at").alias("update_ts"),
     )
-    target = staged if staged is not None else good.limit(0)
-    return Staged(upsert(target, good, [id_name], order=["update_ts", json_name]), records.where(bad))
+    rows = good if staged is None else staged.unionByName(good)
+    return Staged(pick_per_key(rows, [id_name], ["update_ts", json_name]), records.where(bad))
 
 
 DELIVERY_KEY = ["order_id", "delivery_id", "courier_id"]

@@ -3,10 +3,10 @@
 A :class:`Warehouse` keeps every table in a :class:`TableStore`. Each run
 reads only what arrived since the cursors of the previous run:
 
-* Staging first appends what each source delivered since its cursor to an
-  append-only log (with the advanced cursor in the same commit), then merges
-  the unmerged log batches into the staging tables. A stop between the two
-  steps is repaired by the next run, which merges the batches left over.
+* Staging first appends the records that a source's append-only log lacks,
+  however late they became visible, then merges the unmerged log batches into
+  the staging tables. A stop between the two steps is repaired by the next
+  run, which merges the batches left over.
 * Dimensions and facts read the log batches past their own cursors, together
   with the rows they held back last time (late parents), and write their
   table, what they hold back, and their cursor in one commit.
@@ -18,6 +18,7 @@ failure gives the same tables.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from depotline.functions.times import micros_text
 from depotline.operators.merge import DuplicateKeyError
 from depotline.plans import dimensions as dims
-from depotline.plans import facts, marts, staging
+from depotline.plans import arrivals, facts, marts, staging
 from depotline.plans.writes import TableStore
 from depotline.sources.tables import RawSources, ts_literal
 
@@ -36,6 +37,7 @@ STAGING_TABLES = ["bonussystem_ranks", "bonussystem_users", "bonussystem_events"
                   "deliverysystem_restaurants", "deliverysystem_deliveries"]
 SNOWFLAKE_TABLES = ["dm_users", "dm_restaurants", "dm_couriers", "dm_timestamps", "dm_products", "dm_orders",
                     "fct_product_sales", "fct_deliveries"]
+DELIVERY_LOG = "deliverysystem_deliveries_records"
 MART_TABLES = ["dm_courier_ledger", "dm_settlement_report"]
 
 # Order-system collections: source table, staging table, payload fields.
@@ -73,15 +75,32 @@ class Warehouse:
         self.store = TableStore(spark, root, fresh)
 
     # --- staging -------------------------------------------------------------
-    def _log_batch(self, log: str, batch: DataFrame, time_col: str, workflow: str) -> None:
-        """Append a source batch to its log; the cursor moves in the same commit."""
+    def _log_new(self, log: str, source: DataFrame, key: str, time: str, run_at=None, whole: bool = True) -> None:
+        """Append the records of a source that its log lacks, and number them
+        in the ledger of arrivals; both are committed at once, with the
+        source's monthly row counts. ``whole`` says the source is complete, so
+        months whose count hasn't changed have nothing new."""
         st = self.store
-
-        def cursor(written: DataFrame) -> dict:
-            last = written.agg(micros_text(F.max(time_col))).collect()[0][0]
-            return {workflow: _later(st.cursor(workflow), last)}
-
-        st.append(log, batch, cursor)
+        counts = arrivals.month_counts(source, time)
+        known = json.loads(st.cursor(f"rows_{log}", "{}")) if whole else {}
+        months = sorted(m for m, n in counts.items() if known.get(m) != n)
+        if not months and st.version(log):
+            return
+        ledger = f"{log}_arrivals"
+        batch = arrivals.unseen(source, st.read(ledger), key, time, months)
+        at = F.localtimestamp() if run_at is None else ts_literal(run_at)
+        with st.step():
+            run = st.append(log, batch, {f"rows_{log}": json.dumps(counts)} if whole else None)
+            written = st.read_batches(log, after=run - 1)
+            st.append(ledger, arrivals.numbered(written, key, time, run, at))
+
+    def arrivals(self) -> DataFrame:
+        """Every staged record of the time-stamped sources, in order of arrival:
+        ``source``, ``record_id``, ``record_ts``, ``run_at``, ``arrival_no``."""
+        logs = [(source, f"{table}_versions") for source, table, _ in _COLLECTIONS]
+        logs += [(source, f"{table}_records") for source, table, _, _ in _FEEDS] + [("delivery_feed", DELIVERY_LOG)]
+        ledgers = [(source, self.store.read(f"{log}_arrivals")) for source, log in logs]
+        return reduce(DataFrame.unionByName, [rows.withColumn("source", F.lit(source)) for source, rows in ledgers if rows is not None])
 
     def _unmerged(self, log: str, marker: str):
         done = int(self.store.cursor(marker, "0"))
@@ -129,51 +148,38 @@ class Warehouse:
         st.append("bonussystem_events", batch, cursors)
 
     def stage_collection(self, raw: RawSources, source: str, table: str, fields: list[str]) -> None:
-        st = self.store
-        cursor = st.cursor(f"stg_{table}")
-        docs = raw.table(source)
-        batch = docs if cursor is None else docs.where(F.col("update_ts") > ts_literal(cursor))
-        self.stage_document_batch(batch, table, fields)
+        self.stage_document_batch(raw.table(source), table, fields, raw.as_of, whole=True)
 
-    def stage_document_batch(self, batch: DataFrame, table: str, fields: list[str]) -> None:
-        """Log a batch of document versions and merge the unmerged log batches."""
+    def stage_document_batch(self, batch: DataFrame, table: str, fields: list[str], run_at=None, whole: bool = False) -> None:
+        """Log the new versions among some documents and merge the unmerged log batches."""
         st = self.store
-        self._log_batch(f"{table}_versions", batch, "update_ts", f"stg_{table}")
+        self._log_new(f"{table}_versions", batch, "_id", "update_ts", run_at, whole)
         versions, last = self._unmerged(f"{table}_versions", f"merged_{table}")
         if versions is not None:
             rows = staging.stage_documents(versions, fields, st.read(table)).rows
             st.write(table, rows, cursors={f"merged_{table}": str(last)})
 
     def stage_feed(self, raw: RawSources, source: str, table: str, id_name: str, json_name: str) -> None:
-        st = self.store
-        cursor = st.cursor(f"stg_{table}")
-        feed = raw.table(source)
-        batch = feed if cursor is None else feed.where(F.col("fetched_at") > ts_literal(cursor))
-        self.stage_feed_batch(batch, table, id_name, json_name)
+        self.stage_feed_batch(raw.table(source), table, id_name, json_name, raw.as_of, whole=True)
 
-    def stage_feed_batch(self, batch: DataFrame, table: str, id_name: str, json_name: str) -> None:
-        """Log a batch of fetched records and merge the unmerged log batches."""
+    def stage_feed_batch(self, batch: DataFrame, table: str, id_name: str, json_name: str, run_at=None, whole: bool = False) -> None:
+        """Log the new ones among some fetched records and merge the unmerged log batches."""
         st = self.store
-        self._log_batch(f"{table}_records", batch, "fetched_at", f"stg_{table}")
+        self._log_new(f"{table}_records", batch, "_id", "fetched_at", run_at, whole)
         records, last = self._unmerged(f"{table}_records", f"merged_{table}")
         if records is not None:
             rows = staging.stage_feed_records(records, id_name, json_name, st.read(table)).rows
             st.write(table, rows, cursors={f"merged_{table}": str(last)})
 
     def stage_deliveries(self, raw: RawSources) -> None:
-        st = self.store
-        table = "deliverysystem_deliveries"
-        cursor = st.cursor(f"stg_{table}")
-        feed = raw.table("delivery_feed")
-        batch = feed if cursor is None else feed.where(F.col("fetched_at") > ts_literal(cursor))
-        self.stage_delivery_batch(batch)
+        self.stage_delivery_batch(raw.table("delivery_feed"), raw.as_of, whole=True)
 
-    def stage_delivery_batch(self, batch: DataFrame) -> None:
-        """Log a batch of fetched deliveries and merge the unmerged log batches."""
+    def stage_delivery_batch(self, batch: DataFrame, run_at=None, whole: bool = False) -> None:
+        """Log the new ones among some fetched deliveries and merge the unmerged log batches."""
         st = self.store
         table = "deliverysystem_deliveries"
-        self._log_batch(f"{table}_records", batch, "fetched_at", f"stg_{table}")
-        records, last = self._unmerged(f"{table}_records", f"merged_{table}")
+        self._log_new(DELIVERY_LOG, batch, "delivery_id", "fetched_at", run_at, whole)
+        records, last = self._unmerged(DELIVERY_LOG, f"merged_{table}")
         if records is not None:
             load = staging.stage_deliveries(records)
             st.append(f"{table}_quarantine", load.rejects.drop("_reject").withColumn("reason", F.lit("unreadable")))
@@ -181,19 +187,27 @@ class Warehouse:
             st.merge_parts(table, load.rows, staging.DELIVERY_KEY, F.date_format("order_ts", "yyyy-MM"),
                            ["update_ts", "delivery_json"], cursors={f"merged_{table}": str(last)})
 
-    def stage(self, raw: RawSources, deliveries_only: bool = False) -> None:
-        """Run the staging loads; with ``deliveries_only`` just those the
-        delivery facts depend on."""
+    def _time_stamped_loads(self, raw: RawSources, deliveries_only: bool = False) -> list:
         loads = []
-        if not deliveries_only:
-            loads += [lambda: self.stage_ranks(raw), lambda: self.stage_bonus_users(raw),
-                      lambda: self.stage_events(raw)]
         for source, table, fields in _COLLECTIONS:
             if not deliveries_only or source != "order_restaurants":
                 loads.append(lambda a=(raw, source, table, fields): self.stage_collection(*a))
         for source, table, id_name, json_name in _FEEDS:
             loads.append(lambda a=(raw, source, table, id_name, json_name): self.stage_feed(*a))
-        loads.append(lambda: self.stage_deliveries(raw))
+        return [*loads, lambda: self.stage_deliveries(raw)]
+
+    def stage_time_stamped(self, raw: RawSources) -> None:
+        """Stage the order system's collections and the courier service's feeds."""
+        with self.store.step():
+            run_together(*self._time_stamped_loads(raw))
+
+    def stage(self, raw: RawSources, deliveries_only: bool = False) -> None:
+        """Run the staging loads; with ``deliveries_only`` just those the
+        delivery facts depend on."""
+        loads = self._time_stamped_loads(raw, deliveries_only)
+        if not deliveries_only:
+            loads += [lambda: self.stage_ranks(raw), lambda: self.stage_bonus_users(raw),
+                      lambda: self.stage_events(raw)]
         with self.store.step():
             run_together(*loads)
 
@@ -221,11 +235,11 @@ class Warehouse:
     def load_timestamps(self) -> None:
         st = self.store
         orders, last_o = self._new("ordersystem_orders_versions", "dds_ts_orders")
-        feed, last_d = self._new("deliverysystem_deliveries_records", "dds_ts_deliveries")
+        feed, last_d = self._new(DELIVERY_LOG, "dds_ts_deliveries")
         if orders is None and feed is None:
             return
         empty_o = st.read_batches("ordersystem_orders_versions")
-        empty_d = st.read_batches("deliverysystem_deliveries_records")
+        empty_d = st.read_batches(DELIVERY_LOG)
         orders = orders if orders is not None else empty_o.limit(0)
         feed = feed if feed is not None else empty_d.limit(0)
         rows = dims.dm_timestamps(orders, feed, st.read("dm_timestamps"))
@@ -288,7 +302,7 @@ class Warehouse:
         still waiting by what all of its staged rows give now, so that repeated
         loads equal one load: a later invalid fetch takes its fact away."""
         st = self.store
-        records, last = self._new("deliverysystem_deliveries_records", "dds_delivery_batches")
+        records, last = self._new(DELIVERY_LOG, "dds_delivery_batches")
         held = st.read("deliveries_pending")
         changed = [rows.select("delivery_id") for rows in (records, held) if rows is not None]
         if not changed:
