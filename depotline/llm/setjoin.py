@@ -185,6 +185,28 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return now.drop("bands")
 
 
+def _may_be_among(keys: DataFrame, bits: int = 1 << 26):
+    """Condition on a key, a long number, that holds for all of ``keys`` and few others.
+
+    It looks up one bit of a bitmap whose size is fixed, so it lets more of the
+    others through where there are more keys.
+    """
+    page = 1 << 15  # bits of one bitmap as Spark builds them
+    spot = F.pmod(F.col("key"), F.lit(bits))
+    pages = keys.groupBy(F.floor(spot / page).cast("int").alias("page")).agg(
+        F.bitmap_construct_agg((spot % page).cast("long")).alias("bitmap")).collect()
+    marked = np.zeros((bits // page, page // 8), np.uint8)
+    for row in pages:
+        marked[row["page"]] = np.frombuffer(row["bitmap"], np.uint8)
+    marked = keys.sparkSession.sparkContext.broadcast(marked.ravel())
+
+    def run(key: pa.Array) -> pa.Array:
+        at = key.to_numpy() % bits
+        return pa.array((marked.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return F.arrow_udf(run, "boolean")
+
+
 def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85,
                    block: int = 2000) -> DataFrame:
     """One row per document: ``doc``, ``n_shingles`` and ``component_id``.
@@ -206,7 +228,10 @@ def similar_groups(docs: DataFrame, *, doc: str = "doc_id", text: str = "text",
     near = _neighbourhoods(spark.read.parquet(f"{folder}/distinct"))
     near.join(near.groupBy("place").agg(F.count("*").alias("members")).where("members > 1"), "place").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
+    # Most texts are near no other one; only those that may be wanted are sent through the join.
+    wanted = _may_be_among(near.select(F.xxhash64("doc", "copy").alias("key")))
     bodies = docs.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("body"))
+    bodies = bodies.where(wanted(F.xxhash64("doc", "copy")))
     # Rows without an id can repeat a text any number of times; one of them is enough.
     unnamed = bodies.where("doc is null").dropDuplicates(["copy"]).drop("doc").join(near.where("doc is null"), "copy")
     bodies = bodies.join(near, ["doc", "copy"]).unionByName(unnamed)
