@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 
 from depotline.session import run_folder
 
-#: How byte_bpe_50k cuts a text before it merges bytes.
+#: Texts that byte_bpe_50k turns into one id, wherever they stand.
+_WHOLE = {"<|endoftext|>": 50256}
+#: How it cuts the rest of a text before it merges bytes.
 _CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -37,8 +39,8 @@ def _encoder(ranks: str):
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("bytes", pat_str=_CUT, mergeable_ranks=table, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    encoding = tiktoken.Encoding("bytes", pat_str=_CUT, mergeable_ranks=table, special_tokens=_WHOLE)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks: str, *, doc: str = "doc_id", text: str = "text", length: int = 1024,
@@ -50,8 +52,8 @@ def token_pieces(docs: DataFrame, ranks: str, *, doc: str = "doc_id", text: str
     the pair ``part``, ``rank`` that numbers the pieces of each length.
     """
     kind = docs.schema[doc].dataType
-    fields = [T.StructField(doc, kind)] + [T.StructField(n, T.LongType()) for n in (
-        "piece", "start", "length", "ids_crc32", "part", "rank")]
+    fields = [T.StructField(doc, kind), T.StructField("piece", T.IntegerType())] + [T.StructField(n, T.LongType()) for n in (
+        "start", "length", "ids_crc32", "part", "rank")]
     if keep_ids:
         fields.append(T.StructField("ids", T.BinaryType()))
     last = np.array([end], "<u4").tobytes()
@@ -71,7 +73,8 @@ def token_pieces(docs: DataFrame, ranks: str, *, doc: str = "doc_id", text: str
                     for c, v in zip(cols, (k, start, stop - start, zlib.crc32(own), part, seen[stop - start], own)):
                         c.append(v)
                     seen[stop - start] += 1
-            arrays = [batch.column(0).take(pa.array(rows, pa.int64()))] + [pa.array(c, pa.int64()) for c in cols[:6]]
+            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(cols[0], pa.int32())]
+            arrays += [pa.array(c, pa.int64()) for c in cols[1:6]]
             if keep_ids:
                 arrays.append(pa.array(cols[6], pa.binary()))
             yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in fields])

@@ -262,18 +262,33 @@ def _cut(length: int):
     return F.arrow_udf(run, "n_bytes long, n_removed long, n_spans long, kept binary").asNondeterministic()
 
 
+def _told_apart(own: DataFrame, folder: str) -> DataFrame:
+    """Number the rows anew, in the order of their ids, if texts share an id (``doc``)."""
+    spark, copy = own.sparkSession, F.xxhash64("text")
+    own.select("doc", copy.alias("copy")).distinct().write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    if ids.groupBy("doc").count().where("count > 1").isEmpty():
+        return own
+    (ids.repartitionByRange("doc", "copy").sortWithinPartitions("doc", "copy")
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbers"))
+    return (own.withColumn("copy", copy).join(spark.read.parquet(f"{folder}/numbers"), ["doc", "copy"])
+            .select("id", F.col("number").alias("doc"), "text"))
+
+
 def without_repeats(docs: DataFrame, *, doc: str = "doc_id", text: str = "text", length: int = 100, large: int = 20_000) -> DataFrame:
     """One row per document: ``doc``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     Removes each byte of a text in UTF-8 that lies in a string of ``length``
     bytes which starts earlier too: in a document with a smaller id, or further
-    ahead in the same one. Ids are whole numbers; rows that repeat one with its
-    text are treated alike. A null text is empty. Files of more than ``large``
+    ahead in the same one. Ids are whole numbers; rows without one come first,
+    different texts with one id follow each other, and rows that repeat an id
+    with its text are treated alike. A null text is empty. Files of more than ``large``
     different stretches are settled window by window.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "repeats")
-    own = docs.select(F.coalesce(F.col(doc).cast("long"), F.lit(_NONE)).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    filed = own.mapInArrow(_file(length), "file long, content long, doc long, span long, twice long").repartition("file")
+    own = _told_apart(docs.select(F.col(doc).alias("id"), F.coalesce(F.col(doc).cast("long"), F.lit(_NONE)).alias("doc"),
+                                  F.coalesce(text, F.lit("")).alias("text")), folder)
+    filed = own.select("doc", "text").mapInArrow(_file(length), "file long, content long, doc long, span long, twice long").repartition("file")
     first = filed.groupBy("file", "content").agg(F.min(F.struct("doc", "span", "twice")).alias("first"))
     many = first.select("file", "first.doc", "first.span", (
         F.count("*").over(Window.partitionBy("file")) + F.col("first.twice")).alias("many"))
@@ -291,7 +306,7 @@ def without_repeats(docs: DataFrame, *, doc: str = "doc_id", text: str = "text",
     spans = filed.select("doc", "spans").join(settled, "doc", "left").select(
         "doc", F.concat("spans", F.coalesce("more", empty)).alias("spans"))
     return own.join(spans, "doc", "left").select(
-        F.when(F.col("doc") != _NONE, F.col("doc")).alias(doc), _cut(length)("text", "spans").alias("cut")).select(doc, "cut.*")
+        F.col("id").alias(doc), _cut(length)("text", "spans").alias("cut")).select(doc, "cut.*")
 
 
 def repeats_report(docs: DataFrame) -> DataFrame:
