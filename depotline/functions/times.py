@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,12 @@ def micros_text(ts: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative if end is earlier."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+
+
+def monthly(first: str, last: str) -> list[dt.datetime]:
+    """Midnight of the day of ``first`` in every month up to ``last``."""
+    day, end, out = dt.date.fromisoformat(first), dt.date.fromisoformat(last), []
+    while day <= end:
+        out.append(dt.datetime(day.year, day.month, day.day))
+        day = dt.date(day.year + day.month // 12, day.month % 12 + 1, day.day)
+    return out

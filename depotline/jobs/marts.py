@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotline.functions.times import monthly
+from depotline.operators.merge import upsert_with
 from depotline.plans import marts
 from depotline.plans.snowflake import Snowflake
-from depotline.plans.writes import replace_period, upsert_table
+from depotline.plans.warehouse import Warehouse
+from depotline.plans.writes import TableStore, replace_period, upsert_table
+from depotline.session import run_folder
 from depotline.sources.tables import RawSources
 
 
@@ -33,6 +37,40 @@ def courier_ledger_spec(spark: SparkSession, source_dir: str, root: str | None =
                         rules=marts.ledger_rules(), root=root)
 
 
+def courier_ledger_rerun(spark: SparkSession, source_dir: str, first_run: str = "2024-07-01 00:00:00",
+                         root: str | None = None) -> DataFrame:
+    """Two runs of the coded ledger into one table: on the sources as they stood
+    at ``first_run``, then on all of them. As coded, the second run's update
+    rule sets the reward of rows already there to their gross tips."""
+    store = TableStore(spark, root) if root else TableStore(spark, run_folder(spark, "ledger-rerun"), fresh=True)
+    gross = {"courier_reward_sum": lambda old, new: new.courier_tips_sum}
+    for as_of in (first_run, None):
+        rows = Snowflake(RawSources(spark, source_dir, as_of)).courier_ledger()
+        table = store.read("dm_courier_ledger")
+        merged = rows if table is None else upsert_with(table, rows, marts.LEDGER_KEY, gross)
+        table = store.write("dm_courier_ledger", merged, rules=marts.ledger_rules())
+    return table
+
+
+def courier_backpay_run(spark: SparkSession, source_dir: str, first: str = "2023-02-10", last: str = "2025-03-10",
+                        root: str | None = None) -> DataFrame:
+    """Pay couriers on the 10th of every month from ``first`` to ``last``: the
+    month before, and whatever late deliveries, orders and tips have changed in
+    months already paid. Payouts and the run they belong to are committed
+    together, so a run that is repeated or resumed pays nothing twice."""
+    wh = Warehouse(spark, root) if root else Warehouse(spark, run_folder(spark, "backpay"), fresh=True)
+    store, raw = wh.store, RawSources(spark, source_dir)
+    for run in monthly(first, last):
+        if str(run) <= store.cursor("courier_payouts", ""):
+            continue
+        wh.stage(raw.at(run), deliveries_only=True)
+        wh.load_snowflake(deliveries_only=True)
+        ledger = marts.documented_ledger(store.read("dm_courier_months"), store.read("dm_couriers"))
+        store.append("courier_payouts", marts.amounts_owed(ledger, store.read("courier_payouts"), run),
+                     {"courier_payouts": str(run)})
+    return store.read("courier_payouts")
+
+
 def courier_payout_run(spark: SparkSession, source_dir: str, run_date: str = "2024-06-15",
                        root: str | None = None) -> DataFrame:
     """Payouts due on ``run_date``: last month's documented ledger rows, paid on

@@ -9,7 +9,7 @@ in one task, as a window over that key would.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,3 +123,24 @@ def merge_groups(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Merge a freshly computed aggregate on its grain: recomputed groups are
     replaced, groups missing from the batch stay."""
     return upsert(target, batch, keys)
+
+
+def upsert_with(target: DataFrame, batch: DataFrame, keys, update: dict[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """Upsert with an expression per column.
+
+    ``update`` maps a column to a function of the stored and the new row, both
+    structs with all columns of ``target``; where a key is in both tables it
+    gives the column's value, and every other column takes the new one. New keys
+    are inserted as they are, rows that the batch lacks stay. Both tables must
+    be unique on the keys.
+    """
+    keys, row = _cols(keys), F.struct(*target.columns)
+    both = target.select(*keys, row.alias("_old")).join(batch.select(*keys, row.alias("_new")), keys, "full_outer")
+    old, new = F.col("_old"), F.col("_new")
+
+    def value(field) -> Column:
+        c = field.name
+        merged = update[c](old, new) if c in update else new[c]
+        return F.when(new.isNull(), old[c]).when(old.isNull(), new[c]).otherwise(merged).cast(field.dataType).alias(c)
+
+    return both.select(*[F.col(f.name) if f.name in keys else value(f) for f in target.schema.fields])

@@ -16,28 +16,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _literal(value) -> Column:
-    if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(value)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A reference ``column`` of the child that must be a ``key`` of ``parent``.
-    ``unique`` says the parent holds each key once (no distinct needed)."""
+    ``unique`` says the parent holds each key once (no distinct needed); then
+    its columns ``carry`` can come along, with an underscore before their names."""
 
     name: str
     column: str
     parent: DataFrame
     key: str
     unique: bool = False
+    carry: tuple[str, ...] = ()
 
 
 def flag_references(child: DataFrame, lookups: list[Lookup]) -> DataFrame:
@@ -45,7 +39,7 @@ def flag_references(child: DataFrame, lookups: list[Lookup]) -> DataFrame:
     lookups that failed (a null reference fails)."""
     out = child
     for lk in lookups:
-        keys = lk.parent.select(F.col(lk.key).alias(f"_key_{lk.name}")).where(
+        keys = lk.parent.select(F.col(lk.key).alias(f"_key_{lk.name}"), *[F.col(c).alias(f"_{c}") for c in lk.carry]).where(
             F.col(f"_key_{lk.name}").isNotNull())
         if not lk.unique:
             keys = keys.distinct()
@@ -63,31 +57,15 @@ def is_resolved() -> Column:
     return F.size("_missing") == 0
 
 
-def first_gap(flagged: DataFrame, order: list[str]):
-    """The arrival position (tuple of ``order`` values) of the first unresolved
-    row, or None. Only this one row reaches the driver."""
-    row = (flagged.where(~is_resolved())
-           .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("gap"))
-           .collect()[0]["gap"])
-    return None if row is None else tuple(row)
-
-
-def before_position(order: list[str], position: tuple) -> Column:
-    """Lexicographic (order) < position."""
-    cond = F.lit(False)
-    eq = F.lit(True)
-    for c, v in zip(order, position):
-        cond = cond | (eq & (F.col(c) < _literal(v)))
-        eq = eq & (F.col(c) == _literal(v))
-    return cond
-
-
 def resolve_until_gap(flagged: DataFrame, order: list[str]):
-    """Split into (loaded, pending) at the first unresolved row in ``order``."""
-    gap = first_gap(flagged, order)
-    if gap is None:
-        return flagged, flagged.limit(0)
-    ahead = before_position(order, gap)
+    """Split into (loaded, pending) at the first unresolved row in ``order``.
+
+    The position of that row is a scalar subquery, so both parts stay plans:
+    nothing is written or sent to the driver to find it.
+    """
+    place = F.struct(*order)
+    gap = flagged.where(~is_resolved()).agg(F.min(place)).scalar()
+    ahead = F.coalesce(place < gap, F.lit(True))
     return flagged.where(ahead), flagged.where(~ahead)
 
 

@@ -15,7 +15,6 @@ from depotline.functions.times import parse_api_time, time_of_day, truncate_to_s
 from depotline.operators.history import compact_history, current_versions, history_from_records, scd2_merge
 from depotline.operators.merge import insert_if_absent, pick_per_key, upsert
 from depotline.operators.resolve import Lookup, flag_references, is_resolved, resolve_until_gap
-from depotline.session import shared_folder
 
 
 class Loaded(NamedTuple):
@@ -195,8 +194,6 @@ def dm_orders_from_states(states: DataFrame, users: DataFrame, restaurants: Data
     """
     waiting = states if target is None else states.join(target.select("order_key"), "order_key", "left_anti")
     flagged = flag_orders(waiting, users, restaurants)
-    shared_folder(states.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
     loaded, held = resolve_until_gap(flagged, ARRIVAL_ORDER)
     rows = order_rows(loaded)
     if target is not None:
@@ -208,12 +205,9 @@ def dm_orders_from_states(states: DataFrame, users: DataFrame, restaurants: Data
 
 
 def pending_order_reasons(held: DataFrame) -> DataFrame:
-    """Why each held order waits: a missing customer and/or restaurant, its own
-    missing time, or being blocked behind an earlier unresolved order."""
-    refs = F.filter(F.col("_missing"), lambda x: x.isin("user", "restaurant"))
-    reason = (F.when(F.size(refs) > 0, F.concat_ws(",", refs))
-              .when(~is_resolved(), F.lit("date"))
-              .otherwise(F.lit("blocked")))
+    """Why each held order waits: all that keeps it from resolving (its customer,
+    its restaurant, its own time), or being blocked behind an earlier order."""
+    reason = F.when(is_resolved(), F.lit("blocked")).otherwise(F.concat_ws(",", "_missing"))
     return held.select("order_key", "first_update_ts", reason.alias("reason"))
 
 

@@ -39,17 +39,18 @@ def unreadable_transactions(events: DataFrame) -> DataFrame:
 
 
 def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
-                      target: DataFrame | None = None, share: bool = False) -> FactLoad:
+                      target: DataFrame | None = None, share: bool = False, carry: tuple[str, ...] = ()) -> FactLoad:
     """One fact per (order, product) from readable bonus transactions.
 
     An event loads only when its order and every one of its products are
     known; otherwise all its lines wait. Lines with a negative or null amount
     are rejected. A repeated product is overwritten by the line of the
-    greatest event id, then the later position, never added up.
+    greatest event id, then the later position, never added up. ``carry`` names
+    columns of the order that its facts keep, with an underscore before them.
     """
     lines = payment_lines(events, every_event=True)
     flagged = flag_references(lines, [
-        Lookup("order", "order_id", orders, "order_key", unique=True),
+        Lookup("order", "order_id", orders, "order_key", unique=True, carry=carry),
         Lookup("product", "product_id", products, "product_id", unique=True),
     ])
     grouped = resolve_all_or_nothing(flagged, "event_id")
@@ -69,7 +70,7 @@ def fct_product_sales(events: DataFrame, orders: DataFrame, products: DataFrame,
     rejected = ready.where(bad).withColumn("reason", F.lit("negative_or_null_amount"))
     lines = good.select(F.col("order_id").alias("order_key"), "product_id", F.col("quantity").alias("count"),
                         "price", F.col("product_cost").alias("total_sum"), "bonus_payment", "bonus_grant",
-                        F.col("event_id").alias("_event_id"), F.col("position").alias("_position"))
+                        F.col("event_id").alias("_event_id"), F.col("position").alias("_position"), *[f"_{c}" for c in carry])
     if target is not None:
         lines = target.unionByName(lines)
     rows = pick_per_key(lines, ["order_key", "product_id"], ["_event_id", "_position"])
@@ -131,19 +132,19 @@ def delivery_violations(staged: DataFrame) -> DataFrame:
 
 
 def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
-                   target: DataFrame | None = None, share: bool = False) -> FactLoad:
+                   target: DataFrame | None = None, share: bool = False, carry: tuple[str, ...] = ()) -> FactLoad:
     """Delivery facts bound to a known order and courier.
 
     Rows failing the rate or amount rules are quarantined; rows whose order or
     courier is unknown wait. Per delivery id the row with the greatest fetch
-    time, then order id and courier id, wins. ``share`` as for product sales.
+    time, then order id and courier id, wins. ``share`` and ``carry`` as for product sales.
     """
     vals = delivery_values(staged)
     failing = F.lit(False)
     for cond in delivery_check_failures().values():
         failing = failing | F.coalesce(cond, F.lit(False))
     flagged = flag_references(vals.withColumn("_failing", failing), [
-        Lookup("order", "order_id", orders, "order_key", unique=True),
+        Lookup("order", "order_id", orders, "order_key", unique=True, carry=carry),
         Lookup("courier", "courier_id", couriers, "courier_id"),
     ])
     if share:
@@ -154,11 +155,11 @@ def fct_deliveries(staged: DataFrame, orders: DataFrame, couriers: DataFrame,
     ready = checked.where(is_resolved())
     pending = checked.where(~is_resolved())
     winners = pick_per_key(ready.select("delivery_id", "update_ts", "order_id", "courier_id", "delivery_ts",
-                                        "rate", "tip_sum", "sum"),
+                                        "rate", "tip_sum", "sum", *[f"_{c}" for c in carry]),
                            ["delivery_id"], ["update_ts", "order_id", "courier_id"])
     rows = winners.select("delivery_id", F.col("order_id").alias("order_key"), "courier_id",
                           truncate_to_second(F.col("delivery_ts")).alias("delivery_ts"), "rate", "tip_sum",
-                          F.col("sum").alias("order_sum"), F.col("update_ts").alias("_update_ts"))
+                          F.col("sum").alias("order_sum"), F.col("update_ts").alias("_update_ts"), *[f"_{c}" for c in carry])
     if target is not None:
         rows = pick_per_key(target.unionByName(rows), ["delivery_id"], ["_update_ts", "order_key", "courier_id"])
     return FactLoad(rows, pending, rejected)

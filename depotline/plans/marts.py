@@ -24,6 +24,13 @@ LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_m
                   "courier_tips_sum", "courier_reward_sum"]
 
 
+def with_order(rows: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+    """Facts with columns of their order, which they may carry already."""
+    if {f"_{c}" for c in columns} <= set(rows.columns):
+        return rows.withColumnsRenamed({f"_{c}": c for c in columns})
+    return rows.join(orders.select("order_key", *columns), "order_key")
+
+
 def courier_months(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Aggregates per courier and order month (never the delivery month).
 
@@ -33,7 +40,7 @@ def courier_months(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     all candidates fit in one partial aggregation, so no second pass over
     the deliveries and no window over a courier's month is needed.
     """
-    facts = deliveries.join(orders.select("order_key", "order_ts"), "order_key", "inner")
+    facts = with_order(deliveries, orders, "order_ts")
     aggs = [
         F.count_distinct("order_key").alias("orders_count"),
         F.sum("order_sum").alias("total"),
@@ -48,6 +55,17 @@ def courier_months(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
                          F.month("order_ts").alias("settlement_month")).agg(*aggs)
 
 
+def merge_courier_months(months: DataFrame, added: DataFrame, taken: DataFrame) -> DataFrame:
+    """Courier-months after the sums of some orders' deliveries were taken out
+    and others put in. All sums add up, also the count of distinct orders, as
+    long as an order's deliveries are taken and put together."""
+    sums = [f for f in added.schema.fields if f.name not in LEDGER_KEY]
+    less = taken.select(*LEDGER_KEY, *[(-F.col(f.name)).alias(f.name) for f in sums])
+    merged = months.unionByName(added).unionByName(less).groupBy(*LEDGER_KEY).agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
+    return merged.where(F.col("deliveries") > 0)
+
+
 def _ledger(months: DataFrame, couriers: DataFrame, order_sum: Column, reward: Column) -> DataFrame:
     names = current_versions(couriers).select("courier_id", "courier_name")
     out = months.join(names, "courier_id", "inner")
@@ -66,9 +84,12 @@ def _ledger(months: DataFrame, couriers: DataFrame, order_sum: Column, reward: C
 
 
 def courier_ledger(deliveries: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    return coded_ledger(courier_months(deliveries, orders), couriers)
+
+
+def coded_ledger(m: DataFrame, couriers: DataFrame) -> DataFrame:
     """The ledger as coded: the band's share of the month total, with a
     minimum of 100 in the lowest band only; reward = 95% of tips."""
-    m = courier_months(deliveries, orders)
     rs, rc = F.col("rate_sum"), F.col("rate_count")
     lowest = RATING_BANDS[0]
     pay = F.when(~mean_at_least(rs, rc, RATING_BANDS[1][1]),
@@ -87,9 +108,12 @@ def _spec_pay() -> Column:
 
 
 def courier_ledger_spec(deliveries: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:
+    return documented_ledger(courier_months(deliveries, orders), couriers)
+
+
+def documented_ledger(m: DataFrame, couriers: DataFrame) -> DataFrame:
     """The ledger as documented: each delivery earns max(share * order, minimum)
     by the month's rating band; reward = that pay + 95% of tips."""
-    m = courier_months(deliveries, orders)
     pay = _spec_pay()
     return _ledger(m, couriers, pay, pay + F.col("tips") * dec(TIP_SHARE))
 
@@ -127,14 +151,27 @@ def courier_payouts(ledger: DataFrame, run_date) -> DataFrame:
         F.make_date(F.lit(d.year), F.lit(d.month), F.lit(10)).alias("payout_date"))
 
 
+def amounts_owed(ledger: DataFrame, paid: DataFrame | None, run_date) -> DataFrame:
+    """What a run on ``run_date`` owes for the months before its own: each
+    courier-month's reward less all that earlier runs paid for it."""
+    day, (year, month) = dt.date.fromisoformat(str(run_date)[:10]), previous_month(run_date)
+    due = ledger.select(*LEDGER_KEY, F.col("courier_reward_sum").alias("amount"))
+    if paid is not None:
+        due = due.unionByName(paid.select(*LEDGER_KEY, (-F.col("amount")).alias("amount")))
+    owed = due.groupBy(*LEDGER_KEY).agg(F.sum("amount").cast("decimal(14,2)").alias("amount"))
+    past = F.col("settlement_year") * 12 + F.col("settlement_month") < day.year * 12 + day.month
+    latest = (F.col("settlement_year") == year) & (F.col("settlement_month") == month)
+    return owed.where(past & (F.col("amount") != 0)).select(
+        F.lit(day).alias("payout_date"), *LEDGER_KEY, "amount", (~latest).alias("back_pay"))
+
+
 SETTLEMENT_COLUMNS = ["restaurant_id", "restaurant_name", "settlement_date", "orders_count", "orders_total_sum",
                       "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee",
                       "restaurant_reward_sum"]
 
 
 def closed_sales(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    closed = orders.where(F.col("order_status") == "CLOSED").select("order_key", "restaurant_id", "order_ts")
-    return sales.join(closed, "order_key", "inner")
+    return with_order(sales, orders, "order_status", "restaurant_id", "order_ts").where(F.col("order_status") == "CLOSED")
 
 
 def _settlement_sums(grouped, count: Column) -> DataFrame:
@@ -271,6 +308,15 @@ SELECT s.courier_id, n.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST
 FROM courier_month_sums s JOIN current_names n USING (courier_id)
 """
 
+#: The coded ledger after a second run; {first} and {second} are the ledger statements of both runs.
+COURIER_LEDGER_RERUN_SQL = r"""
+WITH first_run AS ({first}), second_run AS ({second})
+SELECT s.* REPLACE (CASE WHEN f.courier_id IS NULL THEN s.courier_reward_sum ELSE s.courier_tips_sum END AS courier_reward_sum)
+FROM second_run s LEFT JOIN first_run f USING (courier_id, settlement_year, settlement_month)
+UNION ALL
+SELECT * FROM first_run ANTI JOIN second_run USING (courier_id, settlement_year, settlement_month)
+"""
+
 COURIER_LEDGER_SPEC_SQL = r"""
 SELECT s.courier_id, n.courier_name, CAST(y AS INTEGER) AS settlement_year, CAST(m AS INTEGER) AS settlement_month,
        CAST(orders_count AS INTEGER) AS orders_count, CAST(total AS DECIMAL(14,2)) AS orders_total_sum,

@@ -59,12 +59,12 @@ class Snowflake:
     @cached_property
     def product_sales(self) -> facts.FactLoad:
         return facts.fct_product_sales(self.raw.table("bonus_outbox"), self.orders.rows, self.products.rows,
-                                       share=self.share)
+                                       share=self.share, carry=("order_status", "restaurant_id", "order_ts"))
 
     @cached_property
     def deliveries(self) -> facts.FactLoad:
         return facts.fct_deliveries(self.staged_deliveries.rows, self.orders.rows, self.couriers.rows,
-                                    share=self.share)
+                                    share=self.share, carry=("order_ts",))
 
     # marts ----------------------------------------------------------------
     def courier_ledger(self) -> DataFrame:
@@ -231,11 +231,10 @@ def cut_sql(statement: str, as_of: str) -> str:
 
 PENDING_ORDERS_SQL = SNOWFLAKE_SQL + r"""
 SELECT _id AS order_key, first_update_ts,
-       CASE WHEN user_id IN (SELECT user_id FROM dm_users) IS NOT TRUE
-                 AND restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) IS NOT TRUE THEN 'user,restaurant'
-            WHEN user_id IN (SELECT user_id FROM dm_users) IS NOT TRUE THEN 'user'
-            WHEN restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) IS NOT TRUE THEN 'restaurant'
-            WHEN date IS NULL THEN 'date' ELSE 'blocked' END AS reason
+       coalesce(nullif(concat_ws(',',
+         CASE WHEN user_id IN (SELECT user_id FROM dm_users) IS NOT TRUE THEN 'user' END,
+         CASE WHEN restaurant_id IN (SELECT restaurant_id FROM dm_restaurants) IS NOT TRUE THEN 'restaurant' END,
+         CASE WHEN date IS NULL THEN 'date' END), ''), 'blocked') AS reason
 FROM order_flags WHERE _id NOT IN (SELECT order_key FROM dm_orders)
 """
 

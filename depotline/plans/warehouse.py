@@ -10,7 +10,9 @@ reads only what arrived since the cursors of the previous run:
 * Dimensions and facts read the log batches past their own cursors, together
   with the rows they held back last time (late parents), and write their
   table, what they hold back, and their cursor in one commit.
-* The two marts are recomputed from the facts and merged on their grain.
+* The courier ledger follows from sums per courier-month, which change only by
+  the orders that a run touches; the settlement is recomputed from the facts.
+  Both are merged on their grain.
 
 Every step is a merge keyed by business keys, so replaying a step after a
 failure gives the same tables.
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ from depotline.operators.merge import DuplicateKeyError
 from depotline.plans import dimensions as dims
 from depotline.plans import arrivals, facts, marts, staging
 from depotline.plans.writes import TableStore
+from depotline.session import run_folder
 from depotline.sources.tables import RawSources, ts_literal
 
 STAGING_TABLES = ["bonussystem_ranks", "bonussystem_users", "bonussystem_events", "ordersystem_users",
@@ -297,17 +301,57 @@ class Warehouse:
                        F.col("_order_month"), ["_event_id", "_position"],
                        cursors={"dds_product_sales": str(last)})
 
+    def _changed_deliveries(self) -> tuple[DataFrame | None, int]:
+        """Ids of the deliveries fetched since the last run or still waiting,
+        and the log batch that the next run starts after."""
+        records, last = self._new(DELIVERY_LOG, "dds_delivery_batches")
+        held = self.store.read("deliveries_pending")
+        changed = [rows.select("delivery_id") for rows in (records, held) if rows is not None]
+        if not changed:
+            return None, last
+        return reduce(DataFrame.unionByName, changed).where(F.col("delivery_id").isNotNull()).distinct(), last
+
+    def _months_of(self, orders: DataFrame) -> DataFrame:
+        st = self.store
+        return marts.courier_months(st.read_with("fct_deliveries", orders), st.read_with("dm_orders", orders))
+
+    @contextmanager
+    def keeping_courier_months(self):
+        """Keep the sums of every courier-month in step with the loads run inside.
+
+        Only the orders that the loads can touch are read: their deliveries'
+        sums are taken out as they were and put in as they are afterwards.
+        """
+        st, spark = self.store, self.spark
+        touched = None
+        if st.read("dm_courier_months") is not None:
+            ids, _ = self._changed_deliveries()
+            versions, _ = self._new("ordersystem_orders_versions", "dds_orders")
+            keys = [] if ids is None else [st.read_with("deliverysystem_deliveries", ids).select(F.col("order_id").alias("order_key"))]
+            keys += [] if versions is None else [versions.select(F.col("_id").alias("order_key"))]
+            if not keys:
+                yield
+                return
+            folder = run_folder(spark, "touched-orders")
+            reduce(DataFrame.unionByName, keys).distinct().write.parquet(folder)
+            touched = spark.read.parquet(folder)
+            before = self._months_of(touched)
+        yield
+        if st.read("fct_deliveries") is None or st.read("dm_orders") is None:
+            return
+        if touched is None:
+            st.write("dm_courier_months", marts.courier_months(st.read("fct_deliveries"), st.read("dm_orders")))
+        else:
+            st.write("dm_courier_months", marts.merge_courier_months(st.read("dm_courier_months"), self._months_of(touched), before))
+
     def load_deliveries(self) -> None:
         """Replace the facts of every delivery fetched since the last run or
         still waiting by what all of its staged rows give now, so that repeated
         loads equal one load: a later invalid fetch takes its fact away."""
         st = self.store
-        records, last = self._new(DELIVERY_LOG, "dds_delivery_batches")
-        held = st.read("deliveries_pending")
-        changed = [rows.select("delivery_id") for rows in (records, held) if rows is not None]
-        if not changed:
+        ids, last = self._changed_deliveries()
+        if ids is None:
             return
-        ids = reduce(DataFrame.unionByName, changed).where(F.col("delivery_id").isNotNull()).distinct()
         load = facts.fct_deliveries(st.read_with("deliverysystem_deliveries", ids), st.read("dm_orders"),
                                     st.read("dm_couriers"), share=True)
         # Kept by delivery month: a batch rewrites only the months it touches.
@@ -327,8 +371,9 @@ class Warehouse:
             if not deliveries_only:
                 first.append(self.load_timestamps)
             run_together(*first)
-            run_together(*([self.load_orders] + ([] if deliveries_only else [self.load_products])))
-            run_together(*([self.load_deliveries] + ([] if deliveries_only else [self.load_product_sales])))
+            with self.keeping_courier_months():
+                run_together(*([self.load_orders] + ([] if deliveries_only else [self.load_products])))
+                run_together(*([self.load_deliveries] + ([] if deliveries_only else [self.load_product_sales])))
 
     # --- marts -----------------------------------------------------------------------
     def snowflake_tables(self) -> dict[str, DataFrame]:
@@ -339,8 +384,9 @@ class Warehouse:
         t = self.snowflake_tables()
 
         def ledger():
-            if t["fct_deliveries"] is not None and t["dm_orders"] is not None:
-                rows = marts.courier_ledger(t["fct_deliveries"], t["dm_orders"], t["dm_couriers"])
+            months = st.read("dm_courier_months")
+            if months is not None:
+                rows = marts.coded_ledger(months, t["dm_couriers"])
                 st.merge("dm_courier_ledger", rows, marts.LEDGER_KEY, rules=marts.ledger_rules())
 
         def settlement():

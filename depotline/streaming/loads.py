@@ -61,12 +61,6 @@ def courier_history(raw: RawSources, store: TableStore, checkpoint: str, max_fil
     return store.read("dm_couriers")
 
 
-def _touched_months(facts_rows: DataFrame, orders: DataFrame) -> DataFrame:
-    return facts_rows.join(orders.select("order_key", "order_ts"), "order_key").select(
-        "courier_id", F.year("order_ts").alias("settlement_year"),
-        F.month("order_ts").alias("settlement_month")).distinct()
-
-
 def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max_files: int | None = None,
                         keep_ledger: bool = False) -> DataFrame:
     """Stage fetched deliveries and upsert delivery facts as they stream in.
@@ -75,8 +69,8 @@ def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max
     dimensions catch up with their sources up to the batch's last fetch, so
     parents that exist by then resolve; deliveries still missing a parent
     wait and are retried with every later batch. With ``keep_ledger`` the
-    documented courier ledger is kept current: each courier-month touched by
-    a changed fact, or whose courier was renamed, is recomputed and replaced.
+    documented courier ledger is kept current from the sums per courier-month,
+    of which a batch changes only those of the orders that it touches.
     """
     wh = Warehouse(raw.spark, store.root)
     wh.store = store  # share the store, and with it the commits of this stream
@@ -90,46 +84,18 @@ def deliveries_to_facts(raw: RawSources, store: TableStore, checkpoint: str, max
         wh.stage_feed(cut, "restaurant_feed", "deliverysystem_restaurants", "restaurant_id", "restaurant_json")
 
     def load(batch: DataFrame | None, cut: RawSources) -> None:
-        old_facts = store.read("fct_deliveries")
-        old_names = store.read("dm_couriers")
         catch_up(cut)
         if batch is not None:
             wh.stage_delivery_batch(batch)
         wh.load_users()
         wh.load_names("deliverysystem_restaurants_records", "dm_restaurants", dims.dm_restaurants)
         wh.load_names("deliverysystem_couriers_records", "dm_couriers", dims.dm_couriers)
-        wh.load_orders()
-        wh.load_deliveries()
-        if keep_ledger:
-            update_ledger(old_facts, old_names)
-
-    def update_ledger(old_facts, old_names) -> None:
-        new_facts = store.read("fct_deliveries")
-        orders = store.read("dm_orders")
-        couriers = store.read("dm_couriers")
-        if new_facts is None or orders is None:
-            return
-        cols = ["delivery_id", "order_key", "courier_id", "rate", "tip_sum", "order_sum"]
-        changed = new_facts.select(*cols) if old_facts is None else (
-            new_facts.select(*cols).exceptAll(old_facts.select(*cols))
-            .unionByName(old_facts.select(*cols).exceptAll(new_facts.select(*cols))))
-        touched = _touched_months(changed, orders)
-        if old_names is not None:
-            renamed = dims.current_couriers(couriers).select("courier_id", "courier_name").exceptAll(
-                dims.current_couriers(old_names).select("courier_id", "courier_name")).select("courier_id")
-            touched = touched.unionByName(_touched_months(new_facts.join(renamed, "courier_id", "left_semi"),
-                                                          orders)).distinct()
-        keys = marts.LEDGER_KEY
-        affected = new_facts.join(orders.select("order_key", "order_ts"), "order_key").where(
-            F.struct(F.col("courier_id"), F.year("order_ts"), F.month("order_ts")).isNotNull())
-        scoped = affected.join(touched, (affected["courier_id"] == touched["courier_id"])
-                               & (F.year(affected["order_ts"]) == touched["settlement_year"])
-                               & (F.month(affected["order_ts"]) == touched["settlement_month"]), "left_semi")
-        fresh = marts.courier_ledger_spec(scoped.drop("order_ts"), orders, couriers)
-        current = store.read("dm_courier_ledger_spec")
-        kept = None if current is None else current.join(touched, keys, "left_anti")
-        merged = fresh if kept is None else kept.unionByName(fresh)
-        store.write("dm_courier_ledger_spec", merged.select(*marts.LEDGER_COLUMNS))
+        with wh.keeping_courier_months():
+            wh.load_orders()
+            wh.load_deliveries()
+        months = store.read("dm_courier_months")
+        if keep_ledger and months is not None:
+            store.write("dm_courier_ledger_spec", marts.documented_ledger(months, store.read("dm_couriers")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = batch.agg(F.max("fetched_at")).collect()[0][0]

@@ -4,9 +4,10 @@ import pytest
 from helpers import rows_of, ts
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from depotline.operators.merge import (DuplicateKeyError, append_rows, insert_if_absent, merge_groups, upsert,
-                                       upsert_columns)
+                                       upsert_columns, upsert_with)
 
 SCHEMA = "k string, v int, t timestamp_ntz"
 
@@ -96,3 +97,16 @@ def test_ordered_batches_equal_one_batch(spark, rows, cut):
     for merge in (lambda t, b: upsert(t, b, ["k"], ["t"]), lambda t, b: insert_if_absent(t, b, ["k"], ["t"]),
                   lambda t, b: upsert_columns(t, b, ["k"], ["v"], ["t"])):
         assert rows_of(merge(merge(empty, first), second)) == rows_of(merge(empty, whole))
+
+
+def test_update_rules_per_column(spark):
+    """One merge adds to a column, keeps one, replaces one and derives one from another column."""
+    shape = "k string, total int, first string, last string, note string"
+    table = spark.createDataFrame([("a", 1, "x", "x", "old"), ("b", 2, "y", "y", None)], shape)
+    batch = spark.createDataFrame([("a", 10, "z", "z", None), ("c", 5, "w", "w", "new")], shape)
+    merged = upsert_with(table, batch, "k", {
+        "total": lambda old, new: old.total + new.total, "first": lambda old, new: old.first,
+        "note": lambda old, new: F.concat(old.note, new.last)})
+    assert rows_of(merged) == rows_of(spark.createDataFrame(
+        [("a", 11, "x", "z", "oldz"), ("b", 2, "y", "y", None), ("c", 5, "w", "w", "new")], shape))
+    assert merged.schema["total"].dataType == table.schema["total"].dataType

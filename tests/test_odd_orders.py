@@ -4,6 +4,7 @@ import pytest
 from helpers import rows_of, ts
 from pyspark.sql import functions as F
 
+from depotline.plans import dimensions as dims
 from depotline.plans import facts, reports, sketches
 
 ORDER = ("_id string, date timestamp_ntz, final_status string, restaurant struct<id:string>, user struct<id:string>, "
@@ -46,3 +47,15 @@ def test_late_events_with_uneven_ids(spark, blocks):
     late = {r["id"]: r["lateness_us"] for r in reports.late_events(events, blocks).collect()}
     assert late == {2: 1_000_000, 10**12: 2_000_000, 10**15: 1_000_000}
     assert reports.late_events(events.limit(0), blocks).count() == 0
+
+
+def test_all_reasons_of_a_waiting_order(spark):
+    shape = ("_id string, final_status string, restaurant struct<id: string>, user struct<id: string>, date timestamp_ntz, "
+             "update_ts timestamp_ntz")
+    rows = [("a", "OPEN", ("r",), ("unknown",), None, ts("2024-01-02")), ("b", "OPEN", ("r",), ("u",), ts("2024-01-01"), ts("2024-01-03")),
+            ("c", "OPEN", None, None, None, ts("2024-01-04")), ("d", "OPEN", ("r",), ("u",), ts("2024-01-01"), ts("2024-01-01"))]
+    load = dims.dm_orders(spark.createDataFrame(rows, shape), spark.createDataFrame([("u",)], "user_id string"),
+                          spark.createDataFrame([("r",)], "restaurant_id string"))
+    assert [r.order_key for r in load.rows.collect()] == ["d"]
+    assert {r.order_key: r.reason for r in dims.pending_order_reasons(load.held).collect()} == {
+        "a": "user,date", "b": "blocked", "c": "user,restaurant,date"}
