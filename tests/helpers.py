@@ -45,3 +45,11 @@ def fake_pages(options, params):
     size = int(options["size"])
     start = params["offset"]
     return [{"_id": f"id{i:05d}", "name": f"n{i}"} for i in range(start, min(start + params["limit"], size))]
+
+
+def fake_seconds(options, params):
+    """Records of a made-up service: one in every tenth second, and 120 more in second 433."""
+    begin = dt.datetime(2024, 1, 1)
+    times = sorted([*range(0, 960, 10), *[433] * 120])
+    found = [{"_id": f"{k}"} for k, t in enumerate(times) if params["from"] <= str(begin + dt.timedelta(seconds=t)) < params["to"]]
+    return found[params["offset"]: params["offset"] + params["limit"]]
