@@ -140,6 +140,12 @@ def menu_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.menu_price_history(_raw(spark, source_dir).table("order_restaurants"))
 
 
+def restaurant_menu_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each restaurant's sold items in the product dimension by the end of the month."""
+    raw = _raw(spark, source_dir)
+    return reports.menu_coverage(raw.table("order_docs"), raw.table("order_restaurants"), raw.table("restaurant_feed"))
+
+
 def check_delivery_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged deliveries breaking the delivery fact rules, one row per rule."""
     staged = staging.stage_deliveries(_raw(spark, source_dir).table("delivery_feed")).rows

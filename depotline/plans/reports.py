@@ -12,8 +12,9 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from depotline.functions.times import micros_text, minutes_between, month_start, open_end, parse_api_time
 from depotline.operators.merge import pick_per_key
+from depotline.plans.dimensions import first_seen_items, menu_items
 from depotline.plans.events import parsed_transactions, payment_lines, transaction_readable, with_payload
-from depotline.plans.orders import latest_orders
+from depotline.plans.orders import LATEST_ORDERS_SQL, latest_orders
 from depotline.plans.staging import latest_fetch
 
 # Natural key of every source table.
@@ -548,3 +549,43 @@ MART_MERGE_SQL = (
     + ") WHERE month_start >= DATE '2024-06-01')\n"
     "SELECT * FROM target WHERE (courier_id, month_start) NOT IN (SELECT (courier_id, month_start) FROM batch)\n"
     "UNION ALL SELECT * FROM batch")
+
+
+def menu_coverage(order_docs: DataFrame, order_restaurants: DataFrame, restaurant_feed: DataFrame) -> DataFrame:
+    """Share of the items sold per restaurant and month that the product
+    dimension held by the month's end. An item is in it from when both its first
+    menu and a named record of that menu's restaurant have arrived."""
+    items = latest_orders(order_docs).where((F.col("final_status") == "CLOSED") & F.col("date").isNotNull()).select(
+        F.col("restaurant.id").alias("restaurant_id"), month_start(F.col("date")).alias("month_start"),
+        F.explode("order_items.id").alias("product_id"))
+    sold = items.where(F.col("product_id").isNotNull()).distinct()
+    named = restaurant_feed.where(F.col("_id").isNotNull() & F.col("name").isNotNull()).groupBy(
+        F.col("_id").alias("restaurant_id")).agg(F.min("fetched_at").alias("named_from"))
+    known = first_seen_items(menu_items(order_restaurants)).join(named, "restaurant_id").select(
+        "product_id", F.greatest("update_ts", "named_from").alias("known_from"))
+    held = F.count_if(F.col("known_from") < F.add_months("month_start", 1).cast("timestamp_ntz"))
+    return sold.join(known, "product_id", "left").groupBy("restaurant_id", "month_start").agg(
+        F.count(F.lit(1)).alias("sold_items"), held.alias("known_items")).withColumn(
+        "coverage", F.col("known_items") / F.col("sold_items"))
+
+
+MENU_COVERAGE_SQL = LATEST_ORDERS_SQL + r""",
+sold AS (
+  SELECT DISTINCT restaurant_id, month_start, item FROM (
+    SELECT restaurant.id AS restaurant_id, CAST(date_trunc('month', date) AS DATE) AS month_start, unnest(order_items).id AS item
+    FROM latest WHERE final_status = 'CLOSED' AND date IS NOT NULL) WHERE item IS NOT NULL),
+menus AS (
+  SELECT _id AS restaurant_id, update_ts, unnest(menu)._id AS item, unnest(range(len(menu))) AS position
+  FROM order_restaurants WHERE _id IS NOT NULL),
+first_menus AS (
+  SELECT * FROM menus WHERE item IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item ORDER BY update_ts, restaurant_id, position) = 1),
+months AS (
+  SELECT m.month_start, f.item FROM (SELECT DISTINCT month_start FROM sold) m JOIN first_menus f
+    ON f.update_ts < m.month_start + INTERVAL 1 MONTH
+  WHERE EXISTS (SELECT 1 FROM restaurant_feed r WHERE r._id = f.restaurant_id AND r.name IS NOT NULL
+                AND r.fetched_at < m.month_start + INTERVAL 1 MONTH))
+SELECT restaurant_id, month_start, count(*) AS sold_items, count(months.item) AS known_items,
+       count(months.item) / count(*) AS coverage
+FROM sold LEFT JOIN months USING (month_start, item) GROUP BY ALL
+"""
