@@ -79,16 +79,18 @@ class Warehouse:
         self.store = TableStore(spark, root, fresh)
 
     # --- staging -------------------------------------------------------------
-    def _log_new(self, log: str, source: DataFrame, key: str, time: str, run_at=None, whole: bool = True) -> None:
-        """Append the records of a source that its log lacks, and number them
-        in the ledger of arrivals; both are committed at once, with the
-        source's monthly row counts. ``whole`` says the source is complete, so
-        months whose count hasn't changed have nothing new."""
+    def _log_new(self, log: str, source: DataFrame, key: str, time: str, merge, run_at=None, whole: bool = True) -> None:
+        """Append the records of a source that its log lacks, number them in
+        the ledger of arrivals and meanwhile ``merge`` them into staging; all is
+        committed at once, with the source's monthly row counts. ``whole`` says
+        the source is complete, so months whose count hasn't changed have
+        nothing new."""
         st = self.store
         counts = arrivals.month_counts(source, time)
         known = json.loads(st.cursor(f"rows_{log}", "{}")) if whole else {}
         months = sorted(m for m, n in counts.items() if known.get(m) != n)
         if not months and st.version(log):
+            merge()
             return
         ledger = f"{log}_arrivals"
         batch = arrivals.unseen(source, st.read(ledger), key, time, months)
@@ -96,7 +98,7 @@ class Warehouse:
         with st.step():
             run = st.append(log, batch, {f"rows_{log}": json.dumps(counts)} if whole else None)
             written = st.read_batches(log, after=run - 1)
-            st.append(ledger, arrivals.numbered(written, key, time, run, at))
+            run_together(lambda: st.append(ledger, arrivals.numbered(written, key, time, run, at)), merge)
 
     def arrivals(self) -> DataFrame:
         """Every staged record of the time-stamped sources, in order of arrival:
@@ -156,40 +158,44 @@ class Warehouse:
 
     def stage_document_batch(self, batch: DataFrame, table: str, fields: list[str], run_at=None, whole: bool = False) -> None:
         """Log the new versions among some documents and merge the unmerged log batches."""
-        st = self.store
-        self._log_new(f"{table}_versions", batch, "_id", "update_ts", run_at, whole)
-        versions, last = self._unmerged(f"{table}_versions", f"merged_{table}")
-        if versions is not None:
-            rows = staging.stage_documents(versions, fields, st.read(table)).rows
-            st.write(table, rows, cursors={f"merged_{table}": str(last)})
+        def merge() -> None:
+            versions, last = self._unmerged(f"{table}_versions", f"merged_{table}")
+            if versions is not None:
+                rows = staging.stage_documents(versions, fields, self.store.read(table)).rows
+                self.store.write(table, rows, cursors={f"merged_{table}": str(last)})
+
+        self._log_new(f"{table}_versions", batch, "_id", "update_ts", merge, run_at, whole)
 
     def stage_feed(self, raw: RawSources, source: str, table: str, id_name: str, json_name: str) -> None:
         self.stage_feed_batch(raw.table(source), table, id_name, json_name, raw.as_of, whole=True)
 
     def stage_feed_batch(self, batch: DataFrame, table: str, id_name: str, json_name: str, run_at=None, whole: bool = False) -> None:
         """Log the new ones among some fetched records and merge the unmerged log batches."""
-        st = self.store
-        self._log_new(f"{table}_records", batch, "_id", "fetched_at", run_at, whole)
-        records, last = self._unmerged(f"{table}_records", f"merged_{table}")
-        if records is not None:
-            rows = staging.stage_feed_records(records, id_name, json_name, st.read(table)).rows
-            st.write(table, rows, cursors={f"merged_{table}": str(last)})
+        def merge() -> None:
+            records, last = self._unmerged(f"{table}_records", f"merged_{table}")
+            if records is not None:
+                rows = staging.stage_feed_records(records, id_name, json_name, self.store.read(table)).rows
+                self.store.write(table, rows, cursors={f"merged_{table}": str(last)})
+
+        self._log_new(f"{table}_records", batch, "_id", "fetched_at", merge, run_at, whole)
 
     def stage_deliveries(self, raw: RawSources) -> None:
         self.stage_delivery_batch(raw.table("delivery_feed"), raw.as_of, whole=True)
 
     def stage_delivery_batch(self, batch: DataFrame, run_at=None, whole: bool = False) -> None:
         """Log the new ones among some fetched deliveries and merge the unmerged log batches."""
-        st = self.store
-        table = "deliverysystem_deliveries"
-        self._log_new(DELIVERY_LOG, batch, "delivery_id", "fetched_at", run_at, whole)
-        records, last = self._unmerged(DELIVERY_LOG, f"merged_{table}")
-        if records is not None:
-            load = staging.stage_deliveries(records)
-            st.append(f"{table}_quarantine", load.rejects.drop("_reject").withColumn("reason", F.lit("unreadable")))
-            # Kept by order month: a batch rewrites only the months it touches.
-            st.merge_parts(table, load.rows, staging.DELIVERY_KEY, F.date_format("order_ts", "yyyy-MM"),
-                           ["update_ts", "delivery_json"], cursors={f"merged_{table}": str(last)})
+        st, table = self.store, "deliverysystem_deliveries"
+
+        def merge() -> None:
+            records, last = self._unmerged(DELIVERY_LOG, f"merged_{table}")
+            if records is not None:
+                load = staging.stage_deliveries(records)
+                st.append(f"{table}_quarantine", load.rejects.drop("_reject").withColumn("reason", F.lit("unreadable")))
+                # Kept by order month: a batch rewrites only the months it touches.
+                st.merge_parts(table, load.rows, staging.DELIVERY_KEY, F.date_format("order_ts", "yyyy-MM"),
+                               ["update_ts", "delivery_json"], cursors={f"merged_{table}": str(last)})
+
+        self._log_new(DELIVERY_LOG, batch, "delivery_id", "fetched_at", merge, run_at, whole)
 
     def _time_stamped_loads(self, raw: RawSources, deliveries_only: bool = False) -> list:
         loads = []
