@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotline.operators.merge import (append_rows, insert_if_absent, key_is_complete, merge_groups, pick_per_key,
                                       upsert, upsert_columns)
-from depotline.plans import cancellation, events, orders, reports, sketches, staging
+from depotline.plans import bonuses, cancellation, events, orders, planning, prices, reports, sketches, staging
 from depotline.plans.dimensions import dm_couriers_compacted
 from depotline.plans.facts import delivery_violations
 from depotline.session import run_folder
@@ -146,6 +146,44 @@ def restaurant_menu_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.menu_coverage(raw.table("order_docs"), raw.table("order_restaurants"), raw.table("restaurant_feed"))
 
 
+def bonus_balance_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported bonus balances beside those that the accounts' completed orders add up to."""
+    raw = _raw(spark, source_dir)
+    return bonuses.balance_reconcile(raw.table("bonus_outbox"), raw.table("order_docs"))
+
+
+def bonus_liability_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus money owed to customers at the end of each month."""
+    return bonuses.liability_by_month(_raw(spark, source_dir).table("bonus_outbox"))
+
+
+def bonus_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loyalty rank each account has earned beside the one it was last given."""
+    raw = _raw(spark, source_dir)
+    return bonuses.rank_review(*[raw.table(t) for t in ("bonus_users", "bonus_ranks", "bonus_outbox", "order_docs")])
+
+
+def order_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered items charged at another price than the menu showed, or missing from it."""
+    raw = _raw(spark, source_dir)
+    return prices.price_audit(raw.table("order_docs"), raw.table("order_restaurants"))
+
+
+def delivery_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most deliveries under way at once on each day."""
+    return planning.peak_load(_raw(spark, source_dir).table("delivery_feed"))
+
+
+def restaurant_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected orders of each restaurant on every day of the month to plan."""
+    return planning.demand_forecast(_raw(spark, source_dir).table("order_docs"))
+
+
+def recommend_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five restaurants to suggest to each customer."""
+    return planning.suggested_restaurants(_raw(spark, source_dir).table("order_docs"))
+
+
 def check_delivery_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged deliveries breaking the delivery fact rules, one row per rule."""
     staged = staging.stage_deliveries(_raw(spark, source_dir).table("delivery_feed")).rows
