@@ -29,23 +29,34 @@ def close_intervals(versions: DataFrame, key: str, start: str = "active_from", e
 def versions_from_records(records: DataFrame, key: str, start: str) -> DataFrame:
     """One version per distinct (key, start); exact repeated records count once.
 
-    Partitioning by the key alone serves both this step and the interval
-    window that follows, so the records are shuffled once.
+    Repeats are dropped before the versions are brought together by key, so a
+    record that was fetched countless times never fills its key's partition.
     """
-    return records.repartition(key).dropDuplicates([key, start])
+    return records.dropDuplicates([key, start])
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key: str,
                start: str = "active_from", end: str = "active_to") -> DataFrame:
-    """Merge new versions (``batch`` without ``end``) into a closed history."""
+    """Splice new versions (``batch`` without ``end``) into a closed history.
+
+    A new version ends the one that was valid at its start and takes over that
+    one's end, unless another new version comes between. So only the stored
+    versions next to a new one change, and only new versions are ever sorted. A
+    version older than all of its key's ends where the first stored one starts.
+    """
     value_cols = [c for c in history.columns if c != end]
     fresh = versions_from_records(batch.select(*value_cols), key, start)
     fresh = fresh.join(history.select(key, start), [key, start], "left_anti")
-    touched = fresh.select(key).distinct()
-    untouched = history.join(touched, key, "left_anti").select(*history.columns)
-    reopened = history.join(touched, key, "left_semi").select(*value_cols)
-    redone = close_intervals(reopened.unionByName(fresh), key, start, end)
-    return untouched.unionByName(redone.select(*history.columns))
+    stored = history.select(F.col(key).alias("_key"), F.col(start).alias("_from"), F.col(end).alias("_to"))
+    inside = (F.col(key) == F.col("_key")) & (F.col("_from") < F.col(start)) & (F.col(start) < F.col("_to"))
+    first = stored.groupBy(F.col("_key").alias(key)).agg(F.min("_from").alias("_first"))
+    placed = fresh.join(stored, inside, "left").drop("_key").join(first, key, "left")
+    following = F.lead(start).over(Window.partitionBy(key, "_from").orderBy(start))
+    oldest = F.when(F.col(start) < F.col("_first"), F.col("_first"))
+    spliced = placed.withColumn(end, F.coalesce(following, "_to", oldest, open_end()))
+    cut = placed.where(F.col("_from").isNotNull()).groupBy(key, F.col("_from").alias(start)).agg(F.min(start).alias("_cut"))
+    kept = history.join(cut, [key, start], "left").withColumn(end, F.coalesce("_cut", end))
+    return kept.select(*history.columns).unionByName(spliced.select(*history.columns))
 
 
 def history_from_records(records: DataFrame, key: str, start: str = "active_from",

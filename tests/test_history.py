@@ -1,5 +1,9 @@
 """Type-2 history: intervals, replays, batch splits and compaction."""
 
+import datetime as dt
+import random
+
+import pytest
 from helpers import rows_of, ts
 
 from depotline.operators.history import compact_history, history_from_records, scd2_merge
@@ -32,6 +36,19 @@ def test_split_and_replay(spark):
     assert rows_of(scd2_merge(merged, batch, "courier_id")) == whole
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_batches_in_any_order_equal_one_load(spark, seed):
+    pick = random.Random(seed)
+    recs = [(key, f"{key}{n}", T1 + dt.timedelta(hours=n)) for key, most in (("a", 30), ("b", 3), ("c", 1)) for n in range(most)]
+    whole = rows_of(history_from_records(spark.createDataFrame(recs, SCHEMA), "courier_id"))
+    pick.shuffle(recs)
+    batches = [recs[:9], recs[5:15], recs[15:16], [], recs[12:]]
+    merged = history_from_records(spark.createDataFrame(batches[0], SCHEMA), "courier_id")
+    for batch in batches[1:]:
+        merged = scd2_merge(merged, spark.createDataFrame(batch * 2, SCHEMA), "courier_id").checkpoint()
+    assert rows_of(merged) == whole
+
+
 def test_surrogate_key_depends_only_on_version(spark):
     a = spark.createDataFrame([("c", "x", T1), ("d", "y", T2)], SCHEMA)
     b = spark.createDataFrame([("d", "other", T2), ("c", "z", T1), ("e", "w", T3)], SCHEMA)
