@@ -6,7 +6,7 @@ passes, as a database CHECK does. Checks either report failing rows or raise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -27,36 +27,28 @@ def rule_violations(df: DataFrame, rules: dict[str, Column], id_cols) -> DataFra
     return df.select(*id_cols, F.explode(failed_rules(rules)).alias("rule"))
 
 
-def check_rules(df: DataFrame, rules: dict[str, Column], table: str) -> None:
-    """Raise if any row breaks a rule; one pass counts every rule at once."""
-    counts = df.agg(*[F.count_if(~F.coalesce(c, F.lit(True))).alias(n) for n, c in rules.items()]).collect()[0]
-    broken = {n: counts[n] for n in rules if counts[n]}
-    if broken:
-        raise ConstraintViolation(f"{table}: {broken}")
+def _broken_counts(rules: dict[str, Column]) -> list[Column]:
+    return [F.count_if(~F.coalesce(cond, F.lit(True))).alias(name) for name, cond in rules.items()]
 
 
-RULE_MARKER = "constraint violated"
+def refuse_broken(counts: dict[str, int], table: str) -> None:
+    """Raise if any rule has rows that break it, naming each with their number."""
+    broken = {name: n for name, n in counts.items() if n}
+    if broken:
+        raise ConstraintViolation(f"{table}: {', '.join(broken)} broken by rows: {broken}")
 
 
-def enforce_rules(df: DataFrame, rules: dict[str, Column], table: str) -> DataFrame:
-    """The rows of ``df``, failing the computation that produces them at the
-    first row that breaks a rule. Checking as the rows are written takes no
-    pass of its own; :func:`violation_in` turns the failure back into a
-    :class:`ConstraintViolation`."""
-    check = None
-    for name, cond in rules.items():
-        fail = F.raise_error(F.lit(f"{RULE_MARKER}: {table}: {name}"))
-        check = (F.when(~F.coalesce(cond, F.lit(True)), fail) if check is None
-                 else check.when(~F.coalesce(cond, F.lit(True)), fail))
-    return df if check is None else df.where(check.isNull())
+def check_rules(df: DataFrame, rules: dict[str, Column], table: str) -> None:
+    """Raise if any row breaks a rule; one pass counts every rule at once."""
+    refuse_broken(df.agg(*_broken_counts(rules)).first().asDict(), table)
 
 
-def violation_in(exc: BaseException) -> ConstraintViolation | None:
-    text = str(exc)
-    if RULE_MARKER not in text:
-        return None
-    start = text.index(RULE_MARKER) + len(RULE_MARKER) + 2
-    return ConstraintViolation(text[start:].split("\n")[0].split(" SQLSTATE")[0].strip())
+def counting_broken(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and the number that break each rule once they have been
+    written. Counting as the rows pass takes no scan of its own. A task that is
+    run again counts its rows again, so only zero is sure to be exact."""
+    seen = Observation()
+    return df.observe(seen, *_broken_counts(rules)), seen
 
 
 def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:

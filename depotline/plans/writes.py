@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.operators.merge import pick_per_key, upsert
-from depotline.operators.quality import enforce_rules, violation_in
+from depotline.operators.quality import counting_broken, refuse_broken
 from depotline.session import run_folder
 
 _COMMIT_SCHEMA = "kind string, name string, version bigint, value string, committed_at timestamp_ntz"
@@ -181,18 +181,16 @@ class TableStore:
         return f"{self.root}/{table}/{kind}={v:06d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, table: str, df: DataFrame, rules: dict | None = None, cursors: dict | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``table``; check ``rules`` on the
-        written rows, then commit the version together with ``cursors``, so a
-        failed check or a stop before the commit changes nothing."""
+        """Write ``df`` as the next version of ``table``, counting the rows that
+        break ``rules`` on the way; commit the version together with ``cursors``,
+        so a broken rule or a stop before the commit changes nothing."""
         v = self.version(table) + 1
         path = self._folder(table, "v", v)
-        try:
-            (enforce_rules(df, rules, table) if rules else df).write.parquet(path)
-        except Exception as exc:
-            violation = violation_in(exc)
-            if violation is None:
-                raise
-            raise violation from None
+        if rules:
+            df, broken = counting_broken(df, rules)
+        df.write.parquet(path)
+        if rules:
+            refuse_broken(broken.get, table)
         self._commit([("table", table, v, path)] + self._cursor_rows(cursors))
         return self.spark.read.parquet(path)
 

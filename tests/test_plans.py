@@ -59,6 +59,6 @@ def test_store_refuses_rows_breaking_rules(spark):
     store = TableStore(spark, f"{shared_folder(spark)}/test-rules-{uuid.uuid4().hex}", fresh=True)
     df = spark.createDataFrame([(1,), (-1,)], "v int")
     assert store.write("ok", df, rules={"v": F.col("v") >= -1}).count() == 2
-    with pytest.raises(ConstraintViolation, match="bad: v"):
+    with pytest.raises(ConstraintViolation, match="bad: v .*'v': 1"):
         store.write("bad", df, rules={"not_null:v": F.col("v").isNotNull(), "v": F.col("v") >= 0})
     assert store.read("bad") is None
