@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.llm.columns import free_name
 from depotline.session import run_folder
 
 #: (verdict, host, path): a rule fits its host and all subdomains, and the paths that start with its own.
@@ -101,10 +102,11 @@ def judge_urls(pages: DataFrame, *, rules: Sequence[tuple[str, str, str]] = RULE
     seed_hosts(judged).write.parquet(f"{folder}/seeds")
     ranks = spread(spark.read.parquet(f"{folder}/edges"), spark.read.parquet(f"{folder}/seeds"))
     amount = {k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)) for k in ("trust", "distrust")}
-    blocked = (ranks.groupBy(F.col("host").alias("_host")).agg((amount["distrust"] / (amount["trust"] + amount["distrust"])).alias("_bad"))
-               .where(F.col("_bad") > threshold).select("_host"))
-    return judged.join(blocked, judged["host"] == blocked["_host"], "left").withColumn(
-        "verdict", F.coalesce("verdict", F.when(F.col("_host").isNotNull(), "block").otherwise("allow"))).drop("_host")
+    bad = free_name(judged, "bad_host")
+    blocked = ranks.groupBy(F.col("host").alias(bad)).agg(
+        (amount["distrust"] / (amount["trust"] + amount["distrust"])).alias("share")).where(F.col("share") > threshold).select(bad)
+    return judged.join(blocked, F.col("host") == F.col(bad), "left").withColumn(
+        "verdict", F.coalesce("verdict", F.when(F.col(bad).isNotNull(), "block").otherwise("allow"))).drop(bad)
 
 
 def url_report(pages: DataFrame) -> DataFrame:
