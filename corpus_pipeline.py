@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage works on what its predecessor kept; all but the last return documents.
+Each stage works on what its predecessor kept; all but the last return documents
+with all their columns, whatever their names. Every row is judged by its own text,
+also where rows repeat, share an id or lack one. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.llm import decontamination, packing, quality, secrets, setjoin
+from depotline.llm.columns import free_name
 from depotline.session import run_folder, ship_package
 
 
@@ -26,29 +29,32 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     the id of another row.
     """
     ship_package(spark)
-    folder = run_folder(spark, "numbered-documents")
+    folder, key = run_folder(spark, "numbered-documents"), free_name(docs, "row_key")
     # Rows order by id, those without one last; the number is written so that it stays the same.
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    docs.withColumn("_row", row).write.parquet(folder)
+    docs.withColumn(key, row).write.parquet(folder)
     docs = spark.read.parquet(folder)
-    groups = setjoin.similar_groups(docs, doc="_row", size=5, percent=80)
-    first = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row.number").alias("_number"))
-    return docs.join(first, F.col("_row.number") == F.col("_number"), "left_semi").drop("_row")
+    groups = setjoin.similar_groups(docs.select(key, "text"), doc=key, size=5, percent=80)
+    number = free_name(docs, "number")
+    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(f"{key}.number").alias(number))
+    return docs.join(first, F.col(f"{key}.number") == F.col(number), "left_semi").drop(key)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     ship_package(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_benchmark_words(docs, benchmark, "_found")
-    return found.where(F.size("_found.hits") == 0).drop("_found")
+    into = free_name(docs, "found")
+    found = decontamination.find_benchmark_words(docs, benchmark, into)
+    return found.where(F.size(f"{into}.hits") == 0).drop(into)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a secret."""
     ship_package(spark)
-    found = secrets.scan_versions(docs, run_folder(spark, "secrets-ledger"), path="doc_id", into="_secrets")
-    return found.where(F.size("_secrets") == 0).drop("_secrets")
+    into = free_name(docs, "secrets")
+    found = secrets.scan_versions(docs, run_folder(spark, "secrets-ledger"), path="doc_id", into=into)
+    return found.where(F.size(into) == 0).drop(into)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
