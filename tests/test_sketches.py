@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from depotline.jobs import reports as rj
-from depotline.plans import cancellation, orders, reports
+from depotline.plans import cancellation, orders, reports, sketches
 
 
 def test_distinct_customers_within_bounds(spark, data_root):
@@ -27,6 +27,12 @@ def test_distinct_customers_within_bounds(spark, data_root):
         assert abs(est_n - exact_n) <= 0.10 * exact_n
 
 
+def test_memory_of_distinct_counts_follows_their_groups(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_docs.parquet"))
+    plan = sketches.approx_distinct_customers(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_quantiles_within_rank_error(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     q = rj.approx_delivery_time_quantiles(spark, folder)
