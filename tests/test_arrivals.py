@@ -76,3 +76,15 @@ def test_stopped_run_stages_the_same_records(spark):
     for _ in range(2):
         Warehouse(spark, root).stage_time_stamped(sources)
     assert Warehouse(spark, root).arrivals().count() == 6
+
+
+def test_a_late_version_changes_only_its_month(spark):
+    wh = Warehouse(spark, f"{shared_folder(spark)}/test-arrivals-{uuid.uuid4().hex}", fresh=True)
+    rows, parts = [("u", "2024-01-05 00:00:00"), ("r", "2024-01-06 00:00:00"), ("a", "2024-03-05 00:00:00")], []
+    for late in ([], [("a", "2024-03-03 00:00:00")]):
+        wh.stage_time_stamped(Sources(spark, rows + late))
+        wh.load_snowflake(deliveries_only=True)
+        parts.append(wh.store._parts("ordersystem_orders"))
+    assert [month for month in parts[0] if parts[0][month] != parts[1][month]] == ["2024-03"]
+    # The older version came last, yet the order keeps its newest one.
+    assert {r.order_key: r.order_ts for r in wh.store.read("dm_orders").collect()} == {key: ts(at) for key, at in rows}
