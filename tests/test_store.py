@@ -44,3 +44,11 @@ def test_a_store_as_it_is_ignores_later_commits(spark):
     then = store.as_it_is()
     store.write("t", spark.range(7))
     assert (then.read("t").count(), store.read("t").count()) == (3, 7)
+
+
+def test_stored_and_new_rows_of_a_key_are_combined(spark):
+    store = _store(spark)
+    for first in (0, 5):
+        rows = spark.range(first, first + 10).select("id", (F.col("id") % 3).alias("part"), F.lit(1).cast("bigint").alias("n"))
+        store.merge_parts("sums", rows, ["id"], F.col("part"), None, combine=lambda r: r.groupBy("id", "part").agg(F.sum("n").alias("n")))
+    assert {r.id: r.n for r in store.read("sums").collect()} == {i: 2 if 5 <= i < 10 else 1 for i in range(15)}
