@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from depotline.operators.merge import (DuplicateKeyError, append_rows, insert_if_absent, merge_groups, upsert,
+from depotline.operators.merge import (DuplicateKeyError, append_rows, insert_if_absent, merge_groups, pick_per_key, upsert,
                                        upsert_columns, upsert_with)
 
 SCHEMA = "k string, v int, t timestamp_ntz"
@@ -110,3 +110,10 @@ def test_update_rules_per_column(spark):
     assert rows_of(merged) == rows_of(spark.createDataFrame(
         [("a", 11, "x", "z", "oldz"), ("b", 2, "y", "y", None), ("c", 5, "w", "w", "new")], shape))
     assert merged.schema["total"].dataType == table.schema["total"].dataType
+
+
+def test_rows_equal_in_their_order_are_picked_alike(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 4, "c")]
+    for some in (rows, rows[::-1]):
+        df = spark.createDataFrame(some, "k int, at int, v string").coalesce(1)
+        assert [tuple(r) for last in (True, False) for r in pick_per_key(df, "k", "at", last).collect()] == [(1, 5, "b"), (1, 4, "c")]

@@ -1,5 +1,7 @@
 """Orders and payments at the edges of the rules. All rows are made up for the tests."""
 
+import json
+
 import pytest
 from helpers import rows_of, ts
 from pyspark.sql import functions as F
@@ -39,6 +41,25 @@ def test_event_without_lines_waits_for_its_order(spark):
     assert rows_of(facts.pending_event_reasons(load.pending)) == [(2, "unknown", "order", 0)]
 
 
+def test_repeated_products_are_settled_with_the_lookups(spark):
+    def event(number, order, *lines):
+        payments = [{"product_id": p, "product_name": p, "price": price, "quantity": 1, "product_cost": price, "bonus_payment": 0,
+                     "bonus_grant": 0} for p, price in lines]
+        payload = {"user_id": 1, "order_id": order, "order_date": "2024-03-05 10:00:00", "product_payments": payments}
+        return number, ts("2024-03-05"), "bonus_transaction", json.dumps(payload)
+
+    events = spark.createDataFrame([event(1, "a", ("p", 1), ("q", 2), ("p", 3)), event(2, "a", ("p", 4)), event(3, "a", ("q", -5)),
+                                    event(4, "a", ("p", 6), ("unknown", 7)), event(5, "b", ("p", 8))],
+                                   "id long, event_ts timestamp_ntz, event_type string, event_value string")
+    orders = spark.createDataFrame([("a",), ("b",)], "order_key string")
+    products = spark.createDataFrame([("p",), ("q",)], "product_id string")
+    load = facts.fct_product_sales(events, orders, products, share=True)
+    assert "Exchange" not in load.rows._jdf.queryExecution().executedPlan().toString()
+    found = {(r.order_key, r.product_id): int(r.price) for r in load.rows.collect()}
+    assert found == {("a", "p"): 4, ("a", "q"): 2, ("b", "p"): 8}
+    assert rows_of(load.rows) == rows_of(facts.fct_product_sales(events, orders, products).rows)
+
+
 @pytest.mark.parametrize("blocks", [2, 2000])
 def test_late_events_with_uneven_ids(spark, blocks):
     seconds = {1: 5, 2: 4, 3: 9, 10**12: 7, 10**12 + 1: 9, 10**15: 8}

@@ -52,3 +52,11 @@ def test_stored_and_new_rows_of_a_key_are_combined(spark):
         rows = spark.range(first, first + 10).select("id", (F.col("id") % 3).alias("part"), F.lit(1).cast("bigint").alias("n"))
         store.merge_parts("sums", rows, ["id"], F.col("part"), None, combine=lambda r: r.groupBy("id", "part").agg(F.sum("n").alias("n")))
     assert {r.id: r.n for r in store.read("sums").collect()} == {i: 2 if 5 <= i < 10 else 1 for i in range(15)}
+
+
+def test_a_unique_batch_is_not_grouped(spark):
+    store = _store(spark)
+    old, new = (spark.range(first, first + 4).select("id", F.lit("a").alias("month"), F.lit(n).alias("n")) for first, n in ((0, 2), (2, 1)))
+    for rows in (old, new):
+        store.merge_parts("parts", rows, ["id"], F.col("month"), ["n"], unique=True)
+    assert {r.id: r.n for r in store.read("parts").collect()} == {0: 2, 1: 2, 2: 2, 3: 2, 4: 1, 5: 1}
