@@ -28,6 +28,16 @@ BATCHES = [
 ]
 
 
+def test_the_first_load_looks_up_no_changes(spark, monkeypatch):
+    wh = Warehouse(spark, f"{shared_folder(spark)}/test-first-{uuid.uuid4().hex}", fresh=True)
+    wh.store.write("dm_couriers", spark.createDataFrame([("c1",)], "courier_id string"))
+    wh.store.write("dm_orders", spark.createDataFrame([("o1",)], "order_key string"))
+    wh.stage_delivery_batch(spark.createDataFrame(BATCHES[1], FEED))
+    monkeypatch.delattr(Warehouse, "_changed_deliveries")
+    wh.load_deliveries()
+    assert (wh.store.read("fct_deliveries").count(), wh.store.read("deliveries_pending").count()) == (4, 1)
+
+
 def test_batches_equal_one_load(spark):
     wh = Warehouse(spark, f"{shared_folder(spark)}/test-repeated-{uuid.uuid4().hex}", fresh=True)
     orders = spark.createDataFrame([("o1",)], "order_key string")
